@@ -96,7 +96,7 @@ def _combine(kind: str, prior: Column, local: Column) -> Column:
 def running(
     df: DataFrame,
     keys: list[str],
-    order: str,
+    order: str | list[str],
     aggs: dict[str, Agg],
     *,
     exclusive: bool = False,
@@ -104,14 +104,16 @@ def running(
 ) -> DataFrame:
     """Add one column per entry of ``aggs`` holding its running value per key.
 
-    ``order`` must be unique within a key (a sequence number). With ``exclusive`` the
-    current row is left out, which gives "everything before this row". The result
-    has the input's rows and columns plus the aggregates.
+    ``order`` (one column, or several compared left to right) must be unique within a
+    key, like a sequence number. Ranges are cut on its first column. With
+    ``exclusive`` the current row is left out, which gives "everything before this
+    row". The result has the input's rows and columns plus the aggregates.
     """
-    staged = with_order_range(df, order, ranges).withColumn(KEY, key_column(keys))
+    order_cols = [order] if isinstance(order, str) else list(order)
+    staged = with_order_range(df, order_cols[0], ranges).withColumn(KEY, key_column(keys))
     part = [KEY, BUCKET]
     end = -1 if exclusive else 0
-    w_local = Window.partitionBy(*part).orderBy(order).rowsBetween(Window.unboundedPreceding, end)
+    w_local = Window.partitionBy(*part).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, end)
 
     values = {name: f"_ripple_v_{i}" for i, name in enumerate(aggs)}
     staged = staged.withColumns({values[name]: a.expr for name, a in aggs.items()})

@@ -600,3 +600,16 @@ def hourly_folders(spark: SparkSession, data_dir: str, path: str | None = None)
 CASE_LINES_HOURLY_FOLDERS_SQL = """
 SELECT strftime(arrived_at AT TIME ZONE 'UTC', '%Y%m%d%H') AS bucket, line FROM case_lines
 """
+
+
+def mergeable_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean adds per province through a user accumulator (add rows, merge partials)."""
+    from ripple.operators.udaf import MeanAggregate, aggregate_mergeable
+
+    ok = parsed_ok(spark, data_dir, with_time=False).select("province", "adds")
+    return aggregate_mergeable(ok, ["province"], "adds", MeanAggregate(), "avg_adds")
+
+
+UDAF_MERGEABLE_SQL = f"""
+SELECT province, avg(adds) AS avg_adds FROM ({PARSED_CASE_TOTAL_LINES_SQL}) WHERE status = 'ok' GROUP BY province
+"""

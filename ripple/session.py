@@ -73,3 +73,28 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path) if not path.startswith("/") else path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per application.
+
+    Functions handed to ``mapInPandas``, ``applyInPandas``, UDTFs and data sources are
+    pickled by reference to their module; on a cluster the workers need the package.
+    It is zipped into the shared folder and added with ``addPyFile``. When the package
+    is already importable on the workers (installed), nothing is shipped.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import shutil
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = local_path(scratch_path(spark, "pyfiles"))
+    os.makedirs(target, exist_ok=True)
+    archive = shutil.make_archive(os.path.join(target, "ripple"), "zip", os.path.dirname(pkg_dir), "ripple")
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
