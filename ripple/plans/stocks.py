@@ -216,28 +216,25 @@ def custom_source_read(spark: SparkSession, data_dir: str, rows_per_partition: i
 CUSTOM_SOURCE_READ_SQL = "SELECT tick_id, symbol, ms, price FROM stock_ticks"
 
 
+def tick_span(symbol: str, start: int, end: int, rows: "pd.DataFrame") -> dict:
+    """A window function written by a user: bounds, first and last tick time, tick count."""
+    return {
+        "symbol": symbol, "window_start": start, "window_end": end,
+        "first_ms": int(rows["ms"].min()), "last_ms": int(rows["ms"].max()), "ticks": len(rows),
+    }
+
+
 def window_udf(spark: SparkSession, data_dir: str, size_ms: int = 5000) -> DataFrame:
     """Hand user code the key, the bounds and all rows of each window.
 
-    ``applyInPandas`` groups by (symbol, window) and calls the function once per
-    window with every row; here it reports the bounds, the first and last tick time
-    and the tick count. Windows are small (seconds of one symbol), so a group fits a
-    task even for the busiest symbol.
+    See :func:`ripple.operators.window_udf.apply_per_window`: rows travel to Python
+    grouped by symbol and a coarse time span, and the user function runs once per
+    window inside each group.
     """
-    import pandas as pd
-
-    ship_package(spark)
-    t = assign_tumbling(ticks_dedup(spark, data_dir), "ms", size_ms)
-
-    def per_window(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        symbol, start, end = key
-        return pd.DataFrame({
-            "symbol": [symbol], "window_start": [start], "window_end": [end],
-            "first_ms": [int(pdf["ms"].min())], "last_ms": [int(pdf["ms"].max())], "ticks": [len(pdf)],
-        })
+    from ripple.operators.window_udf import apply_per_window
 
     schema = "symbol string, window_start bigint, window_end bigint, first_ms bigint, last_ms bigint, ticks bigint"
-    return t.groupBy("symbol", "window_start", "window_end").applyInPandas(per_window, schema)
+    return apply_per_window(ticks_dedup(spark, data_dir), "symbol", "ms", size_ms, tick_span, schema)
 
 
 UDF_WINDOW_SQL = """
