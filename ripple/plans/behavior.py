@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ripple.operators.patterns import ordered_triples
 from ripple.operators.windows import sessions
-from ripple.session import scratch_path, use_utc
+from ripple.session import materialize, scratch_path, use_utc
 from ripple.sinks.files import write_parquet_by
 from ripple.sources.tables import read_table
 from ripple.sources.topic import behavior_events
@@ -80,9 +80,10 @@ def session_count(spark: SparkSession, data_dir: str, gap_ms: int = 5000) -> Dat
     """Events per user session; a session ends after a gap of more than ``gap_ms``.
 
     Sessions are assigned in two passes over time ranges, so the crawler account (a
-    tenth of all messages) is split across tasks instead of sorted in one.
+    tenth of all messages) is split across tasks instead of sorted in one. The decoded
+    (user, time) pairs are written once, as both passes read them.
     """
-    e = ingest(spark, data_dir).select("user_id", F.unix_millis("ts").alias("ms"))
+    e = materialize(ingest(spark, data_dir).select("user_id", F.unix_millis("ts").alias("ms")), "behavior-user-times")
     s = sessions(e, ["user_id"], "ms", gap_ms)
     return s.groupBy("user_id", "session_no").agg(
         F.min("ms").alias("session_start"),
@@ -103,9 +104,18 @@ SELECT user_id, min(ms) AS session_start, max(ms) + 5000 AS session_end, count(*
 
 
 def funnel_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every view, later add-to-cart and later purchase of the same item by the same user."""
-    e = ingest(spark, data_dir).where(F.col("item_id").isNotNull()).select(
-        "user_id", "item_id", "behavior", F.unix_millis("ts").alias("ms"), "topic_partition", "topic_offset"
+    """Every view, later add-to-cart and later purchase of the same item by the same user.
+
+    The decoded funnel events are written once to the shared folder, so the stage
+    filters, the pruning aggregates and the joins all scan compact typed columns
+    instead of each decoding the JSON payloads again.
+    """
+    stages = ["pv", "cart", "buy"]
+    e = materialize(
+        ingest(spark, data_dir).where(F.col("item_id").isNotNull() & F.col("behavior").isin(stages)).select(
+            "user_id", "item_id", "behavior", F.unix_millis("ts").alias("ms"), "topic_partition", "topic_offset"
+        ),
+        "behavior-funnel-events",
     )
     triples = ordered_triples(
         e, ["user_id", "item_id"], ["ms", "topic_partition", "topic_offset"], "behavior", ("pv", "cart", "buy"),

@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -98,3 +98,17 @@ def ship_package(spark: SparkSession) -> None:
     archive = shutil.make_archive(os.path.join(target, "ripple"), "zip", os.path.dirname(pkg_dir), "ripple")
     sc.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared folder and read it back.
+
+    Used where several branches of one plan consume an expensive derived input (a
+    JSON decode, say): they then scan compact columns instead of each redoing the
+    work. The table lives in the cluster's checkpoint folder, so it survives the
+    loss of any executor, and it cuts the lineage.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+

@@ -32,9 +32,9 @@ def kafka_frame(df: DataFrame) -> DataFrame:
     )
 
 
-def is_json_object(payload: Column) -> Column:
-    """True when the text parses as a JSON object."""
-    return F.json_object_keys(payload).isNotNull()
+def looks_like_object(payload: Column) -> Column:
+    """True when the text opens a JSON object; whether it parses is left to ``from_json``."""
+    return F.ltrim(payload).startswith("{")
 
 
 def decode_behavior(frame: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def decode_behavior(frame: DataFrame) -> DataFrame:
     staged = frame.where(F.col("payload").isNotNull()).withColumn("_j", j)
     ts = F.col("_j.ts").try_cast("timestamp")
     staged = staged.withColumn("ts", ts)
-    decoded = is_json_object(F.col("payload")) & F.col("_j.user_id").isNotNull() & F.col("ts").isNotNull()
+    decoded = looks_like_object(F.col("payload")) & F.col("_j.user_id").isNotNull() & F.col("ts").isNotNull()
     return staged.select(
         "topic_partition", "topic_offset", "broker_ts", "payload",
         F.coalesce(decoded, F.lit(False)).alias("decoded"),
