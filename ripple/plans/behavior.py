@@ -10,7 +10,7 @@ from ripple.operators.windows import sessions
 from ripple.session import materialize, scratch_path, use_utc
 from ripple.sinks.files import write_parquet_by
 from ripple.sources.tables import read_table
-from ripple.sources.topic import behavior_events
+from ripple.sources.topic import behavior_events, behavior_quarantine
 
 HOUR_LABEL = "yyyy-MM-dd HH:00"
 
@@ -25,6 +25,11 @@ def ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return behavior_events(topic(spark, data_dir))
 
 
+def quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages with a payload that is not a usable behaviour event, with their position."""
+    return behavior_quarantine(topic(spark, data_dir))
+
+
 # DuckDB statement of the decode, over a view named behavior_topic.
 BEHAVIOR_TOPIC_INGEST_SQL = """
 SELECT topic_partition, topic_offset, broker_ts, user_id, item_id, category_id, behavior, ts FROM (
@@ -53,6 +58,12 @@ def hourly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_report_of(ingest(spark, data_dir))
 
 
+BEHAVIOR_TOPIC_QUARANTINE_SQL = f"""
+SELECT topic_partition, topic_offset, broker_ts, payload FROM behavior_topic
+WHERE payload IS NOT NULL AND (topic_partition, topic_offset) NOT IN (
+  SELECT (topic_partition, topic_offset) FROM ({BEHAVIOR_TOPIC_INGEST_SQL}))
+"""
+
 BEHAVIOR_HOURLY_REPORT_SQL = f"""
 SELECT strftime(ts AT TIME ZONE 'UTC', '%Y-%m-%d %H:00') AS dt, count(*) AS pv, count(DISTINCT user_id) AS uv
 FROM ({BEHAVIOR_TOPIC_INGEST_SQL}) GROUP BY 1

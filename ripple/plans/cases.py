@@ -46,7 +46,17 @@ SELECT seq, status, dt, province, adds, possible, ms, line FROM ({PARSED_CASE_LI
 
 def quarantine(parsed: DataFrame) -> DataFrame:
     """The rejected lines of a parse, for the quarantine output."""
-    return parsed.where(F.col("status") != "ok").select("seq", "line")
+    return parsed.where(F.col("status") != "ok").select("seq", "arrived_at", "line")
+
+
+def lines_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-blank case lines that fail the full parse (five fields, numbers in range)."""
+    return quarantine(parse_case_lines(case_lines(spark, data_dir)))
+
+
+CASE_LINES_QUARANTINE_SQL = f"""
+SELECT seq, arrived_at, line FROM ({PARSED_CASE_LINES_SQL}) WHERE status = 'rejected'
+"""
 
 
 # ---------------------------------------------------------------- grouped totals

@@ -50,7 +50,7 @@ def first_per_code(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MEMBER_FIRST_PER_CODE_SQL = """
-SELECT code, arg_min(id, seq) AS id, min(seq) AS seq, arg_min(name, seq) AS name FROM members GROUP BY code
+SELECT code, arg_min_null(id, seq) AS id, min(seq) AS seq, arg_min_null(name, seq) AS name FROM members GROUP BY code
 """
 
 
