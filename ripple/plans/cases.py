@@ -24,7 +24,7 @@ from ripple.plans.case_parsing import (
     parse_case_lines,
     parsed_ok,
 )
-from ripple.session import scratch_path
+from ripple.session import materialize, scratch_path
 from ripple.sinks.files import tuple_text, write_csv, write_hourly_text, write_parquet_by, write_text
 
 WM_DELAY_MS = 2000  # tolerated disorder of the SQL and Table jobs
@@ -343,10 +343,12 @@ def count_slide(spark: SparkSession, data_dir: str, size: int = 5, slide: int =
 
     From the running sum ``S``: the answer at line ``n`` is ``S(n) - S(n - size)``,
     fetched with an equi-join on (province, line number) rather than a per-province
-    row frame, so a large province is not bound to one task.
+    row frame, so a large province is not bound to one task. The running sums are
+    written once to the shared folder and both sides of the join read them.
     """
     ok = parsed_ok(spark, data_dir, with_time=False).select("seq", "province", "adds")
     r = running(ok, ["province"], "seq", {"rn": Agg("sum", F.lit(1).cast("bigint")), "s": Agg("sum", F.col("adds").cast("bigint"))})
+    r = materialize(r.select("province", "seq", "rn", "s"), "case-running-sums")
     fire = r.where(F.col("rn") % slide == 0).withColumn("back", F.col("rn") - size)
     earlier = r.select(F.col("province").alias("p2"), F.col("rn").alias("back2"), F.col("s").alias("s_back"))
     joined = fire.join(

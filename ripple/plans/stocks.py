@@ -31,8 +31,12 @@ def ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_ticks(raw: DataFrame) -> DataFrame:
-    """One row per ``tick_id``; replays are identical rows, so any copy will do."""
-    return raw.dropDuplicates(["tick_id"])
+    """One row per ``tick_id``; replays are identical rows, so distinct rows are distinct ticks.
+
+    ``distinct`` groups on the columns themselves (a hash aggregate with no buffer,
+    combined map-side), which is cheaper than keeping a first value per ``tick_id``.
+    """
+    return raw.select("tick_id", "symbol", "ms", "price").distinct()
 
 
 def ticks_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -123,15 +123,14 @@ def early_fire(spark: SparkSession, data_dir: str, size_ms: int = 5000, every: i
     counts = assign_tumbling(toks, "arrival_ms", size_ms).groupBy("word", "window_start", "window_end").agg(
         F.count(F.lit(1)).alias("total")
     )
-    early = counts.where(F.col("total") >= every).select(
-        "word", "window_start", "window_end", F.lit("early").alias("fire_kind"),
-        F.explode(F.sequence(F.lit(every).cast("bigint"), F.col("total"), F.lit(every).cast("bigint"))).alias("n"),
-    ).withColumn("count", F.col("n"))
-    final = counts.select(
-        "word", "window_start", "window_end", F.lit("final").alias("fire_kind"), F.lit(0).cast("bigint").alias("n"),
-        F.col("total").alias("count"),
+    step = F.lit(every).cast("bigint")
+    early = F.transform(
+        F.when(F.col("total") >= every, F.sequence(step, F.col("total"), step)).otherwise(F.array().cast("array<bigint>")),
+        lambda n: F.struct(F.lit("early").alias("fire_kind"), n.alias("n"), n.alias("count")),
     )
-    return early.unionByName(final)
+    final = F.array(F.struct(F.lit("final").alias("fire_kind"), F.lit(0).cast("bigint").alias("n"), F.col("total").alias("count")))
+    fired = counts.select("word", "window_start", "window_end", F.explode(F.concat(early, final)).alias("f"))
+    return fired.select("word", "window_start", "window_end", "f.fire_kind", "f.n", "f.count")
 
 
 WORD_EARLY_FIRE_SQL = f"""
