@@ -181,6 +181,39 @@ def case_pair_average(spark: SparkSession, folder: str, files_per_batch: int | N
     return state.pair_average(parsed.select("province", "seq", "adds"), "province", "seq", "adds")
 
 
+def case_job_totals(spark: SparkSession, folder: str, out: str, counters: str, checkpoint: str,
+                    trigger: dict | None = None, files_per_batch: int | None = 1) -> StreamingQuery:
+    """Pass parsed lines to ``out`` while keeping job-wide counters of lines, adds and possible.
+
+    Each micro-batch writes its rows and its own counters, the latter into a
+    ``batch_id=<n>`` partition that a replay of the batch overwrites; the job-wide
+    totals are the sum over batch partitions (:func:`job_totals_from`), so every
+    batch counts once even after a restart.
+    """
+    parsed = _parsed_stream(spark, folder, False, files_per_batch).where(F.col("status") == OK)
+    rows = parsed.select("seq", "dt", "province", "adds", "possible")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(out)
+        batch.agg(
+            F.count(F.lit(1)).alias("lines"), F.sum("adds").cast("bigint").alias("adds_total"),
+            F.sum("possible").cast("bigint").alias("possible_total"),
+        ).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(counters)
+
+    return _writer(rows, checkpoint, "append", trigger).foreachBatch(apply).start()
+
+
+def job_totals_from(spark: SparkSession, counters: str) -> DataFrame:
+    """Job-wide counters: the per-batch counters summed over all committed batches."""
+    per_batch = spark.read.parquet(counters)
+    return per_batch.agg(
+        F.sum("lines").cast("bigint").alias("lines"), F.sum("adds_total").cast("bigint").alias("adds_total"),
+        F.sum("possible_total").cast("bigint").alias("possible_total"),
+    )
+
+
 # ---------------------------------------------------------------- words
 
 
@@ -206,6 +239,40 @@ def word_count_to_table(spark: SparkSession, folder: str, out: str, checkpoint:
     return _writer(counts, checkpoint, "update", trigger).foreachBatch(apply).start()
 
 
+def word_changelog(spark: SparkSession, folder: str, files_per_batch: int | None = 1) -> DataFrame:
+    """Streaming retract/add changelog of word counts, one count per word in state."""
+    from ripple.plans.words import tokens_of
+
+    lines = stream_table(spark, folder, "text_lines", files_per_batch).where(F.col("line") != "")
+    return state.changelog_counts(tokens_of(lines), "word", ["seq", "pos"])
+
+
+def user_sessions(spark: SparkSession, topic_frames: DataFrame, gap: str = "5 seconds", delay: str = "1 hour") -> DataFrame:
+    """Events per user session on a stream, with Spark's native session windows.
+
+    Sessions close once the watermark (largest event time minus ``delay``) passes
+    their end; events later than that are dropped by the engine, so this form trades
+    exactness for bounded state. The batch form counts every event.
+    """
+    from ripple.sources.topic import behavior_events
+
+    events = behavior_events(topic_frames).withWatermark("ts", delay)
+    s = events.groupBy("user_id", F.session_window("ts", gap)).agg(
+        F.min("ts").alias("first"), F.max("ts").alias("last"), F.count(F.lit(1)).alias("events")
+    )
+    return s.select(
+        "user_id", F.unix_millis("first").alias("session_start"),
+        (F.unix_millis("last") + F.lit(_interval_ms(gap))).alias("session_end"),
+        "events",
+    )
+
+
+def _interval_ms(text: str) -> int:
+    value, unit = text.split()
+    scale = {"second": 1000, "seconds": 1000, "minute": 60_000, "minutes": 60_000, "hour": 3_600_000, "hours": 3_600_000}
+    return int(value) * scale[unit]
+
+
 def current_counts(spark: SparkSession, out: str) -> DataFrame:
     """Collapse the appended updates to the current count per word."""
     updates = spark.read.parquet(out)

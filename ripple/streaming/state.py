@@ -167,3 +167,29 @@ def sequence_matches(df: DataFrame, key: str, order: str, name_col: str, stages:
               f"end_seq bigint")
     return df.groupBy(key).applyInPandasWithState(fn, schema, "starts string, pairs string", "append",
                                                   GroupStateTimeout.NoTimeout)
+
+
+def changelog_counts(tokens: DataFrame, key: str, order: list[str]) -> DataFrame:
+    """Retract/add rows per token: the key's old count withdrawn, then its new count.
+
+    The count per key lives in state; each micro-batch's tokens are taken in ``order``.
+    """
+    ship_package(tokens.sparkSession)
+    key_type = tokens.schema[key].dataType.simpleString()
+
+    def fn(k: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        pdf = _rows(pdfs, order)
+        if pdf.empty:
+            return
+        count = int(state.get[0]) if state.exists else 0
+        out = []
+        for seq, pos in zip(pdf[order[0]], pdf[order[1]]):
+            if count:
+                out.append((int(seq), int(pos), False, k[0], count))
+            count += 1
+            out.append((int(seq), int(pos), True, k[0], count))
+        state.update((count,))
+        yield pd.DataFrame(out, columns=[order[0], order[1], "is_add", key, "cnt"])
+
+    schema = f"`{order[0]}` bigint, `{order[1]}` int, is_add boolean, `{key}` {key_type}, cnt bigint"
+    return tokens.groupBy(key).applyInPandasWithState(fn, schema, "cnt bigint", "append", GroupStateTimeout.NoTimeout)

@@ -174,3 +174,77 @@ def test_sql_filter_stream(spark, sf01, scratch, files):
     drain(jobs.case_sql_filter(spark, inp, out, ck))
     assert_same(rows_of(spark.read.parquet(out)), rows_of(cases.sql_filter(spark, sf01)))
     assert F is not None
+
+
+def test_job_totals_stream(spark, sf01, scratch):
+    inp, out, counters, ck = (os.path.join(scratch, d) for d in ("in", "out", "counters", "ck"))
+    split_table(sf01, "case_lines", inp, 4, "seq", only=[0, 1])
+    drain(jobs.case_job_totals(spark, inp, out, counters, ck))
+    split_table(sf01, "case_lines", inp, 4, "seq", only=[2, 3])
+    drain(jobs.case_job_totals(spark, inp, out, counters, ck))
+    assert_same(rows_of(jobs.job_totals_from(spark, counters)), rows_of(cases.job_totals(spark, sf01)))
+    assert spark.read.parquet(out).count() == cases.parsed_ok(spark, sf01, with_time=False).count()
+
+
+def test_changelog_stream(spark, sf01, scratch):
+    inp = os.path.join(scratch, "in")
+    split_table(sf01, "text_lines", inp, 4, "seq")
+    got = memory_sink(jobs.word_changelog(spark, inp), os.path.join(scratch, "ck"))
+    expected = words.changelog(spark, sf01)
+    assert_same(rows_of(got.select(*expected.columns)), rows_of(expected))
+
+
+def test_custom_source_stream_resumes(spark, sf01, scratch):
+    from ripple.plans.stocks import TICKS_DDL
+    from ripple.sources.custom import ParquetRangeSource
+
+    inp, out, ck = (os.path.join(scratch, d) for d in ("in", "out", "ck"))
+    spark.dataSource.register(ParquetRangeSource)
+
+    def run():
+        stream = (spark.readStream.format(ParquetRangeSource.name()).option("path", inp)
+                  .option("schema", TICKS_DDL).option("rowsPerPartition", "1000").load())
+        drain(stream.writeStream.format("parquet").option("path", out).option("checkpointLocation", ck)
+              .trigger(availableNow=True).start())
+
+    split_table(sf01, "stock_ticks", inp, 3, "tick_id", only=[0])
+    run()
+    split_table(sf01, "stock_ticks", inp, 3, "tick_id", only=[1, 2])
+    run()
+    raw = spark.read.parquet(table_path(sf01, "stock_ticks"))
+    assert_same(rows_of(spark.read.parquet(out)), rows_of(raw))
+
+
+def test_resumable_count_after_failure(spark, sf01, scratch):
+    """A run that dies mid-stream, then a restart on the same checkpoint, counts each line once."""
+    from ripple.jobs.__main__ import run_with_restarts
+
+    inp, out, ck = (os.path.join(scratch, d) for d in ("in", "out", "ck"))
+    split_table(sf01, "text_lines", inp, 3, "seq")
+    attempts = []
+
+    def start():
+        attempts.append(1)
+        q = jobs.word_count_to_table(spark, inp, out, ck)
+        if len(attempts) == 1:
+            q.stop()  # the first run is cut short, as by a failure
+            return [_Failing(RuntimeError("executor lost"))]
+        return [q]
+
+    run_with_restarts(start, attempts=3, delay_s=0)
+    assert len(attempts) == 2
+    assert_same(rows_of(jobs.current_counts(spark, out)), rows_of(words.batch_word_count(spark, sf01)))
+
+
+class _Failing:
+    """A stand-in query handle that reports a failure when awaited."""
+
+    def __init__(self, error):
+        self.error = error
+        self.isActive = False
+
+    def awaitTermination(self):
+        raise self.error
+
+    def stop(self):
+        pass
