@@ -41,18 +41,23 @@ def default_ranges(df: DataFrame) -> int:
     return max(1, n)
 
 
-def with_order_range(df: DataFrame, order: str, n: int | None = None) -> DataFrame:
+def with_order_range(df: DataFrame, order: str, n: int | None = None, sample: DataFrame | None = None) -> DataFrame:
     """Add ``_ripple_range``, a range number that never decreases as ``order`` grows.
 
     Range bounds are approximate quantiles of ``order`` (one small sketch per task,
     merged into at most ``n - 1`` numbers on the driver), so ranges hold similar row
     counts whatever the distribution. A binary search assigns each row its range.
+
+    ``sample`` may supply the order values more cheaply than ``df`` (for instance the
+    raw table's sequence column, before an expensive parse and filter). Any bounds give
+    correct results; they only decide how evenly rows spread over tasks.
     """
     n = n or default_ranges(df)
     if n <= 1:
         return df.withColumn(BUCKET, F.lit(0))
     probs = [i / n for i in range(1, n)]
-    bounds = df.select(F.col(order).cast("double").alias(order)).approxQuantile(order, probs, 1.0 / (4 * n))
+    src = sample if sample is not None else df
+    bounds = src.select(F.col(order).cast("double").alias(order)).approxQuantile(order, probs, 1.0 / (4 * n))
     splits = sorted({b for b in bounds if b is not None})
     if not splits:
         return df.withColumn(BUCKET, F.lit(0))
@@ -101,16 +106,18 @@ def running(
     *,
     exclusive: bool = False,
     ranges: int | None = None,
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """Add one column per entry of ``aggs`` holding its running value per key.
 
     ``order`` (one column, or several compared left to right) must be unique within a
     key, like a sequence number. Ranges are cut on its first column. With
     ``exclusive`` the current row is left out, which gives "everything before this
-    row". The result has the input's rows and columns plus the aggregates.
+    row". The result has the input's rows and columns plus the aggregates. ``sample``
+    is passed to :func:`with_order_range`.
     """
     order_cols = [order] if isinstance(order, str) else list(order)
-    staged = with_order_range(df, order_cols[0], ranges).withColumn(KEY, key_column(keys))
+    staged = with_order_range(df, order_cols[0], ranges, sample).withColumn(KEY, key_column(keys))
     part = [KEY, BUCKET]
     end = -1 if exclusive else 0
     w_local = Window.partitionBy(*part).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, end)

@@ -44,9 +44,10 @@ def assign_tumbling(df: DataFrame, ms: str, size_ms: int) -> DataFrame:
     )
 
 
-def count_groups(df: DataFrame, keys: list[str], order: str, size: int, rn: str = "_rn") -> DataFrame:
+def count_groups(df: DataFrame, keys: list[str], order: str, size: int, rn: str = "_rn",
+                 sample: DataFrame | None = None) -> DataFrame:
     """Number rows per key in ``order`` and add ``group_no`` = consecutive groups of ``size``."""
-    numbered = running(df, keys, order, {rn: Agg("sum", F.lit(1).cast("bigint"))})
+    numbered = running(df, keys, order, {rn: Agg("sum", F.lit(1).cast("bigint"))}, sample=sample)
     return numbered.withColumn("group_no", F.floor((F.col(rn) - 1) / F.lit(size)).cast("bigint") + 1)
 
 

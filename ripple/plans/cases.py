@@ -147,7 +147,8 @@ def doc_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     ok = parsed_ok(spark, data_dir, with_time=False).select("seq", "province", "adds")
-    return running(ok, ["province"], "seq", {"running_adds": Agg("sum", F.col("adds").cast("bigint"))})
+    return running(ok, ["province"], "seq", {"running_adds": Agg("sum", F.col("adds").cast("bigint"))},
+                   sample=seq_sample(spark, data_dir))
 
 
 CASE_RUNNING_SUM_SQL = f"""
@@ -157,7 +158,12 @@ FROM ({PARSED_CASE_TOTAL_LINES_SQL}) WHERE status = 'ok'
 """
 
 
-def running_totals_of(ok: DataFrame) -> DataFrame:
+def seq_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw ``seq`` column: order-range bounds come from it without parsing any line."""
+    return case_lines(spark, data_dir).select("seq")
+
+
+def running_totals_of(ok: DataFrame, sample: DataFrame | None = None) -> DataFrame:
     return running(
         ok.select("seq", "dt", "province", "adds", "possible"),
         ["dt", "province"],
@@ -166,11 +172,12 @@ def running_totals_of(ok: DataFrame) -> DataFrame:
             "adds_total": Agg("sum", F.col("adds").cast("bigint")),
             "possible_total": Agg("sum", F.col("possible").cast("bigint")),
         },
+        sample=sample,
     )
 
 
 def running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    r = running_totals_of(parsed_ok(spark, data_dir, with_time=False))
+    r = running_totals_of(parsed_ok(spark, data_dir, with_time=False), seq_sample(spark, data_dir))
     return r.select("seq", "dt", "province", "adds_total", "possible_total")
 
 
@@ -184,7 +191,7 @@ WINDOW w AS (PARTITION BY dt, province ORDER BY seq ROWS BETWEEN UNBOUNDED PRECE
 
 def totals_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """One message per parsed line: ``dt_province_adds_possible`` of the running totals."""
-    r = running_totals_of(parsed_ok(spark, data_dir, with_time=False))
+    r = running_totals_of(parsed_ok(spark, data_dir, with_time=False), seq_sample(spark, data_dir))
     return r.select(
         "seq",
         F.concat_ws("_", "dt", "province", F.col("adds_total").cast("string"), F.col("possible_total").cast("string")).alias("value"),
@@ -324,7 +331,7 @@ FROM ({PARSED_CASE_TOTAL_LINES_SQL}) WHERE status = 'ok' AND adds > 10
 
 def count_tumble(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
     ok = parsed_ok(spark, data_dir, with_time=False).select("seq", "province", "adds")
-    grouped = count_groups(ok, ["province"], "seq", size).groupBy("province", "group_no").agg(
+    grouped = count_groups(ok, ["province"], "seq", size, sample=seq_sample(spark, data_dir)).groupBy("province", "group_no").agg(
         F.count(F.lit(1)).alias("_n"), F.max("seq").alias("last_seq"), F.sum("adds").cast("bigint").alias("adds_sum")
     )
     return grouped.where(F.col("_n") == size).select("province", "group_no", "last_seq", "adds_sum")
@@ -347,7 +354,10 @@ def count_slide(spark: SparkSession, data_dir: str, size: int = 5, slide: int =
     written once to the shared folder and both sides of the join read them.
     """
     ok = parsed_ok(spark, data_dir, with_time=False).select("seq", "province", "adds")
-    r = running(ok, ["province"], "seq", {"rn": Agg("sum", F.lit(1).cast("bigint")), "s": Agg("sum", F.col("adds").cast("bigint"))})
+    r = running(
+        ok, ["province"], "seq", {"rn": Agg("sum", F.lit(1).cast("bigint")), "s": Agg("sum", F.col("adds").cast("bigint"))},
+        sample=seq_sample(spark, data_dir),
+    )
     r = materialize(r.select("province", "seq", "rn", "s"), "case-running-sums")
     fire = r.where(F.col("rn") % slide == 0).withColumn("back", F.col("rn") - size)
     earlier = r.select(F.col("province").alias("p2"), F.col("rn").alias("back2"), F.col("s").alias("s_back"))
@@ -372,7 +382,7 @@ SELECT province, seq, adds_sum FROM (
 def pair_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """After every two lines of a province, the truncated mean of their adds."""
     ok = parsed_ok(spark, data_dir, with_time=False).select("seq", "province", "adds")
-    pairs = count_groups(ok, ["province"], "seq", 2).groupBy("province", "group_no").agg(
+    pairs = count_groups(ok, ["province"], "seq", 2, sample=seq_sample(spark, data_dir)).groupBy("province", "group_no").agg(
         F.count(F.lit(1)).alias("_n"), F.max("seq").alias("seq"), F.sum("adds").cast("bigint").alias("_sum")
     )
     done = pairs.where(F.col("_n") == 2).withColumn("_two", F.lit(2).cast("bigint"))
@@ -425,7 +435,7 @@ FROM (
 
 def _watermarked(spark: SparkSession, data_dir: str, delay_ms: int = WM_DELAY_MS) -> DataFrame:
     ok = parsed_ok(spark, data_dir).select("seq", "dt", "province", "adds", "ms")
-    return bounded_watermark(ok, "seq", "ms", delay_ms)
+    return bounded_watermark(ok, "seq", "ms", delay_ms, sample=seq_sample(spark, data_dir))
 
 
 def hop_gapped(spark: SparkSession, data_dir: str, size_ms: int = 5000, slide_ms: int = 10000) -> DataFrame:

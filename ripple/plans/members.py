@@ -75,7 +75,7 @@ def code_lookup_changing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each person from the latest dictionary update that arrived before them."""
     m = members(spark, data_dir).select("id", "seq", "code")
     updates = read_table(spark, data_dir, "code_changes").select("seq", "code", "label")
-    looked = asof_lookup(m, updates, "code", "seq", "label", "label")
+    looked = asof_lookup(m, updates, "code", "seq", "label", "label", sample=m.select("seq"))
     label = F.when(F.col("code").isNull(), F.lit(MISS_LABEL_CHANGING)).otherwise(with_default(F.col("label"), MISS_LABEL_CHANGING))
     return looked.select("id", "seq", "code", label.alias("label"))
 

@@ -39,6 +39,11 @@ def dedup_ticks(raw: DataFrame) -> DataFrame:
     return raw.select("tick_id", "symbol", "ms", "price").distinct()
 
 
+def tick_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw ``tick_id`` column, for order-range bounds without deduplicating first."""
+    return ticks(spark, data_dir).select("tick_id")
+
+
 def ticks_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup_ticks(ticks(spark, data_dir)).select("tick_id", "symbol", "ms", "price")
 
@@ -52,6 +57,7 @@ def running_min_max(spark: SparkSession, data_dir: str) -> DataFrame:
     return running(
         t, ["symbol"], "tick_id",
         {"min_price": Agg("min", F.col("price")), "max_price": Agg("max", F.col("price"))},
+        sample=tick_sample(spark, data_dir),
     ).select("tick_id", "symbol", "price", "min_price", "max_price")
 
 
@@ -70,7 +76,7 @@ def running_extreme_row(spark: SparkSession, data_dir: str) -> DataFrame:
     t = ticks_dedup(spark, data_dir).select("tick_id", "symbol", "price")
     lo = F.when(F.col("price").isNotNull(), F.struct(F.col("price").alias("p"), F.col("tick_id").alias("t")))
     hi = F.when(F.col("price").isNotNull(), F.struct(F.col("price").alias("p"), (-F.col("tick_id")).alias("t")))
-    r = running(t, ["symbol"], "tick_id", {"lo": Agg("min", lo), "hi": Agg("max", hi)})
+    r = running(t, ["symbol"], "tick_id", {"lo": Agg("min", lo), "hi": Agg("max", hi)}, sample=tick_sample(spark, data_dir))
     return r.select(
         "tick_id", "symbol",
         F.col("lo.t").alias("min_tick_id"), F.col("lo.p").alias("min_price"),
@@ -89,7 +95,7 @@ FROM {_DEDUP} WINDOW w AS (PARTITION BY symbol ORDER BY tick_id ROWS BETWEEN UNB
 
 
 def with_watermark_ms(spark: SparkSession, data_dir: str, delay_ms: int) -> DataFrame:
-    return bounded_watermark(ticks_dedup(spark, data_dir), "tick_id", "ms", delay_ms)
+    return bounded_watermark(ticks_dedup(spark, data_dir), "tick_id", "ms", delay_ms, sample=tick_sample(spark, data_dir))
 
 
 def watermark_bounded(spark: SparkSession, data_dir: str, delay_ms: int = 5000) -> DataFrame:
@@ -169,6 +175,7 @@ def corrections(spark: SparkSession, data_dir: str) -> DataFrame:
             "ticks": Agg("sum", F.lit(1).cast("bigint")),
             "late": Agg("sum", F.when(F.col("status") == LATE_ACCEPTED, 1).otherwise(0).cast("bigint")),
         },
+        sample=tick_sample(spark, data_dir),
     )
     return r.where(F.col("status") == LATE_ACCEPTED).select(
         "symbol", "window_start", "window_end", F.col("tick_id").alias("fired_by"), "ticks", "late"

@@ -75,7 +75,8 @@ def changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts as retract/add pairs: a word's old count is withdrawn before its new one."""
     lines = text_lines(spark, data_dir).where(F.col("line") != "")
     toks = tokens_of(lines)
-    counted = running(toks, ["word"], ["seq", "pos"], {"cnt": Agg("sum", F.lit(1).cast("bigint"))})
+    counted = running(toks, ["word"], ["seq", "pos"], {"cnt": Agg("sum", F.lit(1).cast("bigint"))},
+                      sample=text_lines(spark, data_dir).select("seq"))
     rows = F.when(
         F.col("cnt") == 1, F.array(F.struct(F.lit(True).alias("is_add"), F.col("cnt").alias("c")))
     ).otherwise(
