@@ -39,9 +39,17 @@ def ascii_digits(col: Column) -> Column:
 
 
 def parse_integer(col: Column, type_name: str = "int") -> Column:
-    """Parse ``[+-]digits`` into ``int`` or ``bigint``; null when malformed or out of range."""
+    """Parse ``[+-]digits`` into ``int`` or ``bigint``; null when malformed or out of range.
+
+    ASCII input (the common case) is checked and cast directly; only text with other
+    characters is folded through the digit map first.
+    """
+    pattern = "^[+-]?[0-9]+$"
     folded = ascii_digits(col)
-    return F.when(folded.rlike("^[+-]?[0-9]+$"), folded.try_cast(type_name))
+    return (
+        F.when(col.rlike(pattern), col.try_cast(type_name))
+        .when(folded.rlike(pattern), folded.try_cast(type_name))
+    )
 
 
 def trunc_div(a: str, b: str) -> Column:

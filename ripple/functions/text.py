@@ -12,16 +12,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters that String.trim removes: every code point up to and including U+0020.
-_CONTROL_OR_SPACE = "[\\x00-\\x20]"
+_CONTROL_OR_SPACE = "".join(chr(i) for i in range(0x21))
 
 
 def jvm_trim(col: Column | str) -> Column:
     """Remove leading and trailing characters up to U+0020 (space, tab, CR, controls).
 
-    Other Unicode spaces such as U+3000 are kept, as on the JVM.
+    Other Unicode spaces such as U+3000 are kept, as on the JVM. ``btrim`` with an
+    explicit character set does this without a regular expression.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, f"^{_CONTROL_OR_SPACE}+|{_CONTROL_OR_SPACE}+$", "")
+    return F.btrim(c, F.lit(_CONTROL_OR_SPACE))
 
 
 def jvm_split_space(col: Column | str) -> Column:

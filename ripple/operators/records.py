@@ -37,24 +37,27 @@ def parse_delimited(df: DataFrame, line_col: str, fields: list[FieldSpec], *, ke
     beyond them are ignored. A line with too few fields, or a numeric field that is not
     ``[+-]digits`` within range, is rejected.
     """
-    staged = df.withColumn("_ripple_trimmed", jvm_trim(F.col(line_col))).where(F.col("_ripple_trimmed") != "")
-    staged = staged.withColumn("_ripple_parts", split_fields(F.col("_ripple_trimmed")))
+    # Trimmed line and fields come out of generators (one row in, one row out), so a
+    # later filter on the status stays above them and every line is split and every
+    # field parsed exactly once; as plain projections the optimizer would copy the
+    # split and the casts into each filter that mentions the status.
+    trimmed = jvm_trim(F.col(line_col))
+    staged = df.select(
+        "*", F.inline(F.array(F.struct(trimmed.alias("_ripple_trimmed"), split_fields(trimmed).alias("_ripple_parts"))))
+    ).where(F.col("_ripple_trimmed") != "")
     parsed: dict[str, Column] = {}
-    valid = F.size("_ripple_parts") >= len(fields)
     for i, spec in enumerate(fields):
         raw = jvm_trim(F.get(F.col("_ripple_parts"), i))
-        if spec.type_name == "string":
-            value = raw
-        else:
-            value = parse_integer(raw, spec.type_name)
-            valid = valid & value.isNotNull()
-        parsed[spec.name] = value
-    staged = staged.withColumn("_ripple_valid", F.coalesce(valid, F.lit(False)))
-    out = staged.withColumn("status", F.when(F.col("_ripple_valid"), F.lit(OK)).otherwise(F.lit(REJECTED)))
-    out = out.withColumns(
-        {name: F.when(F.col("_ripple_valid"), value) for name, value in parsed.items()}
-    )
-    drop = ["_ripple_trimmed", "_ripple_parts", "_ripple_valid"]
+        parsed[spec.name] = raw if spec.type_name == "string" else parse_integer(raw, spec.type_name)
+    staged = staged.select("*", F.inline(F.array(F.struct(*[v.alias(f"_ripple_f_{k}") for k, v in parsed.items()]))))
+    valid = F.size("_ripple_parts") >= len(fields)
+    for spec in fields:
+        if spec.type_name != "string":
+            valid = valid & F.col(f"_ripple_f_{spec.name}").isNotNull()
+    out = staged.withColumn("_ripple_valid", F.coalesce(valid, F.lit(False)))
+    out = out.withColumn("status", F.when(F.col("_ripple_valid"), F.lit(OK)).otherwise(F.lit(REJECTED)))
+    out = out.withColumns({k: F.when(F.col("_ripple_valid"), F.col(f"_ripple_f_{k}")) for k in parsed})
+    drop = ["_ripple_trimmed", "_ripple_parts", "_ripple_valid"] + [f"_ripple_f_{k}" for k in parsed]
     if not keep_line:
         drop.append(line_col)
     return out.drop(*drop)

@@ -26,11 +26,19 @@ def apply_per_window(
     key: str,
     time_ms: str,
     size_ms: int,
-    fn: Callable[[object, int, int, pd.DataFrame], dict],
+    fn: Callable,
     schema: str,
     span_ms: int = 86_400_000,
+    batched: bool = False,
 ) -> DataFrame:
-    """Run ``fn(key, start, end, rows)`` for every non-empty tumbling window; one output row each."""
+    """Run a user function over every non-empty tumbling window.
+
+    Per window (default): ``fn(key, start, end, rows)`` returns one output row as a dict.
+    Batched: ``fn(rows)`` receives the rows of many complete windows at once, with
+    ``window_start`` and ``window_end`` columns added, and returns a DataFrame; a
+    window is never split between two calls. The batched form lets the function be
+    vectorized (a pandas ``groupby``) instead of paying a Python call per window.
+    """
     columns = list(df.columns)
     staged = (
         df.withColumn("_span", F.floor(F.col(time_ms) / F.lit(span_ms)).cast("bigint"))
@@ -41,6 +49,10 @@ def apply_per_window(
     )
     out_cols = [c.strip().split(" ")[0] for c in schema.split(",")]
 
+    def run_batched(pdf: pd.DataFrame) -> pd.DataFrame:
+        rows = pdf[columns].assign(window_start=pdf["_start"], window_end=pdf["_start"] + size_ms)
+        return fn(rows)[out_cols]
+
     def run(pdf: pd.DataFrame) -> list[dict]:
         keys, starts = pdf[key].to_numpy(), pdf["_start"].to_numpy()
         cut = [0] + [i for i in range(1, len(pdf)) if keys[i] != keys[i - 1] or starts[i] != starts[i - 1]] + [len(pdf)]
@@ -57,9 +69,9 @@ def apply_per_window(
             tail = (pdf[key] == pdf[key].iloc[-1]) & (pdf["_start"] == pdf["_start"].iloc[-1])
             pending, ready = pdf[tail].reset_index(drop=True), pdf[~tail].reset_index(drop=True)
             if not ready.empty:
-                yield pd.DataFrame(run(ready), columns=out_cols)
+                yield run_batched(ready) if batched else pd.DataFrame(run(ready), columns=out_cols)
         if pending is not None and not pending.empty:
-            yield pd.DataFrame(run(pending), columns=out_cols)
+            yield run_batched(pending) if batched else pd.DataFrame(run(pending), columns=out_cols)
 
     ship_package(df.sparkSession)
     return staged.mapInPandas(windows, schema)

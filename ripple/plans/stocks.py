@@ -235,17 +235,25 @@ def tick_span(symbol: str, start: int, end: int, rows: "pd.DataFrame") -> dict:
     }
 
 
-def window_udf(spark: SparkSession, data_dir: str, size_ms: int = 5000) -> DataFrame:
+def tick_spans(rows: "pd.DataFrame") -> "pd.DataFrame":
+    """The same window function over many complete windows at once, vectorized with pandas."""
+    g = rows.groupby(["symbol", "window_start", "window_end"], sort=False)["ms"]
+    out = g.agg(first_ms="min", last_ms="max", ticks="count").reset_index()
+    return out
+
+
+def window_udf(spark: SparkSession, data_dir: str, size_ms: int = 5000, batched: bool = True) -> DataFrame:
     """Hand user code the key, the bounds and all rows of each window.
 
     See :func:`ripple.operators.window_udf.apply_per_window`: rows travel to Python
-    grouped by symbol and a coarse time span, and the user function runs once per
-    window inside each group.
+    partitioned by symbol and a coarse time span and sorted by window, and the user
+    function sees whole windows, either one per call or many per vectorized call.
     """
     from ripple.operators.window_udf import apply_per_window
 
     schema = "symbol string, window_start bigint, window_end bigint, first_ms bigint, last_ms bigint, ticks bigint"
-    return apply_per_window(ticks_dedup(spark, data_dir), "symbol", "ms", size_ms, tick_span, schema)
+    fn = tick_spans if batched else tick_span
+    return apply_per_window(ticks_dedup(spark, data_dir), "symbol", "ms", size_ms, fn, schema, batched=batched)
 
 
 UDF_WINDOW_SQL = """

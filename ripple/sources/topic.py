@@ -44,19 +44,19 @@ def decode_behavior(frame: DataFrame) -> DataFrame:
     reads as an ISO-8601 instant. JSON numbers in string fields keep their decimal
     text; ``behavior`` is kept exactly as sent. Null payloads (tombstones) are dropped.
     """
-    j = F.from_json(F.col("payload"), BEHAVIOR_SCHEMA)
-    staged = frame.where(F.col("payload").isNotNull()).withColumn("_j", j)
-    ts = F.col("_j.ts").try_cast("timestamp")
-    staged = staged.withColumn("ts", ts)
-    decoded = looks_like_object(F.col("payload")) & F.col("_j.user_id").isNotNull() & F.col("ts").isNotNull()
+    # The decoded struct comes out of a generator (one row in, one row out), so later
+    # filters on its fields stay above it and each payload is parsed exactly once;
+    # as a plain projection the optimizer would copy the parse into every filter.
+    fields = F.inline(F.array(F.from_json(F.col("payload"), BEHAVIOR_SCHEMA)))
+    staged = frame.where(F.col("payload").isNotNull()).select(
+        "topic_partition", "topic_offset", "broker_ts", "payload", fields
+    )
+    staged = staged.withColumn("ts", F.col("ts").try_cast("timestamp"))
+    decoded = looks_like_object(F.col("payload")) & F.col("user_id").isNotNull() & F.col("ts").isNotNull()
     return staged.select(
         "topic_partition", "topic_offset", "broker_ts", "payload",
         F.coalesce(decoded, F.lit(False)).alias("decoded"),
-        F.col("_j.user_id").alias("user_id"),
-        F.col("_j.item_id").alias("item_id"),
-        F.col("_j.category_id").alias("category_id"),
-        F.col("_j.behavior").alias("behavior"),
-        "ts",
+        "user_id", "item_id", "category_id", "behavior", "ts",
     )
 
 

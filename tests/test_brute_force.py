@@ -50,3 +50,9 @@ def test_doc_map_round_trip(spark, sf01):
         assert d["id"] == f"{m['dt']}_{m['province']}"
         assert totals[(m["dt"], m["province"])] == (int(m["adds"]), int(m["possible"]))
         assert d["adds_or_zero"] == m["adds"] and d["city_or_none"] == "none"
+
+
+def test_window_function_per_window_equals_batched(spark, sf01):
+    one = stocks.window_udf(spark, sf01, batched=False)
+    many = stocks.window_udf(spark, sf01, batched=True)
+    assert_same(rows_of(one), rows_of(many))
