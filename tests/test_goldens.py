@@ -177,3 +177,30 @@ def test_lookups(spark, scratch):
 def test_layout_keeps_rows(spark, sf001, mode):
     out = behavior.layout_redistribute(spark, sf001, mode=mode, n=4)
     assert_same(rows_of(out), rows_of(behavior.ingest(spark, sf001).select(*out.columns)))
+
+
+def test_layout_modes_place_rows(spark, sf001):
+    from pyspark.sql import functions as F
+
+    for mode in ("even", "key"):
+        out = behavior.layout_redistribute(spark, sf001, mode=mode, n=4).withColumn("file", F.input_file_name())
+        sizes = [r["count"] for r in out.groupBy("file").count().collect()]
+        if mode == "even":
+            mean = sum(sizes) / 4
+            assert max(sizes) <= max(mean * 1.01, mean + 1000)
+        else:
+            assert out.groupBy("user_id").agg(F.countDistinct("file").alias("n")).where("n > 1").count() == 0
+
+
+def test_async_lookup_keeps_every_row(spark, sf001):
+    from ripple.operators.lookups import async_lookup
+
+    facts = cases.parsed_ok(spark, sf001).select("seq", "province", "adds")
+    table = {r["province"]: len(r["province"]) for r in facts.select("province").distinct().collect()}
+
+    def fetch(key):  # a made-up store: the length of the name
+        return (table[key],) if key in table else None
+
+    got = async_lookup(facts, "province", fetch, "name_len bigint", timeout_s=5.0, max_in_flight=4)
+    assert got.count() == facts.count()
+    assert got.where("name_len = length(province)").count() == facts.count()
