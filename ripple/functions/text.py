@@ -65,8 +65,3 @@ def ends_with_any(col: Column | str, suffixes: list[str]) -> Column:
         cond = cond | c.endswith(s)
     return cond
 
-
-def first_char(col: Column | str) -> Column:
-    """The first code point of the text, or null for empty text."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.when(F.length(c) > 0, F.substring(c, 1, 1))

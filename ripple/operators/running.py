@@ -150,7 +150,3 @@ def running(
     helper = [c for c in out.columns if c.startswith("_ripple_")]
     return out.drop(*helper)
 
-
-def row_number_in_key(df: DataFrame, keys: list[str], order: str, name: str = "rn", ranges: int | None = None) -> DataFrame:
-    """1-based position of each row within its key in ``order``, without a per-key task."""
-    return running(df, keys, order, {name: Agg("sum", F.lit(1).cast("bigint"))}, ranges=ranges)

@@ -248,3 +248,17 @@ class _Failing:
 
     def stop(self):
         pass
+
+
+def test_line_stream_from_text_files(spark, sf01, scratch):
+    from ripple.sources.text import stream_lines
+
+    inp, out, ck = (os.path.join(scratch, d) for d in ("in", "out", "ck"))
+    lines = [r["line"] for r in pq.read_table(table_path(sf01, "text_lines")).sort_by("seq").to_pylist()]
+    os.makedirs(inp)
+    for i in range(3):
+        with open(os.path.join(inp, f"lines-{i}.txt"), "w", encoding="utf-8", newline="\n") as fh:
+            fh.writelines(line + "\n" for line in lines[i::3])
+    drain(stream_lines(spark, inp, max_files_per_trigger=1).writeStream.format("parquet").option("path", out)
+          .option("checkpointLocation", ck).trigger(availableNow=True).start())
+    assert_same(rows_of(spark.read.parquet(out)), [(line,) for line in lines])
