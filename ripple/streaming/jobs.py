@@ -247,6 +247,15 @@ def word_changelog(spark: SparkSession, folder: str, files_per_batch: int | None
     return state.changelog_counts(tokens_of(lines), "word", ["seq", "pos"])
 
 
+def word_early_fire(spark: SparkSession, folder: str, size_ms: int = 5000, every: int = 5,
+                    files_per_batch: int | None = 1) -> DataFrame:
+    """Streaming early and final firings per word and arrival window (keyed state with a timeout)."""
+    from ripple.plans.words import tokens_of
+
+    tokens = tokens_of(stream_table(spark, folder, "text_lines", files_per_batch), ["arrived_at"])
+    return state.early_firing_counts(tokens, "word", "arrived_at", size_ms, every)
+
+
 def user_sessions(spark: SparkSession, topic_frames: DataFrame, gap: str = "5 seconds", delay: str = "1 hour") -> DataFrame:
     """Events per user session on a stream, with Spark's native session windows.
 

@@ -193,3 +193,46 @@ def changelog_counts(tokens: DataFrame, key: str, order: list[str]) -> DataFrame
 
     schema = f"`{order[0]}` bigint, `{order[1]}` int, is_add boolean, `{key}` {key_type}, cnt bigint"
     return tokens.groupBy(key).applyInPandasWithState(fn, schema, "cnt bigint", "append", GroupStateTimeout.NoTimeout)
+
+
+def early_firing_counts(tokens: DataFrame, key: str, time_col: str, size_ms: int, every: int = 5) -> DataFrame:
+    """Per key and arrival-time window: the count at every ``every``-th row, then the final count.
+
+    Arrival time never decreases, so a watermark on it with no delay drops nothing.
+    The count per (key, window) is the state; an event-time timeout at the window's
+    end emits the final row and frees the state once the watermark passes it.
+    """
+    from pyspark.sql import functions as F
+
+    ship_package(tokens.sparkSession)
+    staged = (
+        tokens.withWatermark(time_col, "0 seconds")
+        .withColumn("_ms", F.unix_millis(time_col))
+        .withColumn("window_start", F.col("_ms") - F.pmod(F.col("_ms"), F.lit(size_ms)))
+        .withColumn("window_end", F.col("window_start") + F.lit(size_ms))
+    )
+    key_type = tokens.schema[key].dataType.simpleString()
+
+    def fn(k: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        word, start, end = k
+        if state.hasTimedOut:
+            total = int(state.get[0])
+            state.remove()
+            yield pd.DataFrame([(word, start, end, "final", 0, total)], columns=_FIRE_COLS)
+            return
+        seen = int(state.get[0]) if state.exists else 0
+        n = sum(len(p) for p in pdfs)
+        total = seen + n
+        early = [(word, start, end, "early", c, c) for c in range(every * (seen // every + 1), total + 1, every)]
+        state.update((total,))
+        state.setTimeoutTimestamp(int(end))
+        if early:
+            yield pd.DataFrame(early, columns=_FIRE_COLS)
+
+    schema = f"`{key}` {key_type}, window_start bigint, window_end bigint, fire_kind string, n bigint, count bigint"
+    return staged.groupBy(key, "window_start", "window_end").applyInPandasWithState(
+        fn, schema, "count bigint", "append", GroupStateTimeout.EventTimeTimeout
+    )
+
+
+_FIRE_COLS = ["word", "window_start", "window_end", "fire_kind", "n", "count"]

@@ -262,3 +262,23 @@ def test_line_stream_from_text_files(spark, sf01, scratch):
     drain(stream_lines(spark, inp, max_files_per_trigger=1).writeStream.format("parquet").option("path", out)
           .option("checkpointLocation", ck).trigger(availableNow=True).start())
     assert_same(rows_of(spark.read.parquet(out)), [(line,) for line in lines])
+
+
+def test_early_fire_stream(spark, sf001, scratch):
+    import datetime as dt
+
+    import pyarrow as pa
+
+    inp = os.path.join(scratch, "in")
+    split_table(sf001, "text_lines", inp, 3, "seq")
+    # a made-up last line, arriving a day later, moves the arrival watermark past every real window
+    late = pa.table({"seq": pa.array([2**62], pa.int64()),
+                     "arrived_at": pa.array([dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc)], pa.timestamp("us", tz="UTC")),
+                     "line": pa.array(["sentinel"])})
+    path = os.path.join(inp, "text_lines-999.parquet")
+    pq.write_table(late, path)
+    os.utime(path, (1_800_000_000, 1_800_000_000))
+    got = memory_sink(jobs.word_early_fire(spark, inp), os.path.join(scratch, "ck"))
+    expected = words.early_fire(spark, sf001)
+    got = got.where("word <> 'sentinel'")
+    assert_same(rows_of(got.select(*expected.columns)), rows_of(expected))
