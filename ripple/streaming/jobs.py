@@ -367,6 +367,60 @@ def stock_window_max(spark: SparkSession, folder: str, out: str, checkpoint: str
     return stream_parquet(rows, out, checkpoint, trigger=trigger)
 
 
+def stock_lateness(spark: SparkSession, folder: str, out: str, checkpoint: str, size_ms: int = 3000,
+                   delay_ms: int = 10000, lateness_ms: int = 2000, trigger: dict | None = None,
+                   files_per_batch: int | None = 1) -> StreamingQuery:
+    """Allowed lateness and the late side output on a stream, with the exact per-tick watermark.
+
+    Replayed ticks are dropped with streaming deduplication. Each micro-batch then
+    continues the watermark from the largest tick time of the batches before it
+    (stored under ``out/carry`` by batch id), classifies its ticks, and writes three
+    outputs partitioned by batch id, so a replayed batch overwrites its own files:
+    ``out/counts`` (accepted ticks per window: every late one is a corrected firing),
+    ``out/dropped`` (the side output) and the carried maximum. :func:`lateness_results`
+    folds them into the final window counts.
+    """
+    from ripple.operators.running import Agg, running
+    from ripple.operators.watermark import DROPPED, LATE_ACCEPTED, lateness_status
+    from ripple.operators.windows import assign_tumbling
+
+    ticks = stream_table(spark, folder, "stock_ticks", files_per_batch).dropDuplicates(["tick_id"])
+
+    def write(df: DataFrame, name: str, batch_id: int) -> None:
+        df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{out}/{name}")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        try:
+            carried = spark.read.parquet(f"{out}/carry").where(F.col("batch_id") < batch_id).agg(F.max("max_ms")).first()[0]
+        except Exception:
+            carried = None
+        r = running(batch, [], "tick_id", {"_prior": Agg("max", F.col("ms"))}, exclusive=True)
+        prior = F.greatest(F.col("_prior"), F.lit(carried).cast("bigint")) if carried is not None else F.col("_prior")
+        staged = assign_tumbling(r.withColumn("wm", prior - F.lit(delay_ms)), "ms", size_ms)
+        staged = staged.withColumn("status", lateness_status(F.col("wm"), F.col("window_end"), lateness_ms))
+        counts = staged.where(F.col("status") != DROPPED).groupBy("symbol", "window_start", "window_end").agg(
+            F.count(F.lit(1)).alias("ticks"), F.count(F.when(F.col("status") == LATE_ACCEPTED, 1)).alias("late")
+        )
+        write(counts, "counts", batch_id)
+        write(staged.where(F.col("status") == DROPPED).select("tick_id", "symbol", "ms", "window_start", "wm"), "dropped", batch_id)
+        top = batch.agg(F.max("ms").alias("max_ms")).withColumn(
+            "max_ms", F.greatest(F.col("max_ms"), F.lit(carried).cast("bigint")) if carried is not None else F.col("max_ms")
+        )
+        write(top, "carry", batch_id)
+
+    return _writer(ticks, checkpoint, "append", trigger).foreachBatch(apply).start()
+
+
+def lateness_results(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame]:
+    """Final per-window counts and the dropped ticks of :func:`stock_lateness`."""
+    counts = spark.read.parquet(f"{out}/counts").groupBy("symbol", "window_start", "window_end").agg(
+        F.sum("ticks").cast("bigint").alias("ticks"), F.sum("late").cast("bigint").alias("late")
+    )
+    dropped = spark.read.parquet(f"{out}/dropped").select("tick_id", "symbol", "ms", "window_start", "wm")
+    return counts, dropped
+
+
 def event_sequence_match(spark: SparkSession, folder: str, within_ms: int | None = None,
                          files_per_batch: int | None = 1) -> DataFrame:
     """Streaming start -> middle -> end matches per channel; partial matches kept in state."""

@@ -282,3 +282,14 @@ def test_early_fire_stream(spark, sf001, scratch):
     expected = words.early_fire(spark, sf001)
     got = got.where("word <> 'sentinel'")
     assert_same(rows_of(got.select(*expected.columns)), rows_of(expected))
+
+
+def test_lateness_stream_equals_batch(spark, sf01, scratch):
+    from ripple.plans import stocks
+
+    inp, out, ck = (os.path.join(scratch, d) for d in ("in", "out", "ck"))
+    split_table(sf01, "stock_ticks", inp, 4, "tick_id")
+    drain(jobs.stock_lateness(spark, inp, out, ck))
+    counts, dropped = jobs.lateness_results(spark, out)
+    assert_same(rows_of(counts), rows_of(stocks.allowed_lateness(spark, sf01)))
+    assert_same(rows_of(dropped), rows_of(stocks.late_side_output(spark, sf01)))
