@@ -116,6 +116,7 @@ STREAM_JOBS = {"case_totals_upsert", "case_parquet_archive", "case_lines_hourly_
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, build the session and run one job."""
     p = argparse.ArgumentParser(prog="python -m ripple.jobs")
     p.add_argument("job", choices=sorted(BATCH_JOBS | STREAM_JOBS))
     p.add_argument("--data", required=True, help="folder holding the input tables")

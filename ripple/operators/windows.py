@@ -39,6 +39,7 @@ def assign_sliding(df: DataFrame, ms: str, size_ms: int, slide_ms: int) -> DataF
 
 
 def assign_tumbling(df: DataFrame, ms: str, size_ms: int) -> DataFrame:
+    """Add the tumbling window ``[window_start, window_end)`` holding each row."""
     return df.withColumn("window_start", tumble_start(F.col(ms), size_ms)).withColumn(
         "window_end", F.col("window_start") + F.lit(size_ms)
     )

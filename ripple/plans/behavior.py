@@ -16,6 +16,7 @@ HOUR_LABEL = "yyyy-MM-dd HH:00"
 
 
 def topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw topic frames (partition, offset, broker time, key, payload)."""
     use_utc(spark)
     return read_table(spark, data_dir, "behavior_topic")
 
@@ -55,6 +56,7 @@ def hourly_report_of(events: DataFrame) -> DataFrame:
 
 
 def hourly_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page views and exact unique users per event hour ``yyyy-MM-dd HH:00`` (batch form)."""
     return hourly_report_of(ingest(spark, data_dir))
 
 
@@ -71,6 +73,7 @@ FROM ({BEHAVIOR_TOPIC_INGEST_SQL}) GROUP BY 1
 
 
 def time_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each event time as epoch milliseconds, an hour label and millisecond text, all UTC."""
     e = ingest(spark, data_dir)
     return e.select(
         "topic_partition", "topic_offset",

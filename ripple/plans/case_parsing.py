@@ -37,6 +37,7 @@ def adds_text(line: str = "line") -> F.Column:
 
 
 def case_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw case-report lines with their arrival order and time."""
     use_utc(spark)
     return read_table(spark, data_dir, "case_lines")
 

@@ -63,6 +63,7 @@ SELECT seq, arrived_at, line FROM ({PARSED_CASE_LINES_SQL}) WHERE status = 'reje
 
 
 def group_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum of adds per province (exact text) over all lines that parse."""
     ok = parsed_ok(spark, data_dir, with_time=False)
     return ok.groupBy("province").agg(F.sum("adds").cast("bigint").alias("adds_sum"))
 
@@ -146,6 +147,7 @@ def doc_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def running_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per parsed line, the running sum of adds of its province in arrival order."""
     ok = parsed_ok(spark, data_dir, with_time=False).select("seq", "province", "adds")
     return running(ok, ["province"], "seq", {"running_adds": Agg("sum", F.col("adds").cast("bigint"))},
                    sample=seq_sample(spark, data_dir))
@@ -164,6 +166,7 @@ def seq_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def running_totals_of(ok: DataFrame, sample: DataFrame | None = None) -> DataFrame:
+    """Per parsed line, running totals of adds and possible per (dt, province)."""
     return running(
         ok.select("seq", "dt", "province", "adds", "possible"),
         ["dt", "province"],
@@ -177,6 +180,7 @@ def running_totals_of(ok: DataFrame, sample: DataFrame | None = None) -> DataFra
 
 
 def running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per parsed line, running totals of adds and possible per (dt, province)."""
     r = running_totals_of(parsed_ok(spark, data_dir, with_time=False), seq_sample(spark, data_dir))
     return r.select("seq", "dt", "province", "adds_total", "possible_total")
 
@@ -236,6 +240,7 @@ FROM ({PARSED_CASE_TOTAL_LINES_SQL}) WHERE status = 'ok'
 
 
 def key_compose(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Composite ``dt_province`` keys and messages per parsed line, and the keys split back."""
     ok = parsed_ok(spark, data_dir, with_time=False)
     key = F.concat_ws("_", "dt", "province")
     message = F.concat(
@@ -262,6 +267,7 @@ FROM ({PARSED_CASE_TOTAL_LINES_SQL}) WHERE status = 'ok'
 
 
 def numeric_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Difference, maximum, truncated and floating ratio of adds and possible per line."""
     ok = parsed_ok(spark, data_dir, with_time=False).withColumns(
         {"_a": F.col("adds").cast("bigint"), "_p": F.col("possible").cast("bigint")}
     )
@@ -296,6 +302,7 @@ FROM ({PARSED_CASE_TOTAL_LINES_SQL}) WHERE status = 'ok' AND adds > 10
 
 
 def select_aliased(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first three fields named ``date``, ``province``, ``add``; rows with ``add > 10``."""
     ok = parsed_ok(spark, data_dir, with_time=False)
     named = ok.select("seq", F.col("dt").alias("date"), "province", F.col("adds").alias("add"))
     return named.where(F.col("add") > 10)
@@ -317,6 +324,7 @@ def sql_filter_of(spark: SparkSession, ok: DataFrame) -> DataFrame:
 
 
 def sql_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user SQL ``adds > 10`` over the parsed lines (batch form)."""
     return sql_filter_of(spark, parsed_ok(spark, data_dir, with_time=False))
 
 
@@ -330,6 +338,7 @@ FROM ({PARSED_CASE_TOTAL_LINES_SQL}) WHERE status = 'ok' AND adds > 10
 
 
 def count_tumble(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
+    """Sum of adds over each complete run of ``size`` consecutive lines of a province."""
     ok = parsed_ok(spark, data_dir, with_time=False).select("seq", "province", "adds")
     grouped = count_groups(ok, ["province"], "seq", size, sample=seq_sample(spark, data_dir)).groupBy("province", "group_no").agg(
         F.count(F.lit(1)).alias("_n"), F.max("seq").alias("last_seq"), F.sum("adds").cast("bigint").alias("adds_sum")
@@ -417,6 +426,7 @@ FROM ({PARSED_CASE_LINES_SQL}) WHERE status = 'ok' GROUP BY ALL
 
 
 def slide_sum(spark: SparkSession, data_dir: str, size_ms: int = 5000, slide_ms: int = 2000) -> DataFrame:
+    """Sum of adds per province in sliding event-time windows; nothing is late."""
     ok = parsed_ok(spark, data_dir).select("province", "adds", "ms")
     w = assign_sliding(ok, "ms", size_ms, slide_ms)
     return w.groupBy("province", "window_start", "window_end").agg(
@@ -463,6 +473,7 @@ GROUP BY ALL
 
 
 def table_tumble(spark: SparkSession, data_dir: str, size_ms: int = 2000) -> DataFrame:
+    """Lines and adds per report day in tumbling event-time windows, late lines dropped."""
     w = assign_tumbling(_watermarked(spark, data_dir), "ms", size_ms)
     kept = w.where(counts_in_window(F.col("wm"), F.col("window_end")))
     return kept.groupBy("dt", "window_start", "window_end").agg(
@@ -500,6 +511,7 @@ FROM ({_WM_CTE}) WHERE wm IS NULL OR wm < ms - ms % 2000 + 2000 - 1 GROUP BY ALL
 
 
 def table_slide(spark: SparkSession, data_dir: str, size_ms: int = 10000, slide_ms: int = 5000) -> DataFrame:
+    """Lines per report day in sliding event-time windows, late lines dropped."""
     w = assign_sliding(_watermarked(spark, data_dir), "ms", size_ms, slide_ms)
     kept = w.where(counts_in_window(F.col("wm"), F.col("window_end")))
     return kept.groupBy("dt", "window_start", "window_end").agg(F.count(F.lit(1)).alias("cnt"))
@@ -541,6 +553,7 @@ SELECT province, window_start, window_end, arg_max(seq, (adds_text, seq)) AS seq
 
 
 def window_avg(spark: SparkSession, data_dir: str, size_ms: int = 5000) -> DataFrame:
+    """Floating mean of adds per province and arrival window."""
     staged = assign_tumbling(_arrival(spark, data_dir), "arrival_ms", size_ms)
     return staged.groupBy("province", "window_start", "window_end").agg(
         F.avg("adds").alias("avg_adds"), F.count(F.lit(1)).alias("lines")
@@ -556,6 +569,7 @@ FROM ({PARSED_CASE_TOTAL_LINES_SQL}) WHERE status = 'ok' GROUP BY ALL
 
 
 def slide_int_avg(spark: SparkSession, data_dir: str, size_ms: int = 10000, slide_ms: int = 5000) -> DataFrame:
+    """Truncated integer mean of adds per province in sliding arrival windows."""
     staged = assign_sliding(_arrival(spark, data_dir), "arrival_ms", size_ms, slide_ms)
     agg = staged.groupBy("province", "window_start", "window_end").agg(
         F.sum("adds").cast("bigint").alias("_sum"), F.count(F.lit(1)).alias("_n")

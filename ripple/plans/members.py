@@ -25,6 +25,7 @@ MISS_LABEL_FILE = "X"  # default of the dictionary file
 
 
 def members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The person records."""
     use_utc(spark)
     return read_table(spark, data_dir, "members")
 
@@ -60,6 +61,7 @@ def code_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def code_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each person with the label of their code; a miss gets the default label."""
     m = members(spark, data_dir).select("id", "code")
     joined = lookup_join(m, code_dictionary(spark, data_dir), ["code"])
     return joined.select("id", "code", with_default(F.col("label"), MISS_LABEL).alias("label"))

@@ -26,6 +26,7 @@ from ripple.sources.tables import read_table
 
 
 def ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw tick feed, replays included."""
     use_utc(spark)
     return read_table(spark, data_dir, "stock_ticks")
 
@@ -45,6 +46,7 @@ def tick_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ticks_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per tick."""
     return dedup_ticks(ticks(spark, data_dir)).select("tick_id", "symbol", "ms", "price")
 
 
@@ -53,6 +55,7 @@ _DEDUP = f"({STOCK_TICKS_DEDUP_SQL})"
 
 
 def running_min_max(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tick, the lowest and highest price of its symbol so far."""
     t = ticks_dedup(spark, data_dir).select("tick_id", "symbol", "price")
     return running(
         t, ["symbol"], "tick_id",
@@ -95,10 +98,12 @@ FROM {_DEDUP} WINDOW w AS (PARTITION BY symbol ORDER BY tick_id ROWS BETWEEN UNB
 
 
 def with_watermark_ms(spark: SparkSession, data_dir: str, delay_ms: int) -> DataFrame:
+    """Deduplicated ticks with the watermark each one met on arrival."""
     return bounded_watermark(ticks_dedup(spark, data_dir), "tick_id", "ms", delay_ms, sample=tick_sample(spark, data_dir))
 
 
 def watermark_bounded(spark: SparkSession, data_dir: str, delay_ms: int = 5000) -> DataFrame:
+    """Per tick, the watermark (largest earlier time minus ``delay_ms``) and whether the tick is behind it."""
     w = with_watermark_ms(spark, data_dir, delay_ms)
     return w.select("tick_id", "symbol", "ms", "wm", behind(F.col("wm"), F.col("ms")).alias("behind"))
 
@@ -116,6 +121,7 @@ SELECT tick_id, symbol, ms, wm, CASE WHEN wm IS NOT NULL THEN ms <= wm END AS be
 
 
 def window_max(spark: SparkSession, data_dir: str, size_ms: int = 5000, delay_ms: int = 5000) -> DataFrame:
+    """Highest price per symbol and event-time window, with the first counted tick time."""
     w = assign_tumbling(with_watermark_ms(spark, data_dir, delay_ms), "ms", size_ms)
     kept = w.where(counts_in_window(F.col("wm"), F.col("window_end")))
     return kept.groupBy("symbol", "window_start", "window_end").agg(
@@ -131,6 +137,7 @@ FROM ({_wm_sql(5000)}) WHERE wm IS NULL OR wm < ms - ms % 5000 + 5000 - 1 GROUP
 
 
 def window_span(spark: SparkSession, data_dir: str, size_ms: int = 5000, delay_ms: int = 10000) -> DataFrame:
+    """First and last tick time and tick count per symbol and event-time window."""
     w = assign_tumbling(with_watermark_ms(spark, data_dir, delay_ms), "ms", size_ms)
     kept = w.where(counts_in_window(F.col("wm"), F.col("window_end")))
     return kept.groupBy("symbol", "window_start", "window_end").agg(

@@ -18,6 +18,7 @@ NORMAL, ABNORMAL = "normal", "abnormal"
 
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The temperature readings."""
     use_utc(spark)
     return read_table(spark, data_dir, "temp_readings")
 
@@ -45,6 +46,7 @@ def with_route(df: DataFrame) -> DataFrame:
 
 
 def split_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reading with its route, ``normal`` or ``abnormal``."""
     return with_route(readings(spark, data_dir)).select("seq", "uid", "temp", "route")
 
 

@@ -19,6 +19,7 @@ from ripple.sources.tables import read_table
 
 
 def text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw text lines with their arrival order and time."""
     use_utc(spark)
     return read_table(spark, data_dir, "text_lines")
 
@@ -30,6 +31,7 @@ def tokens_of(lines: DataFrame, extra: list[str] | None = None) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per token of every line, with its position."""
     return tokens_of(text_lines(spark, data_dir)).select("seq", "pos", "word")
 
 
@@ -52,6 +54,7 @@ def word_counts(tokens: DataFrame, min_len: int = 0) -> DataFrame:
 
 
 def batch_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of every distinct word over all lines."""
     return word_counts(tokens_of(text_lines(spark, data_dir)))
 
 
@@ -64,6 +67,7 @@ def stream_word_count(spark: SparkSession, data_dir: str, min_len: int = 0) -> D
 
 
 def long_word_filter(spark: SparkSession, data_dir: str, longer_than: int = 5) -> DataFrame:
+    """Tokens longer than ``longer_than`` characters."""
     toks = tokens_of(text_lines(spark, data_dir))
     return toks.where(F.length("word") > longer_than).select("seq", "pos", "word")
 

@@ -88,6 +88,7 @@ SCHEMAS: dict[str, T.StructType] = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of table ``name`` in a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
