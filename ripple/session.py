@@ -96,8 +96,13 @@ def ship_package(spark: SparkSession) -> None:
     import shutil
 
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = local_path(scratch_path(spark, "pyfiles"))
-    os.makedirs(target, exist_ok=True)
+    shared = shared_folder(spark)
+    if "://" in shared and not shared.startswith("file:"):
+        # the archive is built by this process and then shipped by Spark from here
+        target = tempfile.mkdtemp(prefix="ripple-pyfiles-")
+    else:
+        target = local_path(scratch_path(spark, "pyfiles"))
+        os.makedirs(target, exist_ok=True)
     archive = shutil.make_archive(os.path.join(target, "ripple"), "zip", os.path.dirname(pkg_dir), "ripple")
     sc.addPyFile(archive)
     _SHIPPED.add(app)
