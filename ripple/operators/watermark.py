@@ -23,12 +23,13 @@ DROPPED = "dropped"
 
 
 def bounded_watermark(df: DataFrame, order: str, time_ms: str, delay_ms: int, name: str = "wm",
-                      sample: DataFrame | None = None) -> DataFrame:
+                      sample: DataFrame | None = None, ranges: int | None = None) -> DataFrame:
     """Watermark per row: largest ``time_ms`` among earlier rows, minus ``delay_ms``.
 
     Null for the first row. Never decreases along ``order``.
     """
-    out = running(df, [], order, {"_wm_prior_max": Agg("max", F.col(time_ms))}, exclusive=True, sample=sample)
+    out = running(df, [], order, {"_wm_prior_max": Agg("max", F.col(time_ms))}, exclusive=True, sample=sample,
+                  ranges=ranges)
     return out.withColumn(name, F.col("_wm_prior_max") - F.lit(delay_ms)).drop("_wm_prior_max")
 
 
