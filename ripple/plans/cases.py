@@ -614,7 +614,8 @@ def parquet_archive(spark: SparkSession, data_dir: str, path: str | None = None)
     """Archive parsed reports as Parquet partitioned by ``dt`` (batch form) and read it back."""
     path = path or scratch_path(spark, "case-archive")
     ok = parsed_ok(spark, data_dir).select("seq", "dt", "province", "adds", "possible", "ms", "arrived_at")
-    write_parquet_by(ok.repartition("dt"), path, ["dt"])
+    # rebalance by day: few files per day folder, and adaptive execution splits a busy day
+    write_parquet_by(ok.hint("rebalance", "dt"), path, ["dt"])
     schema = "seq bigint, province string, adds int, possible int, ms bigint, arrived_at timestamp, dt string"
     back = spark.read.schema(schema).option("basePath", path).parquet(path)
     return back.select("seq", "dt", "province", "adds", "possible", "ms", "arrived_at")

@@ -293,3 +293,15 @@ def test_lateness_stream_equals_batch(spark, sf01, scratch):
     counts, dropped = jobs.lateness_results(spark, out)
     assert_same(rows_of(counts), rows_of(stocks.allowed_lateness(spark, sf01)))
     assert_same(rows_of(dropped), rows_of(stocks.late_side_output(spark, sf01)))
+
+
+def test_csv_stream_sink(spark, sf01, scratch):
+    from ripple.sinks.files import stream_csv
+
+    inp, out, ck = (os.path.join(scratch, d) for d in ("in", "out", "ck"))
+    split_table(sf01, "case_lines", inp, 2, "seq")
+    parsed = cases.parse_case_lines(jobs.stream_table(spark, inp, "case_lines"), with_time=False).where("status = 'ok'")
+    drain(stream_csv(parsed.select("seq", "dt", "province", "adds", "possible"), out, ck))
+    back = spark.read.schema("seq bigint, dt string, province string, adds int, possible int").csv(out)
+    expected = cases.parsed_ok(spark, sf01, with_time=False).select("seq", "dt", "province", "adds", "possible")
+    assert_same(rows_of(back), rows_of(expected))
