@@ -1,6 +1,6 @@
 """Strict number parsing and JVM integer arithmetic as column expressions.
 
-A reference record parser reads integers with ``toInt``/``toLong``: an optional sign
+A JVM record parser reads integers with ``toInt``/``toLong``: an optional sign
 followed by decimal digits of any script, within the type's range. Anything else
 (``1.5``, ``x3``, ``NaN``, an empty field) is a bad number. Spark's casts accept
 other forms under some settings and reject non-ASCII digits, so parsing is spelled
