@@ -15,13 +15,19 @@ from ripple.sources.tables import SCHEMAS
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = 1,
                  pattern: str | None = None) -> DataFrame:
-    """Stream the files of table ``name`` (``name.parquet`` or ``name*.parquet``) in ``folder``."""
+    """Stream the files of table ``name`` arriving in ``folder``.
+
+    By default the folder holds files named ``name*.parquet`` side by side. A folder
+    given as a pattern with a ``{name}`` field (``/landing/{name}/day=*``) is read as
+    that glob instead, each matching folder holding Parquet files of the table.
+    """
     use_utc(spark)
-    reader = (
-        spark.readStream.format("parquet")
-        .schema(SCHEMAS[name])
-        .option("pathGlobFilter", pattern or f"{name}*.parquet")
-    )
+    reader = spark.readStream.format("parquet").schema(SCHEMAS[name])
+    if "{name}" in folder:
+        path = folder.format(name=name)
+    else:
+        path = folder
+        reader = reader.option("pathGlobFilter", pattern or f"{name}*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(folder)
+    return reader.load(path)
