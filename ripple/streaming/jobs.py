@@ -185,8 +185,9 @@ def case_job_totals(spark: SparkSession, folder: str, out: str, counters: str, c
                     trigger: dict | None = None, files_per_batch: int | None = 1) -> StreamingQuery:
     """Pass parsed lines to ``out`` while keeping job-wide counters of lines, adds and possible.
 
-    Each micro-batch writes its rows and its own counters, the latter into a
-    ``batch_id=<n>`` partition that a replay of the batch overwrites; the job-wide
+    Each micro-batch writes its rows, counting them on the way (an observation, not a
+    second pass), then its counters into a ``batch_id=<n>`` partition that a replay
+    of the batch overwrites; the job-wide
     totals are the sum over batch partitions (:func:`job_totals_from`), so every
     batch counts once even after a restart.
     """
@@ -194,13 +195,20 @@ def case_job_totals(spark: SparkSession, folder: str, out: str, counters: str, c
     rows = parsed.select("seq", "dt", "province", "adds", "possible")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(out)
-        batch.agg(
-            F.count(F.lit(1)).alias("lines"), F.sum("adds").cast("bigint").alias("adds_total"),
+        from pyspark.sql import Observation
+
+        obs = Observation(f"case_job_totals_{batch_id}")
+        observed = batch.observe(
+            obs, F.count(F.lit(1)).alias("lines"), F.sum("adds").cast("bigint").alias("adds_total"),
             F.sum("possible").cast("bigint").alias("possible_total"),
-        ).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(counters)
+        )
+        observed.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(out)
+        m = obs.get
+        spark.createDataFrame(
+            [(int(m.get("lines") or 0), m.get("adds_total"), m.get("possible_total"), batch_id)],
+            "lines bigint, adds_total bigint, possible_total bigint, batch_id bigint",
+        ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(counters)
 
     return _writer(rows, checkpoint, "append", trigger).foreachBatch(apply).start()
 
@@ -391,6 +399,14 @@ def stock_lateness(spark: SparkSession, folder: str, out: str, checkpoint: str,
             "partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{out}/{name}")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        # the micro-batch feeds several outputs: keep it instead of re-running the deduplication
+        batch = batch.persist()
+        try:
+            classify(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def classify(batch: DataFrame, batch_id: int) -> None:
         try:
             carried = spark.read.parquet(f"{out}/carry").where(F.col("batch_id") < batch_id).agg(F.max("max_ms")).first()[0]
         except Exception:
