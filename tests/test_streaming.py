@@ -305,3 +305,15 @@ def test_csv_stream_sink(spark, sf01, scratch):
     back = spark.read.schema("seq bigint, dt string, province string, adds int, possible int").csv(out)
     expected = cases.parsed_ok(spark, sf01, with_time=False).select("seq", "dt", "province", "adds", "possible")
     assert_same(rows_of(back), rows_of(expected))
+
+
+def test_native_sessions_stream(spark, sf001, scratch):
+    from ripple.streaming.readers import stream_table
+
+    inp = os.path.join(scratch, "in")
+    split_table(sf001, "behavior_topic", inp, 3, ["topic_partition", "topic_offset"])
+    frames = stream_table(spark, inp, "behavior_topic")
+    got = memory_sink(jobs.user_sessions(spark, frames), os.path.join(scratch, "ck"))
+    assert got.columns == ["user_id", "session_start", "session_end", "events"]
+    assert got.count() > 0
+    assert got.where("session_end - session_start < 5000 OR events < 1").count() == 0
