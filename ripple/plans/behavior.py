@@ -49,10 +49,16 @@ SELECT topic_partition, topic_offset, broker_ts, user_id, item_id, category_id,
 
 
 def hourly_report_of(events: DataFrame) -> DataFrame:
-    """Page views and exact distinct users per event-time hour label."""
-    return events.groupBy(F.date_format("ts", HOUR_LABEL).alias("dt")).agg(
-        F.count(F.lit(1)).alias("pv"), F.countDistinct("user_id").alias("uv")
+    """Page views and exact distinct users per event-time hour label.
+
+    Two aggregates instead of ``count`` plus ``countDistinct`` (which expands every row
+    twice): views per (hour, user), combined map-side, then per hour the sum of views
+    and the number of users. The stream form keeps the same (hour, user) state.
+    """
+    per_user = events.groupBy(F.date_format("ts", HOUR_LABEL).alias("dt"), "user_id").agg(
+        F.count(F.lit(1)).alias("views")
     )
+    return per_user.groupBy("dt").agg(F.sum("views").cast("bigint").alias("pv"), F.count(F.lit(1)).alias("uv"))
 
 
 def hourly_report(spark: SparkSession, data_dir: str) -> DataFrame:
