@@ -15,7 +15,8 @@ work runs in two passes:
 
 Only the per-range summary is ordered per key; it has at most ``keys x n`` rows.
 The big side is shuffled once, on (key, range), and the join reuses that
-partitioning. Any associative, commutative aggregate with a neutral null works:
+partitioning. Without keys (a global watermark) the summary has exactly ``n`` rows,
+and ordering those in one partition is the plan's only single-partition step. Any associative, commutative aggregate with a neutral null works:
 ``sum``, ``min``, ``max``, and ``min``/``max`` of structs, which give arg-min,
 arg-max and "last value" (``max`` of ``struct(order, value)``).
 """
