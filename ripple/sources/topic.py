@@ -1,9 +1,9 @@
 """Message-topic frames: decoding JSON payloads with a declared schema.
 
 A topic read (Kafka or any bus) yields rows shaped ``(topic_partition, topic_offset,
-broker_ts, msg_key, payload)``. Decoding is a projection with ``from_json`` against a
-declared schema, so it stays inside code generation. Messages that are not a JSON
-object with the required fields go to a quarantine output with their position.
+broker_ts, msg_key, payload)``. Each payload is parsed once, by ``from_json`` against a
+declared schema, on the executors. Messages that are not a JSON object with the
+required fields go to a quarantine output with their position.
 """
 
 from __future__ import annotations

@@ -12,7 +12,6 @@ import uuid
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from ripple.plans import cases, members, patterns, words
 from ripple.sinks.keyed import DirectoryIndex, DirectoryKeyValueStore, DirectoryTopic
@@ -173,7 +172,6 @@ def test_sql_filter_stream(spark, sf01, scratch, files):
     split_table(sf01, "case_lines", inp, files, "seq")
     drain(jobs.case_sql_filter(spark, inp, out, ck))
     assert_same(rows_of(spark.read.parquet(out)), rows_of(cases.sql_filter(spark, sf01)))
-    assert F is not None
 
 
 def test_job_totals_stream(spark, sf01, scratch):
