@@ -264,6 +264,28 @@ def word_early_fire(spark: SparkSession, folder: str, size_ms: int = 5000, every
     return state.early_firing_counts(tokens, "word", "arrived_at", size_ms, every)
 
 
+def behavior_funnel(spark: SparkSession, topic_frames: DataFrame) -> DataFrame:
+    """Streaming view, add-to-cart, purchase triples per (user, item), exact for late events.
+
+    Order is event time, then partition and offset; a triple is emitted once, when its
+    last event arrives, from the events kept per (user, item) in state.
+    """
+    from ripple.sources.topic import behavior_events
+
+    e = behavior_events(topic_frames).where(F.col("item_id").isNotNull() & F.col("behavior").isin("pv", "cart", "buy"))
+    e = e.select("user_id", "item_id", "behavior", F.unix_millis("ts").alias("ms"), "topic_partition", "topic_offset")
+    t = state.ordered_triples_any_arrival(
+        e, ["user_id", "item_id"], ["ms", "topic_partition", "topic_offset"], "behavior", ("pv", "cart", "buy"),
+        ["topic_partition", "topic_offset"],
+    )
+    return t.select(
+        "user_id", "item_id",
+        F.col("a_topic_partition").alias("pv_partition"), F.col("a_topic_offset").alias("pv_offset"),
+        F.col("b_topic_partition").alias("cart_partition"), F.col("b_topic_offset").alias("cart_offset"),
+        F.col("c_topic_partition").alias("buy_partition"), F.col("c_topic_offset").alias("buy_offset"),
+    )
+
+
 def user_sessions(spark: SparkSession, topic_frames: DataFrame, gap: str = "5 seconds", delay: str = "1 hour") -> DataFrame:
     """Events per user session on a stream, with Spark's native session windows.
 

@@ -236,3 +236,50 @@ def early_firing_counts(tokens: DataFrame, key: str, time_col: str, size_ms: int
 
 
 _FIRE_COLS = ["word", "window_start", "window_end", "fire_kind", "n", "count"]
+
+
+def ordered_triples_any_arrival(df: DataFrame, keys: list[str], order: list[str], stage_col: str,
+                                stages: tuple[str, str, str], carry: list[str]) -> DataFrame:
+    """Every ``a < b < c`` (by ``order``) of one key, for events that arrive in any order.
+
+    Events are kept per key and stage in state. Each arriving event is matched against
+    the events already there, so a triple is emitted exactly once, when the last of its
+    three events arrives, however late any of them is. Output: the keys and
+    ``a_<col>``, ``b_<col>``, ``c_<col>`` for ``carry``.
+    """
+    ship_package(df.sparkSession)
+    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    out_cols = keys + [f"{p}_{c}" for p in "abc" for c in carry]
+    schema = ", ".join(f"`{c}` {types[c.split('_', 1)[1] if c not in keys else c]}" for c in out_cols)
+
+    def fn(k: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        frames = [p for p in pdfs if not p.empty]
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True)
+        held = json.loads(state.get[0]) if state.exists else {s: [] for s in stages}
+        out = []
+        for row in pdf.itertuples(index=False):
+            stage = getattr(row, stage_col)
+            if stage not in stages:
+                continue
+            ev = [[_plain(getattr(row, c)) for c in order], [_plain(getattr(row, c)) for c in carry]]
+            a, b, c = (held[s] for s in stages)
+            if stage == stages[0]:
+                out += [(ev, y, z) for y in b if ev[0] < y[0] for z in c if y[0] < z[0]]
+            elif stage == stages[1]:
+                out += [(x, ev, z) for x in a if x[0] < ev[0] for z in c if ev[0] < z[0]]
+            else:
+                out += [(x, y, ev) for y in b if y[0] < ev[0] for x in a if x[0] < y[0]]
+            held[stage].append(ev)
+        state.update((json.dumps(held),))
+        if out:
+            rows = [tuple(k) + tuple(v for e in t for v in e[1]) for t in out]
+            yield pd.DataFrame(rows, columns=out_cols)
+
+    return df.groupBy(*keys).applyInPandasWithState(fn, schema, "held string", "append", GroupStateTimeout.NoTimeout)
+
+
+def _plain(v):
+    """A JSON-storable scalar (numpy and pandas scalars become Python ones)."""
+    return v.item() if hasattr(v, "item") else v

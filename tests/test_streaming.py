@@ -315,3 +315,17 @@ def test_native_sessions_stream(spark, sf001, scratch):
     assert got.columns == ["user_id", "session_start", "session_end", "events"]
     assert got.count() > 0
     assert got.where("session_end - session_start < 5000 OR events < 1").count() == 0
+
+
+def test_funnel_stream_with_late_events(spark, sf001, scratch):
+    from ripple.plans import behavior
+    from ripple.streaming.readers import stream_table
+
+    inp, out, ck = (os.path.join(scratch, d) for d in ("in", "out", "ck"))
+    # cut by offset, not by event time: events arrive out of time order across batches
+    split_table(sf001, "behavior_topic", inp, 3, ["topic_offset"])
+    q = jobs.behavior_funnel(spark, stream_table(spark, inp, "behavior_topic")).writeStream.format("parquet").option(
+        "path", out).option("checkpointLocation", ck).trigger(availableNow=True).start()
+    drain(q)
+    expected = behavior.funnel_match(spark, sf001)
+    assert_same(rows_of(spark.read.parquet(out).select(*expected.columns)), rows_of(expected))
