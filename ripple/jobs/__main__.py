@@ -42,14 +42,13 @@ def run_with_restarts(start: Callable[[], list], attempts: int = RESTART_ATTEMPT
 
 
 def _batch(args: argparse.Namespace, spark: SparkSession) -> None:
-    from ripple.plans import cases, members, patterns, temps, words
+    from ripple.plans import cases, members, temps, words
 
     jobs = {
         "batch_word_count": words.batch_word_count,
         "member_code_lookup": members.code_lookup,
         "temp_connect_map": temps.connect_map,
         "case_sql_tumble": cases.sql_tumble,
-        "event_sequence_match": patterns.sequence_match,
     }
     if args.job == "member_code_lookup_file":
         members.code_lookup_file(spark, args.data, args.dictionary).write.mode("overwrite").parquet(args.out)
@@ -61,6 +60,14 @@ def _batch(args: argparse.Namespace, spark: SparkSession) -> None:
         jobs[args.job](spark, args.data).write.mode("overwrite").parquet(args.out)
 
 
+def _append_parquet(df, out: str, checkpoint: str, trigger: dict | None):
+    """Append a stream's rows to a Parquet folder; rows and offsets commit together."""
+    return (
+        df.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
+        .outputMode("append").trigger(**(trigger or {"availableNow": True})).start()
+    )
+
+
 def _stream(args: argparse.Namespace, spark: SparkSession) -> None:
     from ripple.sinks.keyed import DirectoryIndex, DirectoryKeyValueStore, DirectoryTopic
     from ripple.sources.jdbc import JdbcOptions
@@ -102,17 +109,29 @@ def _stream(args: argparse.Namespace, spark: SparkSession) -> None:
             return [jobs.stock_ticks_dedup(spark, args.data, out, ck, trigger)]
         if j == "stock_window_max":
             return [jobs.stock_window_max(spark, args.data, out, ck, trigger=trigger)]
+        if j == "stock_lateness":
+            return [jobs.stock_lateness(spark, args.data, out, ck, trigger=trigger)]
+        keyed = {
+            "event_sequence_match": lambda: jobs.event_sequence_match(spark, args.data),
+            "member_code_lookup_changing": lambda: jobs.member_code_lookup_changing(spark, args.data),
+            "word_early_fire": lambda: jobs.word_early_fire(spark, args.data),
+            "case_pair_average": lambda: jobs.case_pair_average(spark, args.data),
+            "behavior_funnel_match": lambda: jobs.behavior_funnel(spark, stream_table(spark, args.data, "behavior_topic")),
+        }
+        if j in keyed:
+            return [_append_parquet(keyed[j](), out, ck, trigger)]
         raise SystemExit(f"unknown streaming job {j}")
 
     run_with_restarts(start)
 
 
 BATCH_JOBS = {"batch_word_count", "member_code_lookup", "member_code_lookup_file", "temp_connect_map",
-              "temp_split_route", "case_sql_tumble", "event_sequence_match"}
+              "temp_split_route", "case_sql_tumble"}
 STREAM_JOBS = {"case_totals_upsert", "case_parquet_archive", "case_lines_hourly_folders", "case_sql_filter",
                "case_totals_to_topic", "case_totals_to_kv", "case_totals_to_index", "stream_word_count",
                "word_count_resumable", "behavior_topic_ingest", "behavior_hourly_report", "stock_ticks_dedup",
-               "stock_window_max"}
+               "stock_window_max", "stock_lateness", "event_sequence_match", "member_code_lookup_changing",
+               "word_early_fire", "case_pair_average", "behavior_funnel_match"}
 
 
 def main(argv: list[str] | None = None) -> None:

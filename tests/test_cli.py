@@ -34,3 +34,16 @@ def test_streaming_job_from_the_command_line(spark, sf001, scratch):
     schema = "seq bigint, province string, adds int, possible int, ms bigint, arrived_at timestamp, dt string"
     back = spark.read.schema(schema).parquet(out).select("seq", "dt", "province", "adds", "possible", "ms", "arrived_at")
     assert_same(rows_of(back), rows_of(cases.parquet_archive(spark, sf001)))
+
+
+def test_keyed_state_job_from_the_command_line(spark, sf001, scratch):
+    import shutil
+
+    from ripple.plans import patterns
+
+    inp, out, ck = (os.path.join(scratch, d) for d in ("in", "out", "ck"))
+    os.makedirs(inp)
+    shutil.copy(os.path.join(sf001, "pattern_events.parquet"), os.path.join(inp, "pattern_events-000.parquet"))
+    main(["event_sequence_match", "--data", inp, "--out", out, "--checkpoint", ck])
+    expected = patterns.sequence_match(spark, sf001)
+    assert_same(rows_of(spark.read.parquet(out).select(*expected.columns)), rows_of(expected))
