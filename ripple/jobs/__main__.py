@@ -108,7 +108,7 @@ def _stream(args: argparse.Namespace, spark: SparkSession) -> None:
         if j == "stock_ticks_dedup":
             return [jobs.stock_ticks_dedup(spark, args.data, out, ck, trigger)]
         if j == "stock_window_max":
-            return [jobs.stock_window_max(spark, args.data, out, ck, trigger=trigger)]
+            return [jobs.stock_window_max_exact(spark, args.data, out, ck, trigger=trigger)]
         if j == "stock_lateness":
             return [jobs.stock_lateness(spark, args.data, out, ck, trigger=trigger)]
         keyed = {

@@ -450,6 +450,70 @@ def stock_lateness(spark: SparkSession, folder: str, out: str, checkpoint: str,
     return _writer(ticks, checkpoint, "append", trigger).foreachBatch(apply).start()
 
 
+def stock_window_max_exact(spark: SparkSession, folder: str, out: str, checkpoint: str, size_ms: int = 5000,
+                           delay_ms: int = 5000, trigger: dict | None = None,
+                           files_per_batch: int | None = 1) -> StreamingQuery:
+    """Highest price per symbol and window, each window emitted once when it closes, exactly.
+
+    The watermark is the per-tick one of the batch form, continued across micro-batches
+    from the carried maximum. Ticks behind their window's close are dropped. Partial
+    results of windows still open are kept under ``out/open`` by batch id; a window is
+    written to ``out/closed`` in the batch where the watermark passes its end, and
+    never changes afterwards. All outputs are keyed by batch id, so a replayed batch
+    overwrites its own files.
+    """
+    from ripple.operators.running import Agg, running
+    from ripple.operators.watermark import counts_in_window
+    from ripple.operators.windows import assign_tumbling
+
+    ticks = stream_table(spark, folder, "stock_ticks", files_per_batch).dropDuplicates(["tick_id"])
+    keys = ["symbol", "window_start", "window_end"]
+
+    def write(df: DataFrame, name: str, batch_id: int) -> None:
+        df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{out}/{name}")
+
+    def latest(name: str, batch_id: int) -> DataFrame | None:
+        try:
+            done = spark.read.parquet(f"{out}/{name}").where(F.col("batch_id") < batch_id)
+        except Exception:
+            return None
+        last = done.agg(F.max("batch_id")).first()[0]
+        return None if last is None else done.where(F.col("batch_id") == last).drop("batch_id")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            carry = latest("carry", batch_id)
+            carried = carry.first()["max_ms"] if carry is not None else None
+            r = running(batch, [], "tick_id", {"_prior": Agg("max", F.col("ms"))}, exclusive=True)
+            prior = F.greatest(F.col("_prior"), F.lit(carried).cast("bigint")) if carried is not None else F.col("_prior")
+            kept = assign_tumbling(r.withColumn("wm", prior - F.lit(delay_ms)), "ms", size_ms).where(
+                counts_in_window(F.col("wm"), F.col("window_end")))
+            fresh = kept.groupBy(*keys).agg(
+                F.max("price").alias("max_price"), F.min(F.struct("tick_id", "ms")).alias("first"))
+            previous = latest("open", batch_id)
+            merged = fresh if previous is None else fresh.unionByName(previous)
+            merged = merged.groupBy(*keys).agg(F.max("max_price").alias("max_price"), F.min("first").alias("first"))
+            seen = [v for v in (batch.agg(F.max("ms")).first()[0], carried) if v is not None]
+            new_max = max(seen) if seen else None
+            # closed: the watermark after this batch has passed the window's last millisecond
+            closed = F.lit(False) if new_max is None else F.lit(new_max - delay_ms) >= F.col("window_end") - 1
+            write(merged.where(closed), "closed", batch_id)
+            write(merged.where(~closed), "open", batch_id)
+            write(spark.createDataFrame([(new_max,)], "max_ms bigint"), "carry", batch_id)
+        finally:
+            batch.unpersist()
+
+    return _writer(ticks, checkpoint, "append", trigger).foreachBatch(apply).start()
+
+
+def closed_windows(spark: SparkSession, out: str) -> DataFrame:
+    """The windows :func:`stock_window_max_exact` has emitted, one row each."""
+    rows = spark.read.parquet(f"{out}/closed")
+    return rows.select("symbol", "window_start", "window_end", "max_price", F.col("first.ms").alias("first_ms"))
+
+
 def lateness_results(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame]:
     """Final per-window counts and the dropped ticks of :func:`stock_lateness`."""
     counts = spark.read.parquet(f"{out}/counts").groupBy("symbol", "window_start", "window_end").agg(

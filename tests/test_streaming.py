@@ -329,3 +329,21 @@ def test_funnel_stream_with_late_events(spark, sf001, scratch):
     drain(q)
     expected = behavior.funnel_match(spark, sf001)
     assert_same(rows_of(spark.read.parquet(out).select(*expected.columns)), rows_of(expected))
+
+
+def test_exact_window_max_stream(spark, sf01, scratch):
+    import pyarrow as pa
+
+    from ripple.plans import stocks
+
+    inp, out, ck = (os.path.join(scratch, d) for d in ("in", "out", "ck"))
+    split_table(sf01, "stock_ticks", inp, 4, "tick_id")
+    # a made-up final tick far in the future closes every real window
+    last = pa.table({"tick_id": pa.array([2**62], pa.int64()), "symbol": ["ZZZZ"],
+                     "ms": pa.array([4_000_000_000_000], pa.int64()), "price": [1.0]})
+    path = os.path.join(inp, "stock_ticks-999.parquet")
+    pq.write_table(last, path)
+    os.utime(path, (1_800_000_000, 1_800_000_000))
+    drain(jobs.stock_window_max_exact(spark, inp, out, ck))
+    got = jobs.closed_windows(spark, out).where("symbol <> 'ZZZZ'")
+    assert_same(rows_of(got), rows_of(stocks.window_max(spark, sf01)))
