@@ -52,10 +52,12 @@ def count_groups(df: DataFrame, keys: list[str], order: str, size: int, rn: str
     return numbered.withColumn("group_no", F.floor((F.col(rn) - 1) / F.lit(size)).cast("bigint") + 1)
 
 
-def sessions(df: DataFrame, keys: list[str], time_ms: str, gap_ms: int, *, ranges: int | None = None) -> DataFrame:
+def sessions(df: DataFrame, keys: list[str], time_ms: str, gap_ms: int, *, ranges: int | None = None,
+             sample: DataFrame | None = None) -> DataFrame:
     """Assign ``session_no`` per key: a new session starts after a gap of more than ``gap_ms``.
 
-    Rows exactly ``gap_ms`` apart stay together. Works in two passes over time ranges
+    Rows exactly ``gap_ms`` apart stay together. ``sample`` may supply time values for
+    the range bounds more cheaply than ``df``. Works in two passes over time ranges
     so that a key with a large share of the rows is split across tasks: first each
     (key, range) numbers its local session starts; then a small per-(key, range)
     table decides whether each range's first row continues the previous range's last
@@ -63,7 +65,7 @@ def sessions(df: DataFrame, keys: list[str], time_ms: str, gap_ms: int, *, range
     """
     from ripple.operators.running import BUCKET, KEY, key_column, with_order_range
 
-    staged = with_order_range(df, time_ms, ranges).withColumn(KEY, key_column(keys))
+    staged = with_order_range(df, time_ms, ranges, sample).withColumn(KEY, key_column(keys))
     w = Window.partitionBy(KEY, BUCKET).orderBy(time_ms)
     prev = F.lag(time_ms).over(w)
     local = staged.withColumn(
