@@ -1,0 +1 @@
+"""Column expressions: JVM-style string rules and strict integer parsing."""

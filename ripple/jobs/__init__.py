@@ -1,0 +1 @@
+"""Command-line entry points: ``python -m ripple.jobs``."""

@@ -1,0 +1 @@
+"""Streaming readers, keyed-state operators and the streaming jobs."""
