@@ -204,3 +204,15 @@ def test_async_lookup_keeps_every_row(spark, sf001):
     got = async_lookup(facts, "province", fetch, "name_len bigint", timeout_s=5.0, max_in_flight=4)
     assert got.count() == facts.count()
     assert got.where("name_len = length(province)").count() == facts.count()
+
+
+def test_async_lookup_fails_the_job_on_store_errors(spark, sf001):
+    from ripple.operators.lookups import async_lookup
+
+    facts = cases.parsed_ok(spark, sf001).select("seq", "province")
+
+    def fetch(key):  # a made-up store that is down
+        raise ConnectionError("store unavailable")
+
+    with pytest.raises(Exception, match="store unavailable"):
+        async_lookup(facts, "province", fetch, "city_total bigint").count()
