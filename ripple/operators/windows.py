@@ -53,7 +53,7 @@ def count_groups(df: DataFrame, keys: list[str], order: str, size: int, rn: str
 
 
 def sessions(df: DataFrame, keys: list[str], time_ms: str, gap_ms: int, *, ranges: int | None = None,
-             sample: DataFrame | None = None) -> DataFrame:
+             sample: DataFrame | None = None, write_local: bool = False) -> DataFrame:
     """Assign ``session_no`` per key: a new session starts after a gap of more than ``gap_ms``.
 
     Rows exactly ``gap_ms`` apart stay together. ``sample`` may supply time values for
@@ -71,6 +71,10 @@ def sessions(df: DataFrame, keys: list[str], time_ms: str, gap_ms: int, *, range
     local = staged.withColumn(
         "_ripple_start", F.when(prev.isNull() | (F.col(time_ms) - prev > gap_ms), 1).otherwise(0)
     ).withColumn("_ripple_local_no", F.sum("_ripple_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    if write_local:
+        from ripple.session import materialize
+
+        local = materialize(local, "session-local")
     summary = local.groupBy(KEY, BUCKET).agg(
         F.min(time_ms).alias("_ripple_first"),
         F.max(time_ms).alias("_ripple_last"),

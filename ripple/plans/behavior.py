@@ -100,11 +100,14 @@ def session_count(spark: SparkSession, data_dir: str, gap_ms: int = 5000) -> Dat
     """Events per user session; a session ends after a gap of more than ``gap_ms``.
 
     Sessions are assigned in two passes over time ranges, so the crawler account (a
-    tenth of all messages) is split across tasks instead of sorted in one. The decoded
-    (user, time) pairs are written once, as both passes read them.
+    tenth of all messages) is split across tasks instead of sorted in one. Range bounds
+    come from the broker times, which need no decoding and follow event times closely
+    enough to balance the ranges; the first pass (decode, shuffle, window) is written
+    once and read by the second.
     """
-    e = materialize(ingest(spark, data_dir).select("user_id", F.unix_millis("ts").alias("ms")), "behavior-user-times")
-    s = sessions(e, ["user_id"], "ms", gap_ms)
+    e = ingest(spark, data_dir).select("user_id", F.unix_millis("ts").alias("ms"))
+    arrival = topic(spark, data_dir).select(F.unix_millis("broker_ts").alias("ms"))
+    s = sessions(e, ["user_id"], "ms", gap_ms, sample=arrival, write_local=True)
     return s.groupBy("user_id", "session_no").agg(
         F.min("ms").alias("session_start"),
         (F.max("ms") + F.lit(gap_ms)).alias("session_end"),
