@@ -202,6 +202,7 @@ def inline_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
     meanings = from_rows(spark, BEHAVIOR_MEANINGS, "behavior string, meaning string")
     counts = ingest(spark, data_dir).groupBy("behavior").agg(F.count(F.lit(1)).alias("events"))
+    # the literal table has as many rows as BEHAVIOR_MEANINGS: a fixed, known size
     return counts.join(F.broadcast(meanings), "behavior", "left").select("behavior", "meaning", "events")
 
 
