@@ -126,7 +126,8 @@ def code_lookup_file(spark: SparkSession, data_dir: str, dictionary_file: str) -
 
     The file is added to the job once (``addFile``); each task reads and parses it
     once, in the set-up of an Arrow-batched iterator function, and then maps its
-    batches with a vectorized dictionary lookup.
+    batches with a vectorized dictionary lookup. Shipped files are known by their
+    base name, so one session cannot ship two different files of the same name.
     """
     spark.sparkContext.addFile(dictionary_file)
     name = os.path.basename(dictionary_file)
