@@ -212,3 +212,26 @@ LEFT JOIN (VALUES ('pv', 'page view'), ('cart', 'add to cart'), ('fav', 'favouri
   ON e.behavior = m.behavior
 GROUP BY e.behavior, m.meaning
 """
+
+
+def conversion_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event hour, how many distinct users viewed, added to cart and bought (exact behaviour text).
+
+    Distinct users per (hour, behaviour) from one aggregate over (hour, behaviour, user),
+    then pivoted by a second aggregate; the crawler account is one user like any other.
+    """
+    e = ingest(spark, data_dir).where(F.col("behavior").isin("pv", "cart", "buy"))
+    pairs = e.groupBy(F.date_format("ts", HOUR_LABEL).alias("dt"), "behavior", "user_id").agg(F.lit(1).alias("_one"))
+    per = pairs.groupBy("dt").agg(
+        *[F.count(F.when(F.col("behavior") == b, 1)).alias(f"{b}_users") for b in ("pv", "cart", "buy")]
+    )
+    return per.select("dt", "pv_users", "cart_users", "buy_users")
+
+
+BEHAVIOR_CONVERSION_BY_HOUR_SQL = f"""
+SELECT strftime(ts AT TIME ZONE 'UTC', '%Y-%m-%d %H:00') AS dt,
+  count(DISTINCT user_id) FILTER (WHERE behavior = 'pv') AS pv_users,
+  count(DISTINCT user_id) FILTER (WHERE behavior = 'cart') AS cart_users,
+  count(DISTINCT user_id) FILTER (WHERE behavior = 'buy') AS buy_users
+FROM ({BEHAVIOR_TOPIC_INGEST_SQL}) WHERE behavior IN ('pv', 'cart', 'buy') GROUP BY 1
+"""

@@ -133,3 +133,21 @@ SELECT seq, CASE WHEN coalesce(temp BETWEEN 36.0 AND 37.8, false)
        || ' 温度:' || coalesce(CAST(temp AS VARCHAR), 'null') END AS message
 FROM temp_readings
 """
+
+
+def abnormal_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per checkpoint (trimmed, case kept) and UTC day of the reading: readings and abnormal ones."""
+    r = with_route(readings(spark, data_dir)).select(
+        jvm_trim("location").alias("location"), F.date_format(F.timestamp_millis("ms"), "yyyy-MM-dd").alias("day"), "route"
+    )
+    return r.groupBy("location", "day").agg(
+        F.count(F.lit(1)).alias("readings"), F.count(F.when(F.col("route") == ABNORMAL, 1)).alias("abnormal")
+    )
+
+
+TEMP_ABNORMAL_BY_LOCATION_SQL = r"""
+SELECT regexp_replace(location, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS location,
+  strftime(make_timestamp(ms * 1000) AT TIME ZONE 'UTC', '%Y-%m-%d') AS day, count(*) AS readings,
+  count(*) FILTER (WHERE NOT coalesce(temp BETWEEN 36.0 AND 37.8, false)) AS abnormal
+FROM temp_readings GROUP BY ALL
+"""
