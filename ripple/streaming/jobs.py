@@ -296,22 +296,12 @@ def user_sessions(spark: SparkSession, topic_frames: DataFrame, gap: str = "5 se
     from ripple.sources.topic import behavior_events
 
     events = behavior_events(topic_frames).withWatermark("ts", delay)
-    s = events.groupBy("user_id", F.session_window("ts", gap)).agg(
-        F.min("ts").alias("first"), F.max("ts").alias("last"), F.count(F.lit(1)).alias("events")
-    )
+    s = events.groupBy("user_id", F.session_window("ts", gap).alias("sw")).agg(F.count(F.lit(1)).alias("events"))
     return s.select(
-        "user_id", F.unix_millis("first").alias("session_start"),
-        (F.unix_millis("last") + F.lit(_interval_ms(gap))).alias("session_end"),
-        "events",
+        "user_id", F.unix_millis("sw.start").alias("session_start"), F.unix_millis("sw.end").alias("session_end"), "events"
     )
 
 
-def _interval_ms(text: str) -> int:
-    value, unit = text.split()
-    scale = {"second": 1000, "seconds": 1000, "minute": 60_000, "minutes": 60_000, "hour": 3_600_000, "hours": 3_600_000}
-    return int(value) * scale[unit]
-
-
 def current_counts(spark: SparkSession, out: str) -> DataFrame:
     """Collapse the appended updates to the current count per word."""
     updates = spark.read.parquet(out)
