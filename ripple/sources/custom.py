@@ -32,19 +32,37 @@ class RowRange(InputPartition):
     end: int
 
 
-def _files(path: str) -> list[str]:
-    import glob
-    import os
+def _fs(path: str):
+    """The pyarrow file system of a path (local, or any URI pyarrow can open) and the path in it."""
+    from pyarrow import fs
 
-    if os.path.isdir(path):
-        return sorted(glob.glob(os.path.join(path, "**", "*.parquet"), recursive=True))
-    return [path]
+    if "://" in path:
+        return fs.FileSystem.from_uri(path)
+    return fs.LocalFileSystem(), path
 
 
-def _row_counts(files: list[str]) -> list[int]:
+def _open(path: str):
     import pyarrow.parquet as pq
 
-    return [pq.ParquetFile(f).metadata.num_rows for f in files]
+    filesystem, inner = _fs(path)
+    return pq.ParquetFile(filesystem.open_input_file(inner))
+
+
+def _files(path: str) -> list[str]:
+    """Parquet files under ``path`` in name order (the order in which they arrived)."""
+    from pyarrow import fs
+
+    filesystem, inner = _fs(path)
+    info = filesystem.get_file_info(inner)
+    if info.type != fs.FileType.Directory:
+        return [path]
+    prefix = path[: len(path) - len(inner)] if "://" in path else ""
+    found = filesystem.get_file_info(fs.FileSelector(inner, recursive=True))
+    return sorted(prefix + f.path for f in found if f.type == fs.FileType.File and f.path.endswith(".parquet"))
+
+
+def _row_counts(files: list[str]) -> list[int]:
+    return [_open(f).metadata.num_rows for f in files]
 
 
 def _ranges(start: int, end: int, rows_per_partition: int) -> list[RowRange]:
@@ -52,13 +70,11 @@ def _ranges(start: int, end: int, rows_per_partition: int) -> list[RowRange]:
 
 
 def _read_range(files: list[str], counts: list[int], part: RowRange, columns: list[str]) -> Iterator:
-    import pyarrow.parquet as pq
-
     base = 0
     for f, n in zip(files, counts):
         lo, hi = max(part.start, base), min(part.end, base + n)
         if lo < hi:
-            pf = pq.ParquetFile(f)
+            pf = _open(f)
             offset = 0
             for rg in range(pf.metadata.num_row_groups):
                 rg_rows = pf.metadata.row_group(rg).num_rows
