@@ -109,6 +109,8 @@ def _stream(args: argparse.Namespace, spark: SparkSession) -> None:
             return [jobs.stock_ticks_dedup(spark, args.data, out, ck, trigger)]
         if j == "stock_window_max":
             return [jobs.stock_window_max_exact(spark, args.data, out, ck, trigger=trigger)]
+        if j == "case_window_sums":
+            return [jobs.case_window_sums_exact(spark, args.data, out, ck, trigger=trigger)]
         if j == "stock_lateness":
             return [jobs.stock_lateness(spark, args.data, out, ck, trigger=trigger)]
         keyed = {
@@ -131,7 +133,7 @@ STREAM_JOBS = {"case_totals_upsert", "case_parquet_archive", "case_lines_hourly_
                "case_totals_to_topic", "case_totals_to_kv", "case_totals_to_index", "stream_word_count",
                "word_count_resumable", "behavior_topic_ingest", "behavior_hourly_report", "stock_ticks_dedup",
                "stock_window_max", "stock_lateness", "event_sequence_match", "member_code_lookup_changing",
-               "word_early_fire", "case_pair_average", "behavior_funnel_match"}
+               "word_early_fire", "case_pair_average", "behavior_funnel_match", "case_window_sums"}
 
 
 def main(argv: list[str] | None = None) -> None:

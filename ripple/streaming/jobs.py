@@ -440,24 +440,26 @@ def stock_lateness(spark: SparkSession, folder: str, out: str, checkpoint: str,
     return _writer(ticks, checkpoint, "append", trigger).foreachBatch(apply).start()
 
 
-def stock_window_max_exact(spark: SparkSession, folder: str, out: str, checkpoint: str, size_ms: int = 5000,
-                           delay_ms: int = 5000, trigger: dict | None = None,
-                           files_per_batch: int | None = 1) -> StreamingQuery:
-    """Highest price per symbol and window, each window emitted once when it closes, exactly.
-
-    The watermark is the per-tick one of the batch form, continued across micro-batches
-    from the carried maximum. Ticks behind their window's close are dropped. Partial
-    results of windows still open are kept under ``out/open`` by batch id; a window is
-    written to ``out/closed`` in the batch where the watermark passes its end, and
-    never changes afterwards. All outputs are keyed by batch id, so a replayed batch
-    overwrites its own files.
+def exact_closing_windows(spark: SparkSession, stream: DataFrame, keys: list[str], order: str, time_ms: str,
+                          size_ms: int, delay_ms: int, aggs: dict, out: str, checkpoint: str,
+                          trigger: dict | None = None) -> StreamingQuery:
+    """Tumbling-window aggregates on a stream, each window emitted once when it closes, exactly.
+
+    The watermark is the per-row one of the batch forms (largest earlier ``time_ms`` in
+    ``order``, minus ``delay_ms``), continued across micro-batches from the carried
+    maximum; rows behind their window's close are dropped. ``aggs`` maps output names
+    to ``(kind, column)`` with kind ``sum``, ``min`` or ``max`` (mergeable, so open
+    windows keep partial results). Partials of open windows live under ``out/open``,
+    closed windows go to ``out/closed`` in the batch where the watermark passes their
+    end, and the carried maximum under ``out/carry``; all are keyed by batch id, so a
+    replayed batch overwrites its own files.
     """
     from ripple.operators.running import Agg, running
     from ripple.operators.watermark import counts_in_window
     from ripple.operators.windows import assign_tumbling
 
-    ticks = stream_table(spark, folder, "stock_ticks", files_per_batch).dropDuplicates(["tick_id"])
-    keys = ["symbol", "window_start", "window_end"]
+    group = keys + ["window_start", "window_end"]
+    fn = {"sum": F.sum, "min": F.min, "max": F.max}
 
     def write(df: DataFrame, name: str, batch_id: int) -> None:
         df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
@@ -476,16 +478,15 @@ def stock_window_max_exact(spark: SparkSession, folder: str, out: str, checkpoin
         try:
             carry = latest("carry", batch_id)
             carried = carry.first()["max_ms"] if carry is not None else None
-            r = running(batch, [], "tick_id", {"_prior": Agg("max", F.col("ms"))}, exclusive=True)
+            r = running(batch, [], order, {"_prior": Agg("max", F.col(time_ms))}, exclusive=True)
             prior = F.greatest(F.col("_prior"), F.lit(carried).cast("bigint")) if carried is not None else F.col("_prior")
-            kept = assign_tumbling(r.withColumn("wm", prior - F.lit(delay_ms)), "ms", size_ms).where(
+            kept = assign_tumbling(r.withColumn("wm", prior - F.lit(delay_ms)), time_ms, size_ms).where(
                 counts_in_window(F.col("wm"), F.col("window_end")))
-            fresh = kept.groupBy(*keys).agg(
-                F.max("price").alias("max_price"), F.min(F.struct("tick_id", "ms")).alias("first"))
+            fresh = kept.groupBy(*group).agg(*[fn[k](c).alias(n) for n, (k, c) in aggs.items()])
             previous = latest("open", batch_id)
             merged = fresh if previous is None else fresh.unionByName(previous)
-            merged = merged.groupBy(*keys).agg(F.max("max_price").alias("max_price"), F.min("first").alias("first"))
-            seen = [v for v in (batch.agg(F.max("ms")).first()[0], carried) if v is not None]
+            merged = merged.groupBy(*group).agg(*[fn[k](n).alias(n) for n, (k, _) in aggs.items()])
+            seen = [v for v in (batch.agg(F.max(time_ms)).first()[0], carried) if v is not None]
             new_max = max(seen) if seen else None
             # closed: the watermark after this batch has passed the window's last millisecond
             closed = F.lit(False) if new_max is None else F.lit(new_max - delay_ms) >= F.col("window_end") - 1
@@ -495,7 +496,27 @@ def stock_window_max_exact(spark: SparkSession, folder: str, out: str, checkpoin
         finally:
             batch.unpersist()
 
-    return _writer(ticks, checkpoint, "append", trigger).foreachBatch(apply).start()
+    return _writer(stream, checkpoint, "append", trigger).foreachBatch(apply).start()
+
+
+def stock_window_max_exact(spark: SparkSession, folder: str, out: str, checkpoint: str, size_ms: int = 5000,
+                           delay_ms: int = 5000, trigger: dict | None = None,
+                           files_per_batch: int | None = 1) -> StreamingQuery:
+    """Highest price per symbol and window from the tick stream, each window emitted once when it closes."""
+    ticks = stream_table(spark, folder, "stock_ticks", files_per_batch).dropDuplicates(["tick_id"])
+    aggs = {"max_price": ("max", F.col("price")), "first": ("min", F.struct("tick_id", "ms"))}
+    return exact_closing_windows(spark, ticks, ["symbol"], "tick_id", "ms", size_ms, delay_ms, aggs, out, checkpoint,
+                                 trigger)
+
+
+def case_window_sums_exact(spark: SparkSession, folder: str, out: str, checkpoint: str, size_ms: int = 2000,
+                           delay_ms: int = 2000, trigger: dict | None = None,
+                           files_per_batch: int | None = 1) -> StreamingQuery:
+    """Sum of adds per province in tumbling event-time windows, appended once when each window closes."""
+    parsed = _parsed_stream(spark, folder, True, files_per_batch).where(F.col("status") == OK)
+    aggs = {"adds_sum": ("sum", F.col("adds").cast("bigint"))}
+    return exact_closing_windows(spark, parsed.select("seq", "province", "adds", "ms"), ["province"], "seq", "ms",
+                                 size_ms, delay_ms, aggs, out, checkpoint, trigger)
 
 
 def closed_windows(spark: SparkSession, out: str) -> DataFrame:

@@ -347,3 +347,23 @@ def test_exact_window_max_stream(spark, sf01, scratch):
     drain(jobs.stock_window_max_exact(spark, inp, out, ck))
     got = jobs.closed_windows(spark, out).where("symbol <> 'ZZZZ'")
     assert_same(rows_of(got), rows_of(stocks.window_max(spark, sf01)))
+
+
+def test_exact_province_window_sums_stream(spark, sf01, scratch):
+    import datetime as dt
+
+    import pyarrow as pa
+
+    inp, out, ck = (os.path.join(scratch, d) for d in ("in", "out", "ck"))
+    split_table(sf01, "case_lines", inp, 4, "seq")
+    # a made-up final line far in the future closes every real window
+    last = pa.table({"seq": pa.array([2**62], pa.int64()),
+                     "arrived_at": pa.array([dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc)], pa.timestamp("us", tz="UTC")),
+                     "line": ["2030-1-1 zzzz 0 0 4000000000000"]})
+    path = os.path.join(inp, "case_lines-999.parquet")
+    pq.write_table(last, path)
+    os.utime(path, (1_800_000_000, 1_800_000_000))
+    drain(jobs.case_window_sums_exact(spark, inp, out, ck))
+    got = spark.read.parquet(os.path.join(out, "closed")).where("province <> 'zzzz'")
+    expected = cases.sql_tumble(spark, sf01)
+    assert_same(rows_of(got.select(*expected.columns)), rows_of(expected))
