@@ -8,6 +8,9 @@ every row is delivered exactly once.
 
 Register it with ``spark.dataSource.register(ParquetRangeSource)`` and read with
 ``spark.read.format("parquet_ranges").option("path", p).load()`` (or ``readStream``).
+A streaming read plans its offsets in a Python process of the driver, which needs
+this package installed or on its ``PYTHONPATH``; files added with ``addPyFile`` only
+reach the tasks.
 """
 
 from __future__ import annotations

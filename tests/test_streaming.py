@@ -196,7 +196,10 @@ def test_custom_source_stream_resumes(spark, sf01, scratch):
     from ripple.plans.stocks import TICKS_DDL
     from ripple.sources.custom import ParquetRangeSource
 
+    from ripple.session import ship_package
+
     inp, out, ck = (os.path.join(scratch, d) for d in ("in", "out", "ck"))
+    ship_package(spark)
     spark.dataSource.register(ParquetRangeSource)
 
     def run():
