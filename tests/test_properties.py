@@ -85,3 +85,23 @@ def test_sessions_match_a_sequential_scan(spark, events, ranges):
             prev = t
         expected.append((user, start, n))
     assert_same(rows_of(got.select("user", "start", "n")), expected)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(prices=st.lists(st.one_of(st.none(), st.sampled_from([1.0, 2.0, 2.0, 3.0])), min_size=1, max_size=40),
+       ranges=st.integers(min_value=1, max_value=5))
+def test_arg_extremes_keep_the_earliest_tie(spark, prices, ranges):
+    data = [(i + 1, p) for i, p in enumerate(prices)]
+    df = spark.createDataFrame(data, "tick_id bigint, price double")
+    lo = F.when(F.col("price").isNotNull(), F.struct(F.col("price").alias("p"), F.col("tick_id").alias("t")))
+    hi = F.when(F.col("price").isNotNull(), F.struct(F.col("price").alias("p"), (-F.col("tick_id")).alias("t")))
+    got = running(df, [], "tick_id", {"lo": Agg("min", lo), "hi": Agg("max", hi)}, ranges=ranges, exclusive=True)
+    got = {r["tick_id"]: (r["lo"] and r["lo"]["t"], r["hi"] and -r["hi"]["t"]) for r in got.collect()}
+    best_lo = best_hi = None
+    for tick, price in data:
+        assert got[tick] == (best_lo and best_lo[1], best_hi and best_hi[1])
+        if price is not None:
+            if best_lo is None or price < best_lo[0]:
+                best_lo = (price, tick)
+            if best_hi is None or price > best_hi[0]:
+                best_hi = (price, tick)
