@@ -370,3 +370,15 @@ def test_exact_province_window_sums_stream(spark, sf01, scratch):
     got = spark.read.parquet(os.path.join(out, "closed")).where("province <> 'zzzz'")
     expected = cases.sql_tumble(spark, sf01)
     assert_same(rows_of(got.select(*expected.columns)), rows_of(expected))
+
+
+def test_ingest_stream_events_and_quarantine(spark, sf001, scratch):
+    from ripple.plans import behavior
+    from ripple.streaming.readers import stream_table
+
+    inp, events, bad, ck = (os.path.join(scratch, d) for d in ("in", "events", "bad", "ck"))
+    split_table(sf001, "behavior_topic", inp, 3, ["topic_partition", "topic_offset"])
+    drain(jobs.behavior_ingest(spark, stream_table(spark, inp, "behavior_topic"), events, bad, ck))
+    expected = behavior.ingest(spark, sf001)
+    assert_same(rows_of(spark.read.parquet(events).select(*expected.columns)), rows_of(expected))
+    assert_same(rows_of(spark.read.parquet(bad)), rows_of(behavior.quarantine(spark, sf001)))
