@@ -382,3 +382,19 @@ def test_ingest_stream_events_and_quarantine(spark, sf001, scratch):
     expected = behavior.ingest(spark, sf001)
     assert_same(rows_of(spark.read.parquet(events).select(*expected.columns)), rows_of(expected))
     assert_same(rows_of(spark.read.parquet(bad)), rows_of(behavior.quarantine(spark, sf001)))
+
+
+def test_native_window_max_stream(spark, sf001, scratch):
+    from ripple.plans import stocks
+
+    inp, out, ck = (os.path.join(scratch, d) for d in ("in", "out", "ck"))
+    split_table(sf001, "stock_ticks", inp, 3, "tick_id")
+    drain(jobs.stock_window_max(spark, inp, out, ck))
+    got = spark.read.parquet(out)
+    assert got.columns == ["symbol", "window_start", "window_end", "max_price", "first_ms"]
+    # every window Spark closed is a window of the batch result (its watermark only drops rows, never adds them)
+    keys = {(r["symbol"], r["window_start"]) for r in stocks.window_span(spark, sf001).collect()} | {
+        (r["symbol"], r["window_start"]) for r in stocks.ticks_dedup(spark, sf001).selectExpr(
+            "symbol", "ms - pmod(ms, 5000) AS window_start").collect()}
+    assert got.count() > 0
+    assert all((r["symbol"], r["window_start"]) in keys for r in got.collect())
