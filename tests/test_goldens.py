@@ -216,3 +216,17 @@ def test_async_lookup_fails_the_job_on_store_errors(spark, sf001):
 
     with pytest.raises(Exception, match="store unavailable"):
         async_lookup(facts, "province", fetch, "city_total bigint").count()
+
+
+def test_random_layout_is_repeatable(spark, sf001):
+    from pyspark.sql import functions as F
+
+    events = behavior.ingest(spark, sf001).select("topic_partition", "topic_offset", "user_id")
+
+    def placement():
+        laid = behavior.redistribute(events, "random", 4).withColumn("part", F.spark_partition_id())
+        return sorted(rows_of(laid.select("topic_partition", "topic_offset", "part")))
+
+    first = placement()
+    assert first == placement()
+    assert len({p for _, _, p in first}) == 4
