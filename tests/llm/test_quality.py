@@ -35,14 +35,15 @@ def test_rule_measures_equal_plain_counts(spark):
 
 def made_up(rng, kind):
     """Invented documents: plain prose, or the same words shouted or strewn with symbols."""
-    words = ["".join(pair) for pair in zip(*(rng.choices(["ing", "tion", "an", "er", "re", "st", "ou", "ha"], k=rng.randrange(60, 200)) for _ in range(3)))]
+    n = rng.randrange(55, 90)
+    words = ["".join(pair) for pair in zip(*(rng.choices(["ing", "tion", "an", "er", "re", "st", "ou", "ha"], k=n) for _ in range(3)))]
     return " ".join({"good": lambda w: w, "loud": lambda w: w.upper() + "!!", "symbols": lambda w: w + "%%%"}[kind](w) for w in words)
 
 
 def labelled_documents(spark):
     rng = random.Random(7)
-    rows = [(i, made_up(rng, kind), kind == "good", f"site{i % 5}", "en") for i, kind in enumerate(rng.choices(["good", "good", "loud", "symbols"], k=1000))]
-    rows += [(2000, None, None, None, None), (2001, "", None, "site0", None)]
+    rows = [(i, made_up(rng, kind), kind == "good", f"site{i % 5}", "en") for i, kind in enumerate(rng.choices(["good", "good", "loud", "symbols"], k=3000))]
+    rows += [(5000, None, None, None, None), (5001, "", None, "site0", None)]
     return spark.createDataFrame(rows, "doc_id long, text string, good boolean, source string, lang string")
 
 
@@ -52,7 +53,7 @@ def test_both_verdicts_hold_on_unseen_documents(spark):
     rules = with_verdict(docs.drop("good"), seen.where("good")).join(docs.select("doc_id", "good"), "doc_id")
     judged = with_site_posteriors(with_evidence(docs.drop("good"), seen)).join(docs.select("doc_id", "good"), "doc_id")
     for verdicts in (rules, judged):
-        assert verdicts.count() == 1002
+        assert verdicts.count() == 3002
         unseen = verdicts.where("doc_id % 2 = 1 and good is not null")
         assert unseen.where("kept = good").count() >= 0.98 * unseen.count()
 
