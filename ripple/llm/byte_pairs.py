@@ -36,11 +36,16 @@ def read_ranks(lines: bytes) -> dict[bytes, int]:
 def merge(ranks: dict[bytes, int], piece: bytes) -> list[bytes]:
     """Merge neighbours by lowest rank, leftmost first, until no two neighbours form a token."""
     parts = [piece[i:i + 1] for i in range(len(piece))]
-    while len(parts) > 1:
-        rank, at = min((ranks.get(a + b, len(ranks) + 256), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-        if parts[at] + parts[at + 1] not in ranks:
-            break
+    none = float("inf")
+    order = [ranks.get(a + b, none) for a, b in zip(parts, parts[1:])]
+    while order and (least := min(order)) < none:
+        at = order.index(least)
         parts[at:at + 2] = [parts[at] + parts[at + 1]]
+        del order[at]
+        if at:
+            order[at - 1] = ranks.get(parts[at - 1] + parts[at], none)
+        if at < len(order):
+            order[at] = ranks.get(parts[at] + parts[at + 1], none)
     return parts
 
 
@@ -62,7 +67,10 @@ class Transducer:
         if known is None:
             if len(self.pairs) > KEPT_PAIRS:
                 self.pairs.clear()
-            known = merge(self.ranks, before + token) == ([before, token] if before else [token])
+            joined = before + token
+            # two tokens that merge into one never stay apart; this spares most of the merging
+            apart = not before or joined not in self.ranks or not self.fits(b"", joined)
+            known = apart and merge(self.ranks, joined) == ([before, token] if before else [token])
             self.pairs[before, token] = known
         return known
 
@@ -81,6 +89,8 @@ class Transducer:
             if token in self.ranks and self.fits(held[starts[start - 1]:start] if start else last, token):
                 break
         starts = (*starts, start)
+        if held in self.longer:  # one token may yet cover all that is open
+            return (last, held, starts), ()
         live = [i for i in range(end) if held[i:] in self.longer] + [end]
         paths = [self._path(held, starts, i) for i in live]
         settled = [marks[0] for marks in zip(*paths) if len(set(marks)) == 1]
