@@ -29,6 +29,9 @@ def run_with_restarts(start: Callable[[], list], attempts: int = RESTART_ATTEMPT
     for attempt in range(1, attempts + 2):
         queries = start()
         try:
+            while any(q.isActive for q in queries):
+                for q in queries:
+                    q.awaitTermination(1)  # raises if the query failed, whichever it is
             for q in queries:
                 q.awaitTermination()
             return

@@ -26,6 +26,7 @@ from ripple.plans.case_parsing import (
 )
 from ripple.session import materialize, scratch_path
 from ripple.sinks.files import tuple_text, write_csv, write_hourly_text, write_parquet_by, write_text
+from ripple.sources.text import read_lines
 
 WM_DELAY_MS = 2000  # tolerated disorder of the SQL and Table jobs
 
@@ -594,7 +595,7 @@ def totals_text_sink(spark: SparkSession, data_dir: str, path: str | None = None
     path = path or scratch_path(spark, "case-province-sums")
     sums = group_sum(spark, data_dir)
     write_text(sums, path, tuple_text(F.col("province"), F.col("adds_sum")))
-    return spark.read.text(path).select(F.col("value").alias("line"))
+    return read_lines(spark, path).select(F.col("value").alias("line"))
 
 
 CASE_TOTALS_TEXT_SINK_SQL = f"""
@@ -607,7 +608,7 @@ def totals_csv_sink(spark: SparkSession, data_dir: str, path: str | None = None)
     path = path or scratch_path(spark, "case-totals-csv")
     write_csv(totals_upsert(spark, data_dir), path)
     schema = "dt string, province string, adds bigint, possible bigint"
-    return spark.read.schema(schema).option("mode", "FAILFAST").option("escape", '"').csv(path)
+    return spark.read.schema(schema).option("mode", "FAILFAST").option("escape", '"').option("multiLine", "true").option("lineSep", "\n").csv(path)
 
 
 def parquet_archive(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:

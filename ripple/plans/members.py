@@ -1,13 +1,16 @@
 """Person-record jobs: whole-table aggregates, one row per code, and code-label lookups.
 
-Three lookup styles: a small dictionary broadcast behind a size check, a dictionary
+Three lookup styles: a join to the dictionary, a dictionary
 kept current by a stream of updates (an as-of join in arrival order), and a
 dictionary file shipped to every task and read once per task.
 """
 
 from __future__ import annotations
 
+import json
 import os
+import tempfile
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -15,7 +18,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ripple.operators.lookups import asof_lookup, fits_broadcast, latest_per_key, lookup_join, with_default
+from ripple.operators.lookups import asof_lookup, latest_per_key, lookup_join, with_default
 from ripple.session import ship_package, use_utc
 from ripple.sources.tables import read_table
 
@@ -144,20 +147,22 @@ def code_lookup_file(spark: SparkSession, data_dir: str, dictionary_file: str) -
     return m.mapInPandas(label_batches, "id bigint, code int, label string")
 
 
-def label_with_udf(spark: SparkSession, data_dir: str, max_rows: int = 100_000) -> DataFrame:
+def label_with_udf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply user code per row with one set-up per task: a dictionary loaded before mapping.
 
-    The dictionary is the deduplicated ``code_labels``; its size is checked, then it is
-    shipped once as a broadcast variable and turned into a lookup table at the start
-    of each task's iterator.
+    The deduplicated ``code_labels`` go into a file, row by row, which Spark ships to every
+    executor; each task reads it once.
     """
-    d = code_dictionary(spark, data_dir)
-    if not fits_broadcast(d, max_rows):
-        raise ValueError(f"code dictionary exceeds {max_rows} rows; use code_lookup (a join) instead")
-    bc = spark.sparkContext.broadcast([(r["code"], r["label"]) for r in d.collect()])
+    name = f"code-labels-{uuid.uuid4().hex}.jsonl"
+    path = os.path.join(tempfile.mkdtemp(prefix="ripple-dictionary-"), name)
+    with open(path, "w", encoding="utf-8") as file:
+        for row in code_dictionary(spark, data_dir).toLocalIterator():
+            file.write(json.dumps([row["code"], row["label"]]) + "\n")
+    spark.sparkContext.addFile(path)
 
     def label_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = dict(bc.value)  # set-up, once per task
+        with open(SparkFiles.get(name), encoding="utf-8") as file:
+            table = dict(map(json.loads, file))  # set-up, once per task
         for pdf in batches:
             labels = pdf["code"].map(lambda c: table.get(int(c), MISS_LABEL) if pd.notna(c) else MISS_LABEL)
             yield pd.DataFrame({"id": pdf["id"], "code": pdf["code"], "label": labels.astype(object)})

@@ -32,9 +32,7 @@ def kafka_frame(df: DataFrame) -> DataFrame:
     )
 
 
-def looks_like_object(payload: Column) -> Column:
-    """True when the text opens a JSON object; whether it parses is left to ``from_json``."""
-    return F.ltrim(payload).startswith("{")
+INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})$"
 
 
 def decode_behavior(frame: DataFrame) -> DataFrame:
@@ -47,12 +45,14 @@ def decode_behavior(frame: DataFrame) -> DataFrame:
     # The decoded struct comes out of a generator (one row in, one row out), so later
     # filters on its fields stay above it and each payload is parsed exactly once;
     # as a plain projection the optimizer would copy the parse into every filter.
-    fields = F.inline(F.array(F.from_json(F.col("payload"), BEHAVIOR_SCHEMA)))
+    # Read as a list, the payload must hold exactly one object and nothing after it.
+    listed = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), T.ArrayType(BEHAVIOR_SCHEMA))
+    fields = F.inline(F.transform(F.array(listed), lambda found: F.when(F.size(found) == 1, F.get(found, F.lit(0)))))
     staged = frame.where(F.col("payload").isNotNull()).select(
         "topic_partition", "topic_offset", "broker_ts", "payload", fields
     )
-    staged = staged.withColumn("ts", F.col("ts").try_cast("timestamp"))
-    decoded = looks_like_object(F.col("payload")) & F.col("user_id").isNotNull() & F.col("ts").isNotNull()
+    staged = staged.withColumn("ts", F.when(F.col("ts").rlike(INSTANT), F.col("ts").try_cast("timestamp")))
+    decoded = F.col("user_id").isNotNull() & F.col("ts").isNotNull()
     return staged.select(
         "topic_partition", "topic_offset", "broker_ts", "payload",
         F.coalesce(decoded, F.lit(False)).alias("decoded"),

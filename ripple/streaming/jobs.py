@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ripple.session import read_if_written
 from ripple.operators.records import OK
 from ripple.plans.case_parsing import parse_case_lines
 from ripple.sinks.files import stream_hourly_text, stream_parquet
@@ -419,10 +420,8 @@ def stock_lateness(spark: SparkSession, folder: str, out: str, checkpoint: str,
             batch.unpersist()
 
     def classify(batch: DataFrame, batch_id: int) -> None:
-        try:
-            carried = spark.read.parquet(f"{out}/carry").where(F.col("batch_id") < batch_id).agg(F.max("max_ms")).first()[0]
-        except Exception:
-            carried = None
+        carry = read_if_written(spark, f"{out}/carry")
+        carried = None if carry is None else carry.where(F.col("batch_id") < batch_id).agg(F.max("max_ms")).first()[0]
         r = running(batch, [], "tick_id", {"_prior": Agg("max", F.col("ms"))}, exclusive=True)
         prior = F.greatest(F.col("_prior"), F.lit(carried).cast("bigint")) if carried is not None else F.col("_prior")
         staged = assign_tumbling(r.withColumn("wm", prior - F.lit(delay_ms)), "ms", size_ms)
@@ -466,10 +465,10 @@ def exact_closing_windows(spark: SparkSession, stream: DataFrame, keys: list[str
             "partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{out}/{name}")
 
     def latest(name: str, batch_id: int) -> DataFrame | None:
-        try:
-            done = spark.read.parquet(f"{out}/{name}").where(F.col("batch_id") < batch_id)
-        except Exception:
+        written = read_if_written(spark, f"{out}/{name}")
+        if written is None:
             return None
+        done = written.where(F.col("batch_id") < batch_id)
         last = done.agg(F.max("batch_id")).first()[0]
         return None if last is None else done.where(F.col("batch_id") == last).drop("batch_id")
 
