@@ -50,7 +50,7 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Every document's token pieces with their place in training sequences."""
-    pieces = token_pieces(docs, vocabulary_file("byte_bpe_50k.json"))
+    pieces = token_pieces(docs, vocabulary_file("byte_bpe_50k.tiktoken"))
     return pack(pieces, ["doc_id", "piece"])
 
 

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ripple.llm.batches import add_columns, documents, map_batches, raw_texts, record_batch
-from ripple.llm.byte_pairs import vocabulary_file
-from ripple.llm.pretokens import PieceMemo
+from ripple.llm.byte_pairs import read_ranks, vocabulary_file
+from ripple.llm.pretokens import PATTERN, PieceMemo
 from ripple.session import materialize
 
 CAPACITY = 2048
@@ -146,21 +146,20 @@ def pack(pieces: DataFrame, order: list[str], length: str = "length", capacity:
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: bytes) -> PieceMemo:
-    from tokenizers import Tokenizer
+def _encoder(vocabulary: bytes) -> PieceMemo:
+    import tiktoken
 
-    tokenizer = Tokenizer.from_str(definition.decode())
-    tokenizer.encode_special_tokens = True
-    return PieceMemo(lambda pieces: (np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)))
+    library = tiktoken.Encoding("pieces", pat_str=PATTERN, mergeable_ranks=read_ranks(vocabulary), special_tokens={})
+    return PieceMemo(lambda pieces: (np.array(library.encode_ordinary(p), "<u4").tobytes() for p in pieces))
 
 
-def token_pieces(docs: DataFrame, tokenizer: bytes, key: str = "doc_id", text: str = "text", capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
+def token_pieces(docs: DataFrame, vocabulary: bytes, key: str = "doc_id", text: str = "text", capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
     """Token ids of each text and a closing ``end_id``, cut into pieces of at most ``capacity``.
 
     Returns ``(doc_id, piece, start, length, ids)``, ids as little-endian unsigned 32-bit numbers. Only the
     first piece of a text may be shorter than ``capacity``. Null texts count as empty: the end id alone.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,7 +178,7 @@ def token_pieces(docs: DataFrame, tokenizer: bytes, key: str = "doc_id", text: s
     return map_batches(docs.select(F.col(key).cast("long").alias(key), text), cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
-def packed_documents(spark: SparkSession, folder: str, tokenizer: str = "byte_bpe_50k.json") -> DataFrame:
+def packed_documents(spark: SparkSession, folder: str, vocabulary: str = "byte_bpe_50k.tiktoken") -> DataFrame:
     """The place of every document's tokens in packed sequences of 2048."""
-    pieces = token_pieces(documents(spark, folder), vocabulary_file(tokenizer))
+    pieces = token_pieces(documents(spark, folder), vocabulary_file(vocabulary))
     return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), ["doc_id", "piece", "ids_crc32"])

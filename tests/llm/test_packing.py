@@ -56,8 +56,8 @@ def test_plans_are_valid_and_near_the_fewest():
 
 
 def test_token_pieces_and_places(spark):
-    tokenizer = vocabulary_file("byte_bpe_50k.json")
-    library = Tokenizer.from_str(tokenizer.decode())
+    tokenizer = vocabulary_file("byte_bpe_50k.tiktoken")
+    library = Tokenizer.from_str(vocabulary_file("byte_bpe_50k.json").decode())  # the same vocabulary
     texts = [None, "", "a b c", "x y " * 3000, "word " * 2047, "word " * 2048, "a b c"]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, length int")
     rows = pack(token_pieces(docs, tokenizer), ["doc_id", "piece"]).collect()
