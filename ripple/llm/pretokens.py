@@ -33,6 +33,6 @@ class PieceMemo:
             pass
         if len(self.known) > MEMO_PIECES:
             self.known.clear()
-        new = list(set(pieces) - self.known.keys())
+        new = [p for p in set(pieces) if p not in self.known]
         self.known.update(zip(new, self.encode(new)))
         return b"".join(map(self.known.__getitem__, pieces))
