@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ripple.llm.batches import add_columns, documents, raw_texts
 from ripple.llm.pretokens import PieceMemo
 
-KEPT_TRANSITIONS = 500_000
+KEPT_TRANSITIONS = 700_000
 KEPT_PAIRS = 500_000
 
 
@@ -49,17 +49,37 @@ def merge(ranks: dict[bytes, int], piece: bytes) -> list[bytes]:
     return parts
 
 
-class Transducer:
-    """Maps bytes to tokens. A state is ``(last token emitted, open bytes, start of the token ending after each)``."""
+class State(dict):
+    """The last token emitted, the bytes since, and the start of the token ending after each of them.
+
+    As a dictionary it holds the transitions made so far: a byte's next state and the tokens emitted.
+    """
+
+    __slots__ = ("held", "last", "starts")
+
+    def __init__(self, last: bytes = b"", held: bytes = b"", starts: tuple[int, ...] = ()):
+        self.last, self.held, self.starts = last, held, starts
 
-    START = (b"", b"", ())
+    def tokens(self, end: int) -> list[bytes]:
+        """The tokens of the open bytes up to a boundary."""
+        found = []
+        while end:
+            start = self.starts[end - 1]
+            found.append(self.held[start:end])
+            end = start
+        return found[::-1]
+
+
+class Transducer:
+    """Maps bytes to tokens."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.longer = {token[:n] for token in ranks for n in range(1, len(token))}
         self.longest = max(map(len, ranks), default=1)
         self.pairs: dict[tuple[bytes, bytes], bool] = {}
-        self.steps: dict[tuple[tuple, int], tuple[tuple, tuple]] = {}
+        self.start, self.made = State(), 0
+        self.states: dict[tuple, State] = {}
 
     def fits(self, before: bytes, token: bytes) -> bool:
         """Whether ``token`` stays a token of its own after ``before`` (empty: at the start)."""
@@ -74,46 +94,52 @@ class Transducer:
             self.pairs[before, token] = known
         return known
 
-    def _path(self, bytes_open: bytes, starts: tuple, end: int) -> list[int]:
-        """Token boundaries from 0 to ``end``."""
-        path = [end]
-        while path[-1]:
-            path.append(starts[path[-1] - 1])
-        return path[::-1]
-
-    def step(self, state: tuple, byte: int) -> tuple[tuple, tuple]:
-        last, held, starts = state
-        held, end = held + bytes([byte]), len(held) + 1
+    def step(self, state: State, byte: int) -> tuple[State, list[bytes]]:
+        last, held, starts = state.last, state.held + bytes([byte]), state.starts
+        end = len(held)
         for start in range(max(0, end - self.longest), end):
             token = held[start:]
             if token in self.ranks and self.fits(held[starts[start - 1]:start] if start else last, token):
                 break
-        starts = (*starts, start)
-        if held in self.longer:  # one token may yet cover all that is open
-            return (last, held, starts), ()
-        live = [i for i in range(end) if held[i:] in self.longer] + [end]
-        paths = [self._path(held, starts, i) for i in live]
-        settled = [marks[0] for marks in zip(*paths) if len(set(marks)) == 1]
-        tokens = tuple(held[a:b] for a, b in zip(settled, settled[1:]))
-        cut = settled[-1]
-        return (tokens[-1] if tokens else last, held[cut:], tuple(s - cut for s in starts[cut:])), tokens
+        reached = State(last, held, (*starts, start))
+        tokens = []
+        cut = 0 if held in self.longer else self._settled(reached)
+        if cut:
+            tokens = reached.tokens(cut)
+            reached = State(tokens[-1], held[cut:], tuple(s - cut for s in reached.starts[cut:]))
+        if self.made > KEPT_TRANSITIONS:
+            self.states.clear()
+            self.start.clear()
+            self.made = 0
+        self.made += 1
+        state[byte] = found = self.states.setdefault((reached.last, reached.held, reached.starts), reached), tokens
+        return found
+
+    def _settled(self, state: State) -> int:
+        """The last boundary that every continuation keeps: where the ways to all boundaries still in play part."""
+        held, starts = state.held, state.starts
+        cut = len(held)
+        for other in range(1, len(held)):
+            if held[other:] in self.longer:
+                while other != cut:
+                    if other > cut:
+                        other = starts[other - 1]
+                    else:
+                        cut = starts[cut - 1]
+                if not cut:
+                    break
+        return cut
 
     def encode(self, piece: bytes) -> list[int]:
         """Token ids of one piece; a piece that is a token is that token."""
         if piece in self.ranks:
             return [self.ranks[piece]]
-        state, out = self.START, []
+        state, out = self.start, []
         for byte in piece:
-            known = self.steps.get((state, byte))
-            if known is None:
-                if len(self.steps) > KEPT_TRANSITIONS:
-                    self.steps.clear()
-                known = self.steps[state, byte] = self.step(state, byte)
-            state, tokens = known
-            out += tokens
-        _, held, starts = state
-        path = self._path(held, starts, len(held))
-        return [self.ranks[t] for t in out] + [self.ranks[held[a:b]] for a, b in zip(path, path[1:])]
+            state, tokens = state.get(byte) or self.step(state, byte)
+            if tokens:
+                out += tokens
+        return [self.ranks[t] for t in out + state.tokens(len(state.held))]
 
 
 class Codec:

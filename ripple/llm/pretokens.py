@@ -11,7 +11,7 @@ _SPACE = r"\t-\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PATTERN = (rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACE}\p{{L}}\p{{N}}]+"
            rf"|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 split_text = regex.compile(PATTERN).findall
-MEMO_PIECES = 400_000
+MEMO_PIECES = 700_000
 
 
 class PieceMemo:
