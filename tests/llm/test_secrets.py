@@ -37,6 +37,14 @@ def test_viterbi_finds_the_best_tags():
     assert tuple(tagger.tags(rows)) == max(product(range(3), repeat=5), key=score)
 
 
+def test_texts_are_tagged_as_by_all_their_words():
+    rng = np.random.default_rng(6)
+    tagger = Tagger(np.zeros((1, 3)), np.array([[0.0, -1.0, -30.0], [0.3, -0.5, 1.5], [0.2, -1.0, 1.0]]))
+    scores = rng.normal(size=(4000, 3)) * 3 - [0, 5, 5]
+    tags, maybe = tagger.best_tags(scores, np.array([len(scores)])), tagger.possible(scores)
+    assert tags.any() and not tags[~maybe].any() and not maybe.all()
+
+
 def test_code_runs_are_whole_words():
     text = b"a b=1 c2\n3 plain x:y\t \xc3\xa9_"
     assert [[text[a:b] for a, b in run] for run in code_runs(text)] == [[b"b=1", b"c2", b"3"], [b"x:y", b"\xc3\xa9_"]]
@@ -57,6 +65,21 @@ def test_spans(spark):
         assert sorted(got) == sorted(expected)
     assert rows[0].redacted is None and rows[2].redacted == "é [secret]"
     # a key of a form that no pattern knows, and ordinary text with digits
-    assert [k for *_, k in secret_spans(b"and password 7f3a9c0b1d2e4f5a6b7c8d9 the", tagger)] in (["tagged"], [])
+    assert [k for *_, k in secret_spans(b"and password 7f3a9c0b1d2e4f5a6b7c8d9 the", tagger)] == ["tagged"]
     assert secret_spans(b"in room42 at 10:30 on 2024-11-05 the", tagger) == []
     assert find_secrets(docs.limit(0), train(docs.limit(0))).count() == 0
+
+
+def test_secrets_without_digits_are_found(spark):
+    rng = random.Random(5)
+    syllables = ["the", "an", "ing", "er", "on", "re", "ti", "ha", "st", "en"]
+    lexicon = ["".join(rng.choices(syllables, k=rng.randrange(1, 4))) for _ in range(2000)]
+    docs = spark.createDataFrame([(i, " ".join(rng.choices(lexicon, k=80))) for i in range(1500)], "doc_id long, text string")
+    tagger = train(docs)
+    # made-up credentials
+    for secret in (b"CorrectHorseBattery", b"correct-horse-battery-staple", b"xkqv wzjp bmtf qhdc", b"purple.monkey.dishwasher"):
+        text = b"ering thean the password is " + secret + b" hater onsti then"
+        assert [text[a:b] for a, b, _ in secret_spans(text, tagger)] == [secret]
+    assert secret_spans(b"ering thean the password is hater onsti then ensting", tagger) == []
+    plain = [" ".join(rng.choices(lexicon, k=80)).encode() for _ in range(300)]
+    assert sum(len(secret_spans(t, tagger)) for t in plain) <= 3
