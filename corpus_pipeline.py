@@ -32,10 +32,15 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id."""
-    groups = near_duplicate_groups(docs.select("doc_id", "text"))
-    kept = materialize(groups.where("doc_id = component_id").select("doc_id").distinct(), "kept")
-    return docs.join(kept, "doc_id", "left_semi").select(*COLUMNS)
+    """One document of each group of near duplicates: the one with the smallest id.
+
+    Rows are told apart by a number of their own, since ids may be missing or repeated; rows without an id come last.
+    """
+    numbered = materialize(docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row")), "numbered")
+    groups = near_duplicate_groups(numbered, "row").select(F.col("doc_id").alias("row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"]
+    kept = materialize(groups.join(numbered.select("row", "doc_id"), "row").groupBy("component_id").agg(first.alias("row")).select("row"), "kept")
+    return numbered.join(kept, "row", "left_semi").select(*COLUMNS)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
