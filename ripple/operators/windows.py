@@ -45,6 +45,16 @@ def assign_tumbling(df: DataFrame, ms: str, size_ms: int) -> DataFrame:
     )
 
 
+def top_n(df: DataFrame, keys: list[str], order: list[Column], n: int, rank: str) -> DataFrame:
+    """The first ``n`` rows of each group in ``order``, numbered from 1 in column ``rank``.
+
+    For up to 1,000 rows Spark drops the rest of a group in every task before the shuffle (``WindowGroupLimit`` in the plan),
+    so no task ranks a whole group. ``order`` should tell all rows of a group apart.
+    """
+    ranked = df.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return ranked.where(F.col(rank) <= n)
+
+
 def count_groups(df: DataFrame, keys: list[str], order: str, size: int, rn: str = "_rn",
                  sample: DataFrame | None = None) -> DataFrame:
     """Number rows per key in ``order`` and add ``group_no`` = consecutive groups of ``size``."""

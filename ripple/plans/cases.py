@@ -9,7 +9,7 @@ running aggregate, which splits each province over order ranges.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ripple.functions.numbers import trunc_div
@@ -93,6 +93,43 @@ FROM ({PARSED_CASE_TOTAL_LINES_SQL}) WHERE status = 'ok' GROUP BY dt, province
 """
 
 
+def daily_curve_of(ok: DataFrame) -> DataFrame:
+    """New and cumulative cases of every province for each calendar day from its first report to its last.
+
+    The totals run over the days with reports, at most one row a day and province; each of them then fills the days up to
+    the next report, on which nothing is added. Lines whose ``dt`` is no date of the calendar are left out.
+    """
+    # year of four digits, month and day of one or two; Spark's own reading of dates is more lenient
+    date = F.when(F.col("dt").rlike(r"\A\d{4}-\d{1,2}-\d{1,2}\z"), F.col("dt").try_cast("date"))
+    days = ok.withColumn("date", date).where(F.col("date").isNotNull()).groupBy("province", "date").agg(
+        F.sum("adds").cast("bigint").alias("adds"), F.sum("possible").cast("bigint").alias("possible"))
+    by_day = Window.partitionBy("province").orderBy("date")
+    totals = {f"{c}_total": F.sum(c).over(by_day).cast("bigint") for c in ("adds", "possible")}
+    until = F.coalesce(F.date_sub(F.lead("date").over(by_day), 1), F.col("date"))
+    filled = days.withColumns(totals).withColumn("until", until).withColumn("day", F.explode(F.sequence("date", "until")))
+    reported = F.col("day") == F.col("date")
+    return filled.select(
+        "province", F.date_format("day", "yyyy-MM-dd").alias("day"),
+        *[F.when(reported, F.col(c)).otherwise(0).alias(c) for c in ("adds", "possible")], "adds_total", "possible_total")
+
+
+def daily_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The epidemic curve of every province, without gaps between days."""
+    return daily_curve_of(parsed_ok(spark, data_dir, with_time=False))
+
+
+CASE_DAILY_CURVE_SQL = f"""
+WITH days AS (
+  SELECT province, day, sum(adds) AS adds, sum(possible) AS possible FROM (
+    SELECT *, CASE WHEN regexp_full_match(dt, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') THEN TRY_CAST(dt AS DATE) END AS day
+    FROM ({PARSED_CASE_TOTAL_LINES_SQL}) WHERE status = 'ok') WHERE day IS NOT NULL GROUP BY ALL),
+calendar AS (SELECT province, unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day FROM days GROUP BY province)
+SELECT province, strftime(day, '%Y-%m-%d') AS day, coalesce(adds, 0)::BIGINT AS adds, coalesce(possible, 0)::BIGINT AS possible,
+  (sum(adds) OVER past)::BIGINT AS adds_total, (sum(possible) OVER past)::BIGINT AS possible_total
+FROM calendar LEFT JOIN days USING (province, day) WINDOW past AS (PARTITION BY province ORDER BY day)
+"""
+
+
 def totals_to_kv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key ``dt_province`` to value ``adds_possible`` from the final totals."""
     t = totals_upsert(spark, data_dir)
