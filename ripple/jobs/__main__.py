@@ -73,8 +73,11 @@ def _append_parquet(df, out: str, checkpoint: str, trigger: dict | None):
 
 def _stream(args: argparse.Namespace, spark: SparkSession) -> None:
     from ripple.sinks.keyed import DirectoryIndex, DirectoryKeyValueStore, DirectoryTopic
+    from ripple.sinks.jdbc import upsert
+    from ripple.sinks.report import ReportTable
     from ripple.sources.jdbc import JdbcOptions
-    from ripple.streaming import jobs
+    from ripple.sources.topic import open_topic
+    from ripple.streaming import boards, jobs
     from ripple.streaming.readers import stream_table
 
     trigger = CHECKPOINT_INTERVAL if args.continuous else None
@@ -107,7 +110,16 @@ def _stream(args: argparse.Namespace, spark: SparkSession) -> None:
             frames = stream_table(spark, args.data, "behavior_topic")
             return jobs.behavior_ingest(spark, frames, f"{out}/events", f"{out}/quarantine", ck, trigger)
         if j == "behavior_hourly_report":
-            return [jobs.behavior_hourly_report(spark, stream_table(spark, args.data, "behavior_topic"), store, ck, trigger)]
+            report = ReportTable(spark, f"{out}/report", ["dt"]).replace
+            if store:  # a table with the columns DT, PV and UV, whose primary key is DT
+                report = lambda hours, batch_id: upsert(hours, store, ["dt"], "DT VARCHAR(16)")
+            return boards.hourly_report(stream_table(spark, args.data, "behavior_topic"), report, f"{out}/quarantine", ck, trigger)
+        if j == "behavior_hot_items":
+            return [boards.hot_items(spark, stream_table(spark, args.data, "behavior_topic"), out, ck, trigger=trigger)]
+        if j == "stock_price_board":
+            return [boards.price_board(spark, stream_table(spark, args.data, "stock_ticks"), out, ck, trigger)]
+        if j == "topic_text_read":
+            return [jobs.topic_text(open_topic(spark, args.servers, args.group, args.topic), out, ck, trigger)]
         if j == "stock_ticks_dedup":
             return [jobs.stock_ticks_dedup(spark, args.data, out, ck, trigger)]
         if j == "stock_window_max":
@@ -136,19 +148,23 @@ STREAM_JOBS = {"case_totals_upsert", "case_parquet_archive", "case_lines_hourly_
                "case_totals_to_topic", "case_totals_to_kv", "case_totals_to_index", "stream_word_count",
                "word_count_resumable", "behavior_topic_ingest", "behavior_hourly_report", "stock_ticks_dedup",
                "stock_window_max", "stock_lateness", "event_sequence_match", "member_code_lookup_changing",
-               "word_early_fire", "case_pair_average", "behavior_funnel_match", "case_window_sums"}
+               "word_early_fire", "case_pair_average", "behavior_funnel_match", "case_window_sums", "behavior_hot_items",
+               "stock_price_board", "topic_text_read"}
 
 
 def main(argv: list[str] | None = None) -> None:
     """Parse the command line, build the session and run one job."""
     p = argparse.ArgumentParser(prog="python -m ripple.jobs")
     p.add_argument("job", choices=sorted(BATCH_JOBS | STREAM_JOBS))
-    p.add_argument("--data", required=True, help="folder holding the input tables")
+    p.add_argument("--data", help="folder holding the input tables; every job but topic_text_read needs it")
     p.add_argument("--out", required=True, help="output folder")
     p.add_argument("--checkpoint", help="checkpoint folder of a streaming job (shared storage on a cluster)")
     p.add_argument("--continuous", action="store_true", help="keep a streaming job running (10 s trigger)")
     p.add_argument("--dictionary", help="dictionary file of member_code_lookup_file")
     p.add_argument("--min-len", type=int, default=0, help="shortest word counted by stream_word_count")
+    p.add_argument("--servers", help="message brokers of topic_text_read, host:port separated by commas")
+    p.add_argument("--group", help="consumer group of topic_text_read")
+    p.add_argument("--topic", help="topic of topic_text_read")
     p.add_argument("--jdbc-url")
     p.add_argument("--jdbc-driver")
     p.add_argument("--jdbc-user")
@@ -156,6 +172,9 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--table", default="CASE_TOTALS")
     p.add_argument("--master", help="Spark master; taken from spark-submit when omitted")
     args = p.parse_args(argv)
+    needed = ["servers", "group", "topic"] if args.job == "topic_text_read" else ["data"]
+    if missing := [f"--{name}" for name in needed if getattr(args, name) is None]:
+        p.error(f"{args.job} needs {', '.join(missing)}")
     spark = build_session(f"ripple-{args.job}", args.master)
     if args.job in BATCH_JOBS:
         _batch(args, spark)

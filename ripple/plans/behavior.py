@@ -78,6 +78,10 @@ FROM ({BEHAVIOR_TOPIC_INGEST_SQL}) GROUP BY 1
 """
 
 
+# DuckDB statement of every message's text.
+TOPIC_TEXT_READ_SQL = "SELECT topic_partition, topic_offset, payload AS value FROM behavior_topic"
+
+
 def time_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event time as epoch milliseconds, an hour label and millisecond text, all UTC."""
     e = ingest(spark, data_dir)

@@ -85,12 +85,15 @@ def hourly_views(events: DataFrame) -> DataFrame:
     return views.groupBy(tumble_start(F.unix_millis("ts"), HOUR_MS).alias("hour"), "item_id").agg(F.count(F.lit(1)).alias("views"))
 
 
-def top_items(hourly: DataFrame, n: int = 10, hours: int = 24) -> DataFrame:
+def top_items(hourly: DataFrame, n: int = 10, hours: int = 24, wanted: DataFrame | None = None) -> DataFrame:
     """The ``n`` most viewed items of every window of ``hours`` hours that starts on the hour.
 
-    ``hourly`` holds views per item and hour; each count goes into every window that holds its hour.
+    ``hourly`` holds views per item and hour; each count goes into every window that holds its hour. With ``wanted``, only the
+    windows whose ``window_start`` it lists are made.
     """
     windows = assign_sliding(hourly, "hour", hours * HOUR_MS, HOUR_MS)
+    if wanted is not None:
+        windows = windows.join(wanted, "window_start", "left_semi")
     views = windows.groupBy("window_start", "window_end", "item_id").agg(F.sum("views").alias("views"))
     best = top_n(views, ["window_start", "window_end"], [F.desc("views"), F.asc("item_id")], n, "item_rank")
     return best.select("window_start", "window_end", "item_rank", "item_id", "views")

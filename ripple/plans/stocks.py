@@ -7,7 +7,7 @@ the order for running values and for the watermark, which is global across symbo
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ripple.operators.running import Agg, running
@@ -77,14 +77,8 @@ def running_extreme_row(spark: SparkSession, data_dir: str) -> DataFrame:
     ``(price, -tick_id)``; null prices never compete.
     """
     t = ticks_dedup(spark, data_dir).select("tick_id", "symbol", "price")
-    lo = F.when(F.col("price").isNotNull(), F.struct(F.col("price").alias("p"), F.col("tick_id").alias("t")))
-    hi = F.when(F.col("price").isNotNull(), F.struct(F.col("price").alias("p"), (-F.col("tick_id")).alias("t")))
-    r = running(t, ["symbol"], "tick_id", {"lo": Agg("min", lo), "hi": Agg("max", hi)}, sample=tick_sample(spark, data_dir))
-    return r.select(
-        "tick_id", "symbol",
-        F.col("lo.t").alias("min_tick_id"), F.col("lo.p").alias("min_price"),
-        (-F.col("hi.t")).alias("max_tick_id"), F.col("hi.p").alias("max_price"),
-    )
+    marks = {"low": Agg("min", low_mark()), "high": Agg("max", high_mark())}
+    return extreme_columns(running(t, ["symbol"], "tick_id", marks, sample=tick_sample(spark, data_dir)))
 
 
 STOCK_RUNNING_EXTREME_ROW_SQL = f"""
@@ -97,6 +91,55 @@ FROM {_DEDUP} WINDOW w AS (PARTITION BY symbol ORDER BY tick_id ROWS BETWEEN UNB
 """
 
 
+def low_mark() -> Column:
+    """Smallest for the lowest price, the earlier tick on ties; null without a price."""
+    return F.when(F.col("price").isNotNull(), F.struct(F.col("price").alias("p"), F.col("tick_id").alias("t")))
+
+
+def high_mark() -> Column:
+    """Largest for the highest price, the earlier tick on ties; null without a price."""
+    return F.when(F.col("price").isNotNull(), F.struct(F.col("price").alias("p"), (-F.col("tick_id")).alias("t")))
+
+
+def extreme_columns(marked: DataFrame) -> DataFrame:
+    """Tick and price of the ``low`` and ``high`` marks of each row."""
+    return marked.select("tick_id", "symbol", F.col("low.t").alias("min_tick_id"), F.col("low.p").alias("min_price"),
+                         (-F.col("high.t")).alias("max_tick_id"), F.col("high.p").alias("max_price"))
+
+
+def board_parts(ticks: DataFrame) -> DataFrame:
+    """What a set of distinct ticks adds to the price board, one row a symbol; such rows can be merged."""
+    last = F.when(F.col("price").isNotNull(), F.struct(F.col("tick_id").alias("t"), F.col("price").alias("p")))
+    return ticks.groupBy("symbol").agg(F.count(F.lit(1)).alias("ticks"), F.max(last).alias("last"), F.min(low_mark()).alias("low"),
+                                       F.max(high_mark()).alias("high"))
+
+
+def merge_board_parts(parts: DataFrame) -> DataFrame:
+    """One row a symbol from several of :func:`board_parts`, whose ticks must not overlap."""
+    return parts.groupBy("symbol").agg(F.sum("ticks").alias("ticks"), F.max("last").alias("last"), F.min("low").alias("low"), F.max("high").alias("high"))
+
+
+def board_rows(parts: DataFrame) -> DataFrame:
+    """The price board: number of ticks, and the last, lowest and highest priced tick of every symbol."""
+    return parts.select("symbol", "ticks", F.col("last.t").alias("last_tick_id"), F.col("last.p").alias("last_price"),
+                        F.col("low.t").alias("low_tick_id"), F.col("low.p").alias("low_price"),
+                        (-F.col("high.t")).alias("high_tick_id"), F.col("high.p").alias("high_price"))
+
+
+def price_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's last, lowest and highest priced tick (batch form)."""
+    return board_rows(board_parts(ticks_dedup(spark, data_dir)))
+
+
+STOCK_PRICE_BOARD_SQL = f"""
+SELECT symbol, count(*) AS ticks, max(tick_id) FILTER (price IS NOT NULL) AS last_tick_id,
+  arg_max(price, tick_id) FILTER (price IS NOT NULL) AS last_price,
+  min(CASE WHEN price IS NOT NULL THEN (price, tick_id) END)[2] AS low_tick_id, min(price) AS low_price,
+  -max(CASE WHEN price IS NOT NULL THEN (price, -tick_id) END)[2] AS high_tick_id, max(price) AS high_price
+FROM {_DEDUP} GROUP BY symbol
+"""
+
+
 def with_watermark_ms(spark: SparkSession, data_dir: str, delay_ms: int) -> DataFrame:
     """Deduplicated ticks with the watermark each one met on arrival."""
     return bounded_watermark(ticks_dedup(spark, data_dir), "tick_id", "ms", delay_ms, sample=tick_sample(spark, data_dir))

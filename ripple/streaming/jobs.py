@@ -22,7 +22,7 @@ from ripple.plans.case_parsing import parse_case_lines
 from ripple.sinks.files import stream_hourly_text, stream_parquet
 from ripple.sinks.jdbc import execute, upsert
 from ripple.sources.jdbc import JdbcOptions
-from ripple.sources.topic import decode_behavior
+from ripple.sources.topic import decode_behavior, message_texts
 from ripple.streaming import state
 from ripple.streaming.readers import stream_table
 
@@ -326,41 +326,9 @@ def behavior_ingest(spark: SparkSession, topic_frames: DataFrame, events_out: st
     ]
 
 
-def behavior_hourly_report(spark: SparkSession, topic_frames: DataFrame, store: JdbcOptions, checkpoint: str,
-                           trigger: dict | None = None) -> StreamingQuery:
-    """Hourly page views and exact unique users, kept current in a report table keyed by hour.
-
-    Exact distinct counts are not a streaming aggregate, so the state is split: Spark
-    keeps views per (hour, user) — many small state rows spread over all tasks, not
-    one set per hour. Each batch upserts the changed pairs into ``<table>_USERS`` and
-    then recomputes the touched hours' rows from it. Both steps write absolute
-    values, so replaying a batch leaves the report unchanged; late events count in
-    their own hour whenever they arrive.
-    """
-    from ripple.plans.behavior import HOUR_LABEL
-    from ripple.sources.topic import behavior_events
-
-    users_table = f"{store.table}_USERS"
-    users_store = JdbcOptions(store.url, users_table, store.driver, store.user, store.password, store.extra)
-    if not _table_exists(spark, store):
-        execute(spark, store, [
-            f"CREATE TABLE {store.table} (\"DT\" VARCHAR(16) NOT NULL PRIMARY KEY, \"PV\" BIGINT, \"UV\" BIGINT)",
-            f"CREATE TABLE {users_table} (\"DT\" VARCHAR(16) NOT NULL, \"USER_ID\" VARCHAR(64) NOT NULL, "
-            f"\"PV\" BIGINT, PRIMARY KEY (\"DT\", \"USER_ID\"))",
-        ])
-    events = behavior_events(topic_frames)
-    per_user = events.groupBy(F.date_format("ts", HOUR_LABEL).alias("dt"), "user_id").agg(F.count(F.lit(1)).alias("pv"))
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch, users_store, ["dt", "user_id"], "DT VARCHAR(16), USER_ID VARCHAR(64)")
-        touched = f"SELECT DISTINCT s.\"DT\" FROM {users_table}_STAGE s"
-        execute(spark, store, [
-            f"DELETE FROM {store.table} WHERE \"DT\" IN ({touched})",
-            f"INSERT INTO {store.table} (\"DT\", \"PV\", \"UV\") SELECT u.\"DT\", SUM(u.\"PV\"), COUNT(*) "
-            f"FROM {users_table} u WHERE u.\"DT\" IN ({touched}) GROUP BY u.\"DT\"",
-        ])
-
-    return _writer(per_user, checkpoint, "update", trigger).foreachBatch(apply).start()
+def topic_text(messages: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append the text of every message of an open topic to a Parquet folder, each message once over all runs."""
+    return stream_parquet(message_texts(messages), out, checkpoint, trigger=trigger)
 
 
 # ---------------------------------------------------------------- ticks, patterns, members

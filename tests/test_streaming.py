@@ -145,18 +145,6 @@ def test_changing_lookup_state(spark, sf01, scratch):
     assert_same(rows_of(got.select(*expected.columns)), rows_of(expected))
 
 
-def test_hourly_report_stream(spark, sf01, scratch):
-    from ripple.plans import behavior
-    from ripple.streaming.readers import stream_table
-
-    inp = os.path.join(scratch, "in")
-    split_table(sf01, "behavior_topic", inp, 3, ["topic_partition", "topic_offset"])
-    store = JdbcOptions(f"jdbc:derby:memory:r{uuid.uuid4().hex[:8]};create=true", "HOURLY", DERBY)
-    drain(jobs.behavior_hourly_report(spark, stream_table(spark, inp, "behavior_topic"), store, os.path.join(scratch, "ck")))
-    stored = spark.read.format("jdbc").options(**store.reader_options()).option("dbtable", "HOURLY").load()
-    assert_same(rows_of(stored), rows_of(behavior.hourly_report(spark, sf01)))
-
-
 def test_dedup_stream(spark, sf01, scratch):
     from ripple.plans import stocks
 
