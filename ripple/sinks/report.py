@@ -52,9 +52,13 @@ class ReportTable:
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Put ``rows`` in the place of all stored rows with their keys. Keys are compared exactly."""
         known = self.before(batch_id)
-        if known is not None:
-            rows = rows.unionByName(known.join(rows.select(*self.keys).distinct(), self.keys, "left_anti"))
-        self.save(rows, batch_id)
+        if known is None:
+            return self.save(rows, batch_id)
+        rows = rows.persist()  # read twice: for its keys and for itself
+        try:
+            self.save(rows.unionByName(known.join(rows.select(*self.keys).distinct(), self.keys, "left_anti")), batch_id)
+        finally:
+            rows.unpersist()
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
