@@ -258,18 +258,17 @@ SELECT tick_id, symbol, ms, window_start, wm FROM ({_LATE_CTE}) WHERE status = '
 TICKS_DDL = "tick_id bigint, symbol string, ms bigint, price double"
 
 
-def custom_source_read(spark: SparkSession, data_dir: str, rows_per_partition: int = 4096) -> DataFrame:
-    """Read the ticks through the user-written parallel source (row ranges as partitions)."""
-    from ripple.sources.custom import ParquetRangeSource
+def custom_source_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the ticks through the user-written parallel source (row groups as partitions)."""
+    from ripple.sources.custom import ParquetGroupSource
     from ripple.sources.tables import table_path
 
     ship_package(spark)
-    spark.dataSource.register(ParquetRangeSource)
+    spark.dataSource.register(ParquetGroupSource)
     return (
-        spark.read.format(ParquetRangeSource.name())
+        spark.read.format(ParquetGroupSource.name())
         .option("path", table_path(data_dir, "stock_ticks"))
         .option("schema", TICKS_DDL)
-        .option("rowsPerPartition", str(rows_per_partition))
         .load()
     )
 

@@ -31,15 +31,15 @@ class ReportTable:
         if not found:
             return None
         _, slot, rows = max(found, key=lambda state: state[0])
-        return slot, rows.drop("batch_id")
+        return slot, rows.where(~F.col("is_mark")).drop("batch_id", "is_mark")
 
     def before(self, batch_id: int) -> DataFrame | None:
-        """The table as it was before this batch; None if it had no rows yet."""
+        """The table as it was before this batch; None before the first one."""
         state = self._latest(batch_id)
         return state and state[1]
 
     def read(self) -> DataFrame | None:
-        """The table after the last batch; None if no batch has written rows."""
+        """The table after the last batch; None before the first one."""
         state = self._latest()
         return state and state[1]
 
@@ -47,7 +47,9 @@ class ReportTable:
         """Make ``rows`` the whole table after this batch."""
         state = self._latest(batch_id)
         slot = SLOTS[1] if state and state[0] == SLOTS[0] else SLOTS[0]
-        rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(f"{self.path}/slot_{slot}")
+        # one more row marks the batch, so that a table without rows is known as such
+        marked = rows.withColumn("is_mark", F.lit(False)).unionByName(self.spark.range(1).select(F.lit(True).alias("is_mark")), allowMissingColumns=True)
+        marked.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(f"{self.path}/slot_{slot}")
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Put ``rows`` in the place of all stored rows with their keys. Keys are compared exactly."""

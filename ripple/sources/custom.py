@@ -1,16 +1,13 @@
 """A user-written parallel source built on Spark's Python data source API.
 
-``ParquetRangeSource`` serves the rows of Parquet files split into row ranges. Each
-range is one input partition, read in parallel by the tasks with pyarrow and handed
-to Spark as Arrow batches. As a stream, the offset is the number of rows already
-served; a restarted query resumes from the offset in its checkpoint, so across runs
-every row is delivered exactly once.
-
-Register it with ``spark.dataSource.register(ParquetRangeSource)`` and read with
-``spark.read.format("parquet_ranges").option("path", p).load()`` (or ``readStream``).
-A streaming read plans its offsets in a Python process of the driver, which needs
-this package installed or on its ``PYTHONPATH``; files added with ``addPyFile`` only
-reach the tasks.
+``ParquetGroupSource`` serves the rows of Parquet files. Each row group is one input partition, read by a task with pyarrow
+and handed to Spark as Arrow batches. As a stream, the offset lists the files served so far; a restarted query
+finds it in its checkpoint and serves the files that are not in it, whatever their names. So every file is delivered exactly once
+over all runs. A file must be complete when it appears in the folder, and stay as it is.
+
+Register it with ``spark.dataSource.register(ParquetGroupSource)`` and read with
+``spark.read.format("parquet_groups").option("path", p).load()`` (or ``readStream``). A streaming read plans its offsets in a Python
+process of the driver, which needs this package installed or on its ``PYTHONPATH``; files added with ``addPyFile`` only reach the tasks.
 """
 
 from __future__ import annotations
@@ -18,21 +15,16 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql.datasource import (
-    DataSource,
-    DataSourceReader,
-    DataSourceStreamReader,
-    InputPartition,
-)
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 from pyspark.sql.types import StructType
 
 
 @dataclass
-class RowRange(InputPartition):
-    """Rows ``[start, end)`` of the concatenation of the source's files."""
+class RowGroup(InputPartition):
+    """One row group of a file; ``number`` is None where there is nothing to read."""
 
-    start: int
-    end: int
+    file: str
+    number: int | None
 
 
 def _fs(path: str):
@@ -52,98 +44,69 @@ def _open(path: str):
 
 
 def _files(path: str) -> list[str]:
-    """Parquet files under ``path`` in name order (the order in which they arrived)."""
+    """Parquet files at or under ``path``."""
     from pyarrow import fs
 
     filesystem, inner = _fs(path)
-    info = filesystem.get_file_info(inner)
-    if info.type != fs.FileType.Directory:
+    if filesystem.get_file_info(inner).type != fs.FileType.Directory:
         return [path]
     prefix = path[: len(path) - len(inner)] if "://" in path else ""
     found = filesystem.get_file_info(fs.FileSelector(inner, recursive=True))
     return sorted(prefix + f.path for f in found if f.type == fs.FileType.File and f.path.endswith(".parquet"))
 
 
-def _row_counts(files: list[str]) -> list[int]:
-    return [_open(f).metadata.num_rows for f in files]
+def _groups(files: list[str]) -> list[InputPartition]:
+    return [RowGroup(f, n) for f in files for n in range(_open(f).metadata.num_row_groups)] or [RowGroup("", None)]
 
 
-def _ranges(start: int, end: int, rows_per_partition: int) -> list[RowRange]:
-    return [RowRange(s, min(s + rows_per_partition, end)) for s in range(start, end, rows_per_partition)]
-
-
-def _read_range(files: list[str], counts: list[int], part: RowRange, columns: list[str]) -> Iterator:
-    base = 0
-    for f, n in zip(files, counts):
-        lo, hi = max(part.start, base), min(part.end, base + n)
-        if lo < hi:
-            pf = _open(f)
-            offset = 0
-            for rg in range(pf.metadata.num_row_groups):
-                rg_rows = pf.metadata.row_group(rg).num_rows
-                g_lo, g_hi = base + offset, base + offset + rg_rows
-                if g_hi > lo and g_lo < hi:
-                    table = pf.read_row_group(rg, columns=columns)
-                    a, b = max(lo, g_lo) - g_lo, min(hi, g_hi) - g_lo
-                    yield from table.slice(a, b - a).to_batches()
-                offset += rg_rows
-        base += n
+def _rows(part: RowGroup, schema: StructType) -> Iterator:
+    if part.number is not None:
+        yield from _open(part.file).read_row_group(part.number, columns=schema.fieldNames()).to_batches()
 
 
 class _Reader(DataSourceReader):
-    def __init__(self, path: str, schema: StructType, rows_per_partition: int):
-        self.files = _files(path)
-        self.counts = _row_counts(self.files)
-        self.schema = schema
-        self.rows_per_partition = rows_per_partition
+    def __init__(self, path: str, schema: StructType):
+        self.path, self.schema = path, schema
 
     def partitions(self) -> list[InputPartition]:
-        return _ranges(0, sum(self.counts), self.rows_per_partition) or [RowRange(0, 0)]
+        return _groups(_files(self.path))
 
-    def read(self, partition: RowRange) -> Iterator:
-        yield from _read_range(self.files, self.counts, partition, self.schema.fieldNames())
+    def read(self, partition: RowGroup) -> Iterator:
+        return _rows(partition, self.schema)
 
 
 class _StreamReader(DataSourceStreamReader):
-    def __init__(self, path: str, schema: StructType, rows_per_partition: int):
-        self.path = path
-        self.schema = schema
-        self.rows_per_partition = rows_per_partition
+    def __init__(self, path: str, schema: StructType):
+        self.path, self.schema = path, schema
 
     def initialOffset(self) -> dict:
-        return {"row": 0}
+        return {"files": []}
 
     def latestOffset(self) -> dict:
-        # Files only grow by new files appended in name order; the total row count is the head.
-        return {"row": sum(_row_counts(_files(self.path)))}
+        return {"files": _files(self.path)}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        return _ranges(start["row"], end["row"], self.rows_per_partition)
+        return _groups(sorted(set(end["files"]) - set(start["files"])))
 
-    def read(self, partition: RowRange) -> Iterator:
-        files = _files(self.path)
-        yield from _read_range(files, _row_counts(files), partition, self.schema.fieldNames())
+    def read(self, partition: RowGroup) -> Iterator:
+        return _rows(partition, self.schema)
 
     def commit(self, end: dict) -> None:
         pass
 
 
-class ParquetRangeSource(DataSource):
-    """Options: ``path`` (file or folder), ``schema`` (DDL string, required),
-    ``rowsPerPartition`` (default 65536)."""
+class ParquetGroupSource(DataSource):
+    """Options: ``path`` (file or folder) and ``schema`` (DDL string, required)."""
 
     @classmethod
     def name(cls) -> str:
-        return "parquet_ranges"
+        return "parquet_groups"
 
     def schema(self) -> str:
         return self.options["schema"]
 
-    def _rpp(self) -> int:
-        return int(self.options.get("rowsPerPartition", "65536"))
-
     def reader(self, schema: StructType) -> DataSourceReader:
-        return _Reader(self.options["path"], schema, self._rpp())
+        return _Reader(self.options["path"], schema)
 
     def streamReader(self, schema: StructType) -> DataSourceStreamReader:
-        return _StreamReader(self.options["path"], schema, self._rpp())
+        return _StreamReader(self.options["path"], schema)

@@ -24,7 +24,7 @@ from ripple.sources.topic import behavior_events, decode_behavior
 AVAILABLE_NOW = {"availableNow": True}
 
 
-def _each_batch(df: DataFrame, mode: str, apply: Callable[[DataFrame, int], None], checkpoint: str, trigger: dict | None) -> StreamingQuery:
+def each_batch(df: DataFrame, mode: str, apply: Callable[[DataFrame, int], None], checkpoint: str, trigger: dict | None) -> StreamingQuery:
     """Start ``df`` with ``apply`` for every micro-batch, which is computed once however often it is read."""
 
     def once(batch: DataFrame, batch_id: int) -> None:
@@ -51,7 +51,7 @@ def hourly_report(topic_frames: DataFrame, save: Callable[[DataFrame, int], None
     users = events.dropDuplicates(["dt", "user_id"]).select("dt", F.lit(0).alias("view"), F.lit(1).alias("user"))
     hours = views.unionByName(users).groupBy("dt").agg(F.sum("view").alias("pv"), F.sum("user").alias("uv"))
     rejected = decoded.where(~F.col("decoded")).select("topic_partition", "topic_offset", "broker_ts", "payload")
-    return [_each_batch(hours, "update", save, f"{checkpoint}/report", trigger),
+    return [each_batch(hours, "update", save, f"{checkpoint}/report", trigger),
             stream_parquet(rejected, quarantine, f"{checkpoint}/quarantine", trigger=trigger)]
 
 
@@ -76,7 +76,7 @@ def hot_items(spark: SparkSession, topic_frames: DataFrame, out: str, checkpoint
         touched = batch.select(F.explode(F.sequence(F.col("hour") - reach, F.col("hour"), F.lit(shoppers.HOUR_MS))).alias("window_start")).distinct()
         top.replace(shoppers.top_items(counts, n, hours, touched), batch_id)
 
-    return _each_batch(shoppers.hourly_views(behavior_events(topic_frames)), "update", apply, checkpoint, trigger)
+    return each_batch(shoppers.hourly_views(behavior_events(topic_frames)), "update", apply, checkpoint, trigger)
 
 
 def price_board(spark: SparkSession, ticks: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -98,7 +98,7 @@ def price_board(spark: SparkSession, ticks: DataFrame, out: str, checkpoint: str
         write_batch(stocks.extreme_columns(so_far), f"{out}/extremes", batch_id)
         board.replace(sums, batch_id)
 
-    return _each_batch(ticks.dropDuplicates(["tick_id"]), "append", apply, checkpoint, trigger)
+    return each_batch(ticks.dropDuplicates(["tick_id"]), "append", apply, checkpoint, trigger)
 
 
 def current_board(spark: SparkSession, out: str) -> DataFrame | None:

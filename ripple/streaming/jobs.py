@@ -24,6 +24,7 @@ from ripple.sinks.jdbc import execute, upsert
 from ripple.sources.jdbc import JdbcOptions
 from ripple.sources.topic import decode_behavior, message_texts
 from ripple.streaming import state
+from ripple.streaming.lookups import label_people
 from ripple.streaming.readers import stream_table
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -511,12 +512,8 @@ def event_sequence_match(spark: SparkSession, folder: str, within_ms: int | None
     )
 
 
-def member_code_lookup_changing(spark: SparkSession, folder: str, files_per_batch: int | None = 1) -> DataFrame:
+def member_code_lookup_changing(spark: SparkSession, folder: str, out: str, checkpoint: str, trigger: dict | None = None,
+                                files_per_batch: int | None = 1) -> StreamingQuery:
     """Label arriving persons from a dictionary that the code-change stream keeps updating."""
-    people = stream_table(spark, folder, "members", files_per_batch).select(
-        "id", "seq", "code", F.lit(False).alias("is_update"), F.lit(None).cast("string").alias("label")
-    )
-    updates = stream_table(spark, folder, "code_changes", files_per_batch).select(
-        F.lit(None).cast("bigint").alias("id"), "seq", "code", F.lit(True).alias("is_update"), "label"
-    )
-    return state.asof_labels(people.unionByName(updates), "code", "seq", "o")
+    people, updates = (stream_table(spark, folder, name, files_per_batch) for name in ("members", "code_changes"))
+    return label_people(spark, people, updates, out, checkpoint, trigger)

@@ -1,4 +1,4 @@
-"""Keyed-state operators for streams: per-row running values, pairs, as-of labels, pattern matches.
+"""Keyed-state operators for streams: per-row running values, pairs, pattern matches.
 
 Spark's streaming aggregates emit once per key per micro-batch; these operators need
 one output per input row, in arrival order, so they keep their own state with
@@ -83,49 +83,6 @@ def pair_average(df: DataFrame, key: str, order: str, value: str) -> DataFrame:
     )
 
 
-def asof_labels(tagged: DataFrame, key: str, order: str, default: str) -> DataFrame:
-    """Label fact rows from the latest update of their key with a smaller ``order``.
-
-    ``tagged`` unions facts and updates with ``is_update`` and ``label`` (the update's
-    label, null for facts). The two streams are read independently, so an update can
-    arrive in a micro-batch before facts that precede it; the state therefore keeps
-    the updates newer than the last fact seen, plus the latest older one, and each
-    fact takes the latest update below its own position. Later updates never revise
-    facts already labelled.
-    """
-    import bisect
-
-    ship_package(tagged.sparkSession)
-
-    def fn(k: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = _rows(pdfs, order)
-        if pdf.empty:
-            return
-        if state.exists:
-            updates, last_fact = json.loads(state.get[0]), int(state.get[1])
-        else:
-            updates, last_fact = [], -(2**63)
-        ups = pdf[pdf["is_update"]]
-        updates = sorted(updates + [[int(o), lab] for o, lab in zip(ups[order], ups["label"])], key=lambda u: u[0])
-        positions = [u[0] for u in updates]
-        facts = pdf[~pdf["is_update"]]
-        out = []
-        for fid, fo in zip(facts["id"], facts[order]):
-            i = bisect.bisect_left(positions, int(fo))
-            label = updates[i - 1][1] if i > 0 else None
-            out.append((int(fid), int(fo), k[0], label if label is not None and k[0] is not None else default))
-            last_fact = max(last_fact, int(fo))
-        keep_from = max(bisect.bisect_left(positions, last_fact) - 1, 0)
-        state.update((json.dumps(updates[keep_from:]), last_fact))
-        if out:
-            yield pd.DataFrame(out, columns=["id", order, key, "label"])
-
-    return tagged.groupBy(key).applyInPandasWithState(
-        fn, f"id bigint, `{order}` bigint, `{key}` int, label string", "updates string, last_fact bigint", "append",
-        GroupStateTimeout.NoTimeout,
-    )
-
-
 def sequence_matches(df: DataFrame, key: str, order: str, name_col: str, stages: tuple[str, str, str],
                      carry: str, within: tuple[str, int] | None = None) -> DataFrame:
     """Every ``a -> b -> c`` combination per key as events arrive; partial matches live in state.

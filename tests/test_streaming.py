@@ -18,6 +18,7 @@ from ripple.sinks.keyed import DirectoryIndex, DirectoryKeyValueStore, Directory
 from ripple.sources.jdbc import JdbcOptions
 from ripple.sources.tables import table_path
 from ripple.streaming import jobs
+from ripple.streaming.lookups import labelled_people
 from tests.compare import assert_same, rows_of
 
 DERBY = "org.apache.derby.jdbc.EmbeddedDriver"
@@ -140,9 +141,24 @@ def test_changing_lookup_state(spark, sf01, scratch):
     inp = os.path.join(scratch, "in")
     split_table(sf01, "members", inp, 3, "seq")
     split_table(sf01, "code_changes", inp, 3, "seq")
-    got = memory_sink(jobs.member_code_lookup_changing(spark, inp), os.path.join(scratch, "ck"))
+    drain(jobs.member_code_lookup_changing(spark, inp, f"{scratch}/out", f"{scratch}/ck"))
     expected = members.code_lookup_changing(spark, sf01)
-    assert_same(rows_of(got.select(*expected.columns)), rows_of(expected))
+    assert_same(rows_of(labelled_people(spark, f"{scratch}/out").select(*expected.columns)), rows_of(expected))
+
+
+def test_an_update_that_arrives_after_its_person(spark, scratch):
+    """Made-up rows: the updates lag behind the people they apply to."""
+    people = "id long, seq long, name string, age int, code int, address string"
+    runs = [([(1, 5, "n", 1, 7, "a"), (2, 12, "n", 1, 7, "a")], []), ([], [(3, 7, "A")]), ([(3, 20, "n", 1, 7, "a"), (4, 21, "n", 1, None, "a")], [(10, 7, "B"), (11, 8, "C")]),
+            ([(5, 30, "n", 1, 8, "a")], [(25, 7, None), (26, 1, "D")]), ([(6, 31, "n", 1, 7, "a")], [])]
+    given = []
+    for number, (persons, updates) in enumerate(runs):
+        spark.createDataFrame(persons, people).coalesce(1).write.parquet(f"{scratch}/in/members/run-{number}")
+        spark.createDataFrame(updates, "seq long, code int, label string").coalesce(1).write.parquet(f"{scratch}/in/code_changes/run-{number}")
+        drain(jobs.member_code_lookup_changing(spark, scratch + "/in/{name}/run-*", f"{scratch}/out", f"{scratch}/ck"))
+        given.append({r.id: r.label for r in spark.read.schema("id long, label string").parquet(f"{scratch}/out/labels").collect()})
+    assert given == [{}, {}, {1: "A"}, {1: "A", 2: "B", 3: "B", 4: "o"}, {1: "A", 2: "B", 3: "B", 4: "o"}]
+    assert {r.id: r.label for r in labelled_people(spark, f"{scratch}/out").collect()} == {1: "A", 2: "B", 3: "B", 4: "o", 5: "C", 6: "o"}
 
 
 def test_dedup_stream(spark, sf01, scratch):
@@ -182,24 +198,24 @@ def test_changelog_stream(spark, sf01, scratch):
 
 def test_custom_source_stream_resumes(spark, sf01, scratch):
     from ripple.plans.stocks import TICKS_DDL
-    from ripple.sources.custom import ParquetRangeSource
+    from ripple.sources.custom import ParquetGroupSource
 
     from ripple.session import ship_package
 
     inp, out, ck = (os.path.join(scratch, d) for d in ("in", "out", "ck"))
     ship_package(spark)
-    spark.dataSource.register(ParquetRangeSource)
+    spark.dataSource.register(ParquetGroupSource)
 
     def run():
-        stream = (spark.readStream.format(ParquetRangeSource.name()).option("path", inp)
-                  .option("schema", TICKS_DDL).option("rowsPerPartition", "1000").load())
+        stream = (spark.readStream.format(ParquetGroupSource.name()).option("path", inp)
+                  .option("schema", TICKS_DDL).load())
         drain(stream.writeStream.format("parquet").option("path", out).option("checkpointLocation", ck)
               .trigger(availableNow=True).start())
 
-    split_table(sf01, "stock_ticks", inp, 3, "tick_id", only=[0])
-    run()
-    split_table(sf01, "stock_ticks", inp, 3, "tick_id", only=[1, 2])
-    run()
+    # the file that arrives last comes first by name
+    for piece in ([1], [2], [], [0]):
+        split_table(sf01, "stock_ticks", inp, 3, "tick_id", only=piece)
+        run()
     raw = spark.read.parquet(table_path(sf01, "stock_ticks"))
     assert_same(rows_of(spark.read.parquet(out)), rows_of(raw))
 
