@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import string
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ripple.llm.batches import add_columns, documents, raw_texts
+from ripple.llm.batches import add_columns, documents, map_batches, raw_texts, record_batch
 from ripple.session import materialize
 
 BUCKETS = 1 << 18
@@ -40,8 +41,8 @@ def features(text: bytes) -> np.ndarray:
 
 def fit(rows: list[np.ndarray], good: np.ndarray, rounds: int = 120, penalty: float = 1e-4, least: int = 4) -> tuple[np.ndarray, float]:
     """Logistic regression on presence of buckets that at least ``least`` rows have; weights and offset."""
-    flat = np.concatenate([*rows, np.empty(0, np.int64)])
-    owner = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
+    flat = np.concatenate([*rows, np.empty(0, np.int32)])
+    owner = np.repeat(np.arange(len(rows), dtype=np.int32), [len(r) for r in rows])
     common = np.bincount(flat, minlength=BUCKETS) >= least
     flat, owner = flat[common[flat]], owner[common[flat]]
     weights, offset = np.zeros(BUCKETS), 0.0
@@ -59,6 +60,19 @@ def fit(rows: list[np.ndarray], good: np.ndarray, rounds: int = 120, penalty: fl
     return weights, float(offset)
 
 
+def _trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Weights and offset from all rows of a partition; none without rows."""
+    rows, good = [], []
+    for batch in batches:
+        buckets = batch.column("buckets")
+        ends = buckets.value_lengths().to_numpy(zero_copy_only=False).cumsum()
+        rows += np.split(buckets.flatten().to_numpy().astype(np.int32), ends[:-1])[: len(ends)]
+        good += batch.column("good").to_pylist()
+    if good:
+        weights, offset = fit(rows, np.array(good, float))
+        yield record_batch(weights=pa.array([weights.astype("<f4").tobytes()], pa.binary()), offset=[offset])
+
+
 def with_evidence(docs: DataFrame, labelled: DataFrame, key: str = "doc_id", text: str = "text", training_rows: int = TRAINING_ROWS) -> DataFrame:
     """``docs`` with ``evidence``, the classifier's probability that the document is good.
 
@@ -67,10 +81,11 @@ def with_evidence(docs: DataFrame, labelled: DataFrame, key: str = "doc_id", tex
     """
     chosen = labelled.select(key, "good").where("good is not null").orderBy(F.xxhash64(key), key).limit(training_rows)
     sample = add_columns(docs.select(key, text).join(F.broadcast(chosen), key),
-                         lambda batch: {"buckets": pa.array([features(t) for t in raw_texts(batch, text)], pa.list_(pa.int64()))}, "buckets array<long>")
-    rows = sample.select("buckets", "good").toPandas()
-    weights, offset = fit(list(rows["buckets"]), rows["good"].to_numpy(float))
-    shared = docs.sparkSession.sparkContext.broadcast((weights.astype(np.float32), offset))
+                         lambda batch: {"buckets": pa.array([features(t) for t in raw_texts(batch, text)], pa.list_(pa.int32()))}, "buckets array<int>")
+    # one task fits on the sample, whose size is bounded; only the weights come to the driver
+    trained = map_batches(sample.select("buckets", "good").repartition(1), _trained, "weights binary, offset double").collect()
+    weights, offset = (np.frombuffer(trained[0].weights, "<f4"), trained[0].offset) if trained else (np.zeros(BUCKETS, np.float32), 0.0)
+    shared = docs.sparkSession.sparkContext.broadcast((weights, offset))
 
     def score(batch: pa.RecordBatch) -> dict:
         weight, start = shared.value
