@@ -120,6 +120,10 @@ def _stream(args: argparse.Namespace, spark: SparkSession) -> None:
             return [boards.price_board(spark, stream_table(spark, args.data, "stock_ticks"), out, ck, trigger)]
         if j == "topic_text_read":
             return [jobs.topic_text(open_topic(spark, args.servers, args.group, args.topic), out, ck, trigger)]
+        if j == "event_sequence_match":
+            return [jobs.event_sequence_match(spark, args.data, out, ck, trigger=trigger)]
+        if j == "behavior_funnel_match":
+            return [jobs.behavior_funnel(spark, stream_table(spark, args.data, "behavior_topic"), out, ck, trigger)]
         if j == "member_code_lookup_changing":
             return [jobs.member_code_lookup_changing(spark, args.data, out, ck, trigger)]
         if j == "stock_ticks_dedup":
@@ -131,10 +135,8 @@ def _stream(args: argparse.Namespace, spark: SparkSession) -> None:
         if j == "stock_lateness":
             return [jobs.stock_lateness(spark, args.data, out, ck, trigger=trigger)]
         keyed = {
-            "event_sequence_match": lambda: jobs.event_sequence_match(spark, args.data),
             "word_early_fire": lambda: jobs.word_early_fire(spark, args.data),
             "case_pair_average": lambda: jobs.case_pair_average(spark, args.data),
-            "behavior_funnel_match": lambda: jobs.behavior_funnel(spark, stream_table(spark, args.data, "behavior_topic")),
         }
         if j in keyed:
             return [_append_parquet(keyed[j](), out, ck, trigger)]

@@ -148,6 +148,11 @@ def funnel_match(spark: SparkSession, data_dir: str) -> DataFrame:
         e, ["user_id", "item_id"], ["ms", "topic_partition", "topic_offset"], "behavior", ("pv", "cart", "buy"),
         carry=["topic_partition", "topic_offset"],
     )
+    return funnel_columns(triples)
+
+
+def funnel_columns(triples: DataFrame) -> DataFrame:
+    """Topic positions of the three events under the names of their behaviours."""
     return triples.select(
         "user_id", "item_id",
         F.col("a_topic_partition").alias("pv_partition"), F.col("a_topic_offset").alias("pv_offset"),

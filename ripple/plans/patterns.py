@@ -24,7 +24,12 @@ def sequence_match(spark: SparkSession, data_dir: str, within_ms: int | None = N
         e, ["channel"], ["seq"], "name", STAGES, carry=["id", "seq"],
         within=("ms", within_ms) if within_ms is not None else None,
     )
-    return t.select(
+    return named_matches(t)
+
+
+def named_matches(triples: DataFrame) -> DataFrame:
+    """Ids and sequence numbers of the three events under the names of their stages."""
+    return triples.select(
         "channel",
         F.col("a_id").alias("start_id"), F.col("b_id").alias("middle_id"), F.col("c_id").alias("end_id"),
         F.col("a_seq").alias("start_seq"), F.col("b_seq").alias("middle_seq"), F.col("c_seq").alias("end_seq"),

@@ -67,12 +67,12 @@ def hot_items(spark: SparkSession, topic_frames: DataFrame, out: str, checkpoint
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{out}/hourly", batch_id)
-        first, last = batch.agg(F.min("hour"), F.max("hour")).first()
-        if first is None:
-            return
-        stored = spark.read.schema("hour long, item_id string, views long, batch_id long").parquet(f"{out}/hourly")
-        counts = stored.where((F.col("batch_id") <= batch_id) & F.col("hour").between(first - reach, last + reach))
-        counts = counts.groupBy("hour", "item_id").agg(F.max("views").alias("views"))
+        stored = read_if_written(spark, f"{out}/hourly")
+        counts = batch
+        if stored is not None:
+            first, last = batch.agg(F.min("hour"), F.max("hour")).first()
+            counts = stored.where((F.col("batch_id") <= batch_id) & F.col("hour").between(F.lit(first) - reach, F.lit(last) + reach))
+            counts = counts.groupBy("hour", "item_id").agg(F.max("views").alias("views"))
         touched = batch.select(F.explode(F.sequence(F.col("hour") - reach, F.col("hour"), F.lit(shoppers.HOUR_MS))).alias("window_start")).distinct()
         top.replace(shoppers.top_items(counts, n, hours, touched), batch_id)
 

@@ -18,14 +18,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ripple.session import read_if_written
 from ripple.operators.records import OK
+from ripple.plans.behavior import funnel_columns
 from ripple.plans.case_parsing import parse_case_lines
+from ripple.plans.patterns import STAGES, named_matches
 from ripple.sinks.files import stream_hourly_text, stream_parquet
 from ripple.sinks.jdbc import execute, upsert
 from ripple.sources.jdbc import JdbcOptions
-from ripple.sources.topic import decode_behavior, message_texts
+from ripple.sources.topic import behavior_events, decode_behavior, message_texts
 from ripple.streaming import state
 from ripple.streaming.lookups import label_people
 from ripple.streaming.readers import stream_table
+from ripple.streaming.sequences import found_matches, match_stream
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -266,26 +269,21 @@ def word_early_fire(spark: SparkSession, folder: str, size_ms: int = 5000, every
     return state.early_firing_counts(tokens, "word", "arrived_at", size_ms, every)
 
 
-def behavior_funnel(spark: SparkSession, topic_frames: DataFrame) -> DataFrame:
-    """Streaming view, add-to-cart, purchase triples per (user, item), exact for late events.
+def behavior_funnel(spark: SparkSession, topic_frames: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """View, later add-to-cart and later purchase of an item by a user, exact for late events; see :func:`funnel_matches`.
 
-    Order is event time, then partition and offset; a triple is emitted once, when its
-    last event arrives, from the events kept per (user, item) in state.
+    Order is event time, then partition and offset.
     """
-    from ripple.sources.topic import behavior_events
-
     e = behavior_events(topic_frames).where(F.col("item_id").isNotNull() & F.col("behavior").isin("pv", "cart", "buy"))
     e = e.select("user_id", "item_id", "behavior", F.unix_millis("ts").alias("ms"), "topic_partition", "topic_offset")
-    t = state.ordered_triples_any_arrival(
-        e, ["user_id", "item_id"], ["ms", "topic_partition", "topic_offset"], "behavior", ("pv", "cart", "buy"),
-        ["topic_partition", "topic_offset"],
-    )
-    return t.select(
-        "user_id", "item_id",
-        F.col("a_topic_partition").alias("pv_partition"), F.col("a_topic_offset").alias("pv_offset"),
-        F.col("b_topic_partition").alias("cart_partition"), F.col("b_topic_offset").alias("cart_offset"),
-        F.col("c_topic_partition").alias("buy_partition"), F.col("c_topic_offset").alias("buy_offset"),
-    )
+    return match_stream(spark, e, ["user_id", "item_id"], ["ms", "topic_partition", "topic_offset"], "behavior", ("pv", "cart", "buy"),
+                        ["topic_partition", "topic_offset"], out, checkpoint, trigger=trigger)
+
+
+def funnel_matches(spark: SparkSession, out: str) -> DataFrame:
+    """The matches that :func:`behavior_funnel` has found."""
+    places = ", ".join(f"{p}_topic_partition int, {p}_topic_offset long" for p in "abc")
+    return funnel_columns(found_matches(spark, out, f"user_id string, item_id string, {places}"))
 
 
 def user_sessions(spark: SparkSession, topic_frames: DataFrame, gap: str = "5 seconds", delay: str = "1 hour") -> DataFrame:
@@ -295,8 +293,6 @@ def user_sessions(spark: SparkSession, topic_frames: DataFrame, gap: str = "5 se
     their end; events later than that are dropped by the engine, so this form trades
     exactness for bounded state. The batch form counts every event.
     """
-    from ripple.sources.topic import behavior_events
-
     events = behavior_events(topic_frames).withWatermark("ts", delay)
     s = events.groupBy("user_id", F.session_window("ts", gap).alias("sw")).agg(F.count(F.lit(1)).alias("events"))
     return s.select(
@@ -502,14 +498,17 @@ def lateness_results(spark: SparkSession, out: str) -> tuple[DataFrame, DataFram
     return counts, dropped
 
 
-def event_sequence_match(spark: SparkSession, folder: str, within_ms: int | None = None,
-                         files_per_batch: int | None = 1) -> DataFrame:
-    """Streaming start -> middle -> end matches per channel; partial matches kept in state."""
+def event_sequence_match(spark: SparkSession, folder: str, out: str, checkpoint: str, within_ms: int | None = None,
+                         trigger: dict | None = None, files_per_batch: int | None = 1) -> StreamingQuery:
+    """Start, later middle and later end of a channel; see :func:`sequence_matches`."""
     events = stream_table(spark, folder, "pattern_events", files_per_batch).select("channel", "seq", "id", "name", "ms")
-    return state.sequence_matches(
-        events, "channel", "seq", "name", ("start", "middle", "end"), "id",
-        within=("ms", within_ms) if within_ms is not None else None,
-    )
+    return match_stream(spark, events, ["channel"], ["seq"], "name", STAGES, ["id", "seq"], out, checkpoint,
+                        within=("ms", within_ms) if within_ms is not None else None, trigger=trigger)
+
+
+def sequence_matches(spark: SparkSession, out: str) -> DataFrame:
+    """The matches that :func:`event_sequence_match` has found."""
+    return named_matches(found_matches(spark, out, f"channel string, {', '.join(f'{p}_id int, {p}_seq long' for p in 'abc')}"))
 
 
 def member_code_lookup_changing(spark: SparkSession, folder: str, out: str, checkpoint: str, trigger: dict | None = None,

@@ -1,4 +1,4 @@
-"""Keyed-state operators for streams: per-row running values, pairs, pattern matches.
+"""Keyed-state operators for streams: per-row running values and pairs.
 
 Spark's streaming aggregates emit once per key per micro-batch; these operators need
 one output per input row, in arrival order, so they keep their own state with
@@ -10,7 +10,6 @@ with the query, so a restart continues where the last committed batch left off.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 
 import pandas as pd
@@ -83,49 +82,6 @@ def pair_average(df: DataFrame, key: str, order: str, value: str) -> DataFrame:
     )
 
 
-def sequence_matches(df: DataFrame, key: str, order: str, name_col: str, stages: tuple[str, str, str],
-                     carry: str, within: tuple[str, int] | None = None) -> DataFrame:
-    """Every ``a -> b -> c`` combination per key as events arrive; partial matches live in state.
-
-    State holds the ``a`` events seen and the ``(a, b)`` pairs formed. Without a time
-    bound both only grow, as the pattern itself implies; with ``within`` entries older
-    than the bound relative to the newest event are dropped.
-    """
-    ship_package(df.sparkSession)
-    a_name, b_name, c_name = stages
-
-    def fn(k: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = _rows(pdfs, order)
-        if pdf.empty:
-            return
-        starts, pairs = (json.loads(state.get[0]), json.loads(state.get[1])) if state.exists else ([], [])
-        out = []
-        tcol = within[0] if within else None
-        for row in pdf.itertuples(index=False):
-            name = getattr(row, name_col)
-            ev = [int(getattr(row, carry)), int(getattr(row, order)), int(getattr(row, tcol)) if tcol else 0]
-            if name == c_name:
-                for a, b in pairs:
-                    if not within or ev[2] - a[2] <= within[1]:
-                        out.append((k[0], a[0], b[0], ev[0], a[1], b[1], ev[1]))
-            if name == b_name:
-                pairs.extend([a, ev] for a in starts)
-            if name == a_name:
-                starts.append(ev)
-            if within:
-                horizon = ev[2] - within[1]
-                starts = [a for a in starts if a[2] >= horizon]
-                pairs = [p for p in pairs if p[0][2] >= horizon]
-        state.update((json.dumps(starts), json.dumps(pairs)))
-        if out:
-            yield pd.DataFrame(out, columns=[key, "start_id", "middle_id", "end_id", "start_seq", "middle_seq", "end_seq"])
-
-    schema = (f"`{key}` string, start_id int, middle_id int, end_id int, start_seq bigint, middle_seq bigint, "
-              f"end_seq bigint")
-    return df.groupBy(key).applyInPandasWithState(fn, schema, "starts string, pairs string", "append",
-                                                  GroupStateTimeout.NoTimeout)
-
-
 def changelog_counts(tokens: DataFrame, key: str, order: list[str]) -> DataFrame:
     """Retract/add rows per token: the key's old count withdrawn, then its new count.
 
@@ -195,48 +151,3 @@ def early_firing_counts(tokens: DataFrame, key: str, time_col: str, size_ms: int
 _FIRE_COLS = ["word", "window_start", "window_end", "fire_kind", "n", "count"]
 
 
-def ordered_triples_any_arrival(df: DataFrame, keys: list[str], order: list[str], stage_col: str,
-                                stages: tuple[str, str, str], carry: list[str]) -> DataFrame:
-    """Every ``a < b < c`` (by ``order``) of one key, for events that arrive in any order.
-
-    Events are kept per key and stage in state. Each arriving event is matched against
-    the events already there, so a triple is emitted exactly once, when the last of its
-    three events arrives, however late any of them is. Output: the keys and
-    ``a_<col>``, ``b_<col>``, ``c_<col>`` for ``carry``.
-    """
-    ship_package(df.sparkSession)
-    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    out_cols = keys + [f"{p}_{c}" for p in "abc" for c in carry]
-    schema = ", ".join(f"`{c}` {types[c.split('_', 1)[1] if c not in keys else c]}" for c in out_cols)
-
-    def fn(k: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        frames = [p for p in pdfs if not p.empty]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        held = json.loads(state.get[0]) if state.exists else {s: [] for s in stages}
-        out = []
-        for row in pdf.itertuples(index=False):
-            stage = getattr(row, stage_col)
-            if stage not in stages:
-                continue
-            ev = [[_plain(getattr(row, c)) for c in order], [_plain(getattr(row, c)) for c in carry]]
-            a, b, c = (held[s] for s in stages)
-            if stage == stages[0]:
-                out += [(ev, y, z) for y in b if ev[0] < y[0] for z in c if y[0] < z[0]]
-            elif stage == stages[1]:
-                out += [(x, ev, z) for x in a if x[0] < ev[0] for z in c if ev[0] < z[0]]
-            else:
-                out += [(x, y, ev) for y in b if y[0] < ev[0] for x in a if x[0] < y[0]]
-            held[stage].append(ev)
-        state.update((json.dumps(held),))
-        if out:
-            rows = [tuple(k) + tuple(v for e in t for v in e[1]) for t in out]
-            yield pd.DataFrame(rows, columns=out_cols)
-
-    return df.groupBy(*keys).applyInPandasWithState(fn, schema, "held string", "append", GroupStateTimeout.NoTimeout)
-
-
-def _plain(v):
-    """A JSON-storable scalar (numpy and pandas scalars become Python ones)."""
-    return v.item() if hasattr(v, "item") else v

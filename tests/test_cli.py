@@ -40,10 +40,10 @@ def test_keyed_state_job_from_the_command_line(spark, sf001, scratch):
     import shutil
 
     from ripple.plans import patterns
+    from ripple.streaming.jobs import sequence_matches
 
     inp, out, ck = (os.path.join(scratch, d) for d in ("in", "out", "ck"))
     os.makedirs(inp)
     shutil.copy(os.path.join(sf001, "pattern_events.parquet"), os.path.join(inp, "pattern_events-000.parquet"))
     main(["event_sequence_match", "--data", inp, "--out", out, "--checkpoint", ck])
-    expected = patterns.sequence_match(spark, sf001)
-    assert_same(rows_of(spark.read.parquet(out).select(*expected.columns)), rows_of(expected))
+    assert_same(rows_of(sequence_matches(spark, out)), rows_of(patterns.sequence_match(spark, sf001)))

@@ -130,11 +130,21 @@ def test_word_counts_stream(spark, sf01, scratch):
 
 
 def test_sequence_match_state(spark, sf01, scratch):
-    inp = os.path.join(scratch, "in")
-    split_table(sf01, "pattern_events", inp, 4, "seq")
-    got = memory_sink(jobs.event_sequence_match(spark, inp), os.path.join(scratch, "ck"))
-    expected = patterns.sequence_match(spark, sf01)
-    assert_same(rows_of(got.select(*expected.columns)), rows_of(expected))
+    inp, out, ck = (os.path.join(scratch, d) for d in ("in", "out", "ck"))
+    for arrived in ([0, 1], [2]):
+        split_table(sf01, "pattern_events", inp, 3, "seq", only=arrived)
+        drain(jobs.event_sequence_match(spark, inp, out, ck))
+    assert_same(rows_of(jobs.sequence_matches(spark, out)), rows_of(patterns.sequence_match(spark, sf01)))
+
+
+def test_sequence_match_in_any_order_of_arrival(spark, scratch):
+    """Made-up events, each in a batch of its own, the end before the start."""
+    schema = "seq long, channel string, id int, name string, price double, volume double, ms long"
+    rows = [(9, "x", 9, "end"), (1, "x", 1, "start"), (5, "x", 5, "middle"), (6, "y", 6, "middle"), (2, "x", 2, "middle"), (3, "x", 3, "start"), (0, "x", 0, "end ")]
+    for number, row in enumerate(rows):
+        spark.createDataFrame([(*row, 1.0, None, row[0])], schema).write.parquet(f"{scratch}/in/pattern_events/run-{number}")
+    drain(jobs.event_sequence_match(spark, scratch + "/in/{name}/run-*", f"{scratch}/out", f"{scratch}/ck"))
+    assert sorted(r[1:4] for r in rows_of(jobs.sequence_matches(spark, f"{scratch}/out"))) == [(1, 2, 9), (1, 5, 9), (3, 5, 9)]
 
 
 def test_changing_lookup_state(spark, sf01, scratch):
@@ -331,11 +341,8 @@ def test_funnel_stream_with_late_events(spark, sf001, scratch):
     inp, out, ck = (os.path.join(scratch, d) for d in ("in", "out", "ck"))
     # cut by offset, not by event time: events arrive out of time order across batches
     split_table(sf001, "behavior_topic", inp, 3, ["topic_offset"])
-    q = jobs.behavior_funnel(spark, stream_table(spark, inp, "behavior_topic")).writeStream.format("parquet").option(
-        "path", out).option("checkpointLocation", ck).trigger(availableNow=True).start()
-    drain(q)
-    expected = behavior.funnel_match(spark, sf001)
-    assert_same(rows_of(spark.read.parquet(out).select(*expected.columns)), rows_of(expected))
+    drain(jobs.behavior_funnel(spark, stream_table(spark, inp, "behavior_topic"), out, ck))
+    assert_same(rows_of(jobs.funnel_matches(spark, out)), rows_of(behavior.funnel_match(spark, sf001)))
 
 
 def test_exact_window_max_stream(spark, sf01, scratch):
