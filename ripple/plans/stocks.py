@@ -7,7 +7,7 @@ the order for running values and for the watermark, which is global across symbo
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ripple.operators.running import Agg, running
@@ -24,6 +24,8 @@ from ripple.operators.windows import assign_tumbling
 from ripple.session import ship_package, use_utc
 from ripple.sources.tables import read_table
 
+HOUR_MS = 3_600_000
+
 
 def ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw tick feed, replays included."""
@@ -140,6 +142,49 @@ FROM {_DEDUP} GROUP BY symbol
 """
 
 
+def hourly_changes(ticks: DataFrame) -> DataFrame:
+    """Relative change of every symbol's closing price from hour to hour, up to the last hour with a priced tick of any symbol.
+
+    Prices that are null, not finite, zero or negative don't count. An hour without ticks keeps the close before it.
+    """
+    priced = ticks.where((F.col("price") > 0) & ~F.isnan("price") & (F.col("price") < float("inf")))
+    closes = priced.groupBy("symbol", F.floor(F.col("ms") / F.lit(HOUR_MS)).alias("hour")).agg(
+        F.max_by("price", F.struct("ms", "tick_id")).alias("close"))
+    last = closes.agg(F.max("hour")).first()[0]
+    by_hour = Window.partitionBy("symbol").orderBy("hour")
+    until = F.coalesce(F.lead("hour").over(by_hour) - 1, F.lit(last))
+    before = F.lag("close").over(by_hour)
+    closes = closes.withColumns({"until": until, "before": before})
+    hours = closes.select("symbol", "hour", "close", "before", F.explode(F.sequence("hour", "until")).alias("at"))
+    change = F.when(F.col("at") > F.col("hour"), 0.0).otherwise(F.col("close") / F.col("before") - 1)
+    return hours.select("symbol", F.col("at").alias("hour"), change.alias("change")).where(F.col("change").isNotNull())
+
+
+def comovement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every pair of symbols, how closely their hourly price changes follow each other.
+
+    Ticks are reduced to one change an hour and symbol first; only those are paired, hour by hour.
+    """
+    changes = hourly_changes(ticks_dedup(spark, data_dir))
+    one, other = (changes.select("hour", F.col("symbol").alias(f"symbol_{x}"), F.col("change").alias(x)) for x in "ab")
+    pairs = one.join(other, "hour").where(F.col("symbol_a") < F.col("symbol_b"))
+    moved = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
+    return pairs.groupBy("symbol_a", "symbol_b").agg(F.count(F.lit(1)).alias("hours"), F.when(moved, F.corr("a", "b")).alias("correlation"))
+
+
+STOCK_COMOVEMENT_SQL = f"""
+WITH closes AS (
+  SELECT symbol, ms // 3600000 AS hour, arg_max(price, (ms, tick_id)) AS close FROM {_DEDUP}
+  WHERE price > 0 AND isfinite(price) GROUP BY ALL),
+hours AS (SELECT symbol, unnest(range(min(hour), (SELECT max(hour) FROM closes) + 1)) AS hour FROM closes GROUP BY symbol),
+filled AS (SELECT symbol, hour, last_value(close IGNORE NULLS) OVER (PARTITION BY symbol ORDER BY hour) AS close FROM hours LEFT JOIN closes USING (symbol, hour)),
+changes AS (SELECT * FROM (SELECT symbol, hour, close / lag(close) OVER (PARTITION BY symbol ORDER BY hour) - 1 AS change FROM filled) WHERE change IS NOT NULL)
+SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, count(*) AS hours,
+  CASE WHEN min(a.change) < max(a.change) AND min(b.change) < max(b.change) THEN corr(a.change, b.change) END AS correlation
+FROM changes a JOIN changes b ON a.hour = b.hour AND a.symbol < b.symbol GROUP BY ALL
+"""
+
+
 def with_watermark_ms(spark: SparkSession, data_dir: str, delay_ms: int) -> DataFrame:
     """Deduplicated ticks with the watermark each one met on arrival."""
     return bounded_watermark(ticks_dedup(spark, data_dir), "tick_id", "ms", delay_ms, sample=tick_sample(spark, data_dir))
