@@ -13,7 +13,7 @@ import base64
 import codecs
 import os
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from ripple.llm.batches import add_columns, documents, raw_texts
 from ripple.llm.pretokens import PieceMemo
 
-KEPT_TRANSITIONS = 700_000
-KEPT_PAIRS = 500_000
+# a worker's memory for transitions: at most about 200 MB
+KEPT_TRANSITIONS = 250_000
+SHORT_END = 24
 
 
 def read_ranks(lines: bytes) -> dict[bytes, int]:
@@ -33,20 +34,43 @@ def read_ranks(lines: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines.splitlines()) if token}
 
 
-def merge(ranks: dict[bytes, int], piece: bytes) -> list[bytes]:
-    """Merge neighbours by lowest rank, leftmost first, until no two neighbours form a token."""
-    parts = [piece[i:i + 1] for i in range(len(piece))]
-    none = float("inf")
-    order = [ranks.get(a + b, none) for a, b in zip(parts, parts[1:])]
-    while order and (least := min(order)) < none:
-        at = order.index(least)
-        parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        del order[at]
-        if at:
-            order[at - 1] = ranks.get(parts[at - 1] + parts[at], none)
-        if at < len(order):
-            order[at] = ranks.get(parts[at] + parts[at + 1], none)
-    return parts
+class Merges:
+    """Which tokens stay apart side by side, told from how each token is merged from two others.
+
+    ``parts`` holds, for every token that merging its own bytes ends in, its rank and its two halves; single
+    bytes come before all merges and have none.
+    """
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks = ranks
+        self.parts: dict[bytes, tuple[int, bytes, bytes]] = {token: (-1, b"", b"") for token in ranks if len(token) == 1}
+        for token in sorted(ranks, key=ranks.__getitem__):
+            for cut in range(1, len(token)):
+                left, right = token[:cut], token[cut:]
+                if left in self.parts and right in self.parts and self.apart(left, right, ranks[token]):
+                    self.parts[token] = ranks[token], left, right
+                    break
+
+    def apart(self, left: bytes, right: bytes, before: float = float("inf")) -> bool:
+        """Whether no merge of a rank lower than ``before`` joins bytes of two neighbouring tokens.
+
+        Walks back through the merges that made both tokens, latest first. At each point, the two tokens
+        that meet at the border would have merged if their own rank came before the next merge of either.
+        """
+        rank, parts = self.ranks.get, self.parts
+        made_left, _, inner_left = parts[left]
+        made_right, inner_right, _ = parts[right]
+        while rank(left + right, before) >= before:
+            if made_left > made_right:
+                before, left = made_left, inner_left
+                made_left, _, inner_left = parts[left]
+            elif made_right >= 0:
+                # of equal ranks the leftmost merge comes first, and the border lies left of this one
+                before, right = made_right + 1, inner_right
+                made_right, inner_right, _ = parts[right]
+            else:
+                return True
+        return False
 
 
 class State(dict):
@@ -57,7 +81,7 @@ class State(dict):
 
     __slots__ = ("held", "last", "starts")
 
-    def __init__(self, last: bytes = b"", held: bytes = b"", starts: tuple[int, ...] = ()):
+    def __init__(self, last: bytes = b"", held: bytes = b"", starts: Sequence[int] = ()):
         self.last, self.held, self.starts = last, held, starts
 
     def tokens(self, end: int) -> list[bytes]:
@@ -74,34 +98,26 @@ class Transducer:
     """Maps bytes to tokens."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.ranks = ranks
+        self.ranks, self.merges = ranks, Merges(ranks)
         self.longer = {token[:n] for token in ranks for n in range(1, len(token))}
         self.longest = max(map(len, ranks), default=1)
-        self.pairs: dict[tuple[bytes, bytes], bool] = {}
         self.start, self.made = State(), 0
-        self.states: dict[tuple, State] = {}
-
-    def fits(self, before: bytes, token: bytes) -> bool:
-        """Whether ``token`` stays a token of its own after ``before`` (empty: at the start)."""
-        known = self.pairs.get((before, token))
-        if known is None:
-            if len(self.pairs) > KEPT_PAIRS:
-                self.pairs.clear()
-            joined = before + token
-            # two tokens that merge into one never stay apart; this spares most of the merging
-            apart = not before or joined not in self.ranks or not self.fits(b"", joined)
-            known = apart and merge(self.ranks, joined) == ([before, token] if before else [token])
-            self.pairs[before, token] = known
-        return known
+        self.states: dict[tuple[bytes, bytes], State] = {}
+
+    def token_start(self, last: bytes, held: bytes, starts: Sequence[int], end: int) -> int:
+        """Where the token that ends at ``end`` starts: the longest that stays apart from the one before it."""
+        parts, apart = self.merges.parts, self.merges.apart
+        for start in range(end - self.longest if end > self.longest else 0, end):
+            token = held[start:end]
+            if token in parts:
+                before = held[starts[start - 1]:start] if start else last
+                if not before or apart(before, token):
+                    return start
+        raise ValueError(f"the vocabulary has no token for the byte {held[end - 1]}")
 
     def step(self, state: State, byte: int) -> tuple[State, list[bytes]]:
-        last, held, starts = state.last, state.held + bytes([byte]), state.starts
-        end = len(held)
-        for start in range(max(0, end - self.longest), end):
-            token = held[start:]
-            if token in self.ranks and self.fits(held[starts[start - 1]:start] if start else last, token):
-                break
-        reached = State(last, held, (*starts, start))
+        last, held = state.last, state.held + bytes((byte,))
+        reached = State(last, held, (*state.starts, self.token_start(last, held, state.starts, len(held))))
         tokens = []
         cut = 0 if held in self.longer else self._settled(reached)
         if cut:
@@ -112,7 +128,7 @@ class Transducer:
             self.start.clear()
             self.made = 0
         self.made += 1
-        state[byte] = found = self.states.setdefault((reached.last, reached.held, reached.starts), reached), tokens
+        state[byte] = found = self.states.setdefault((reached.last, reached.held), reached), tokens
         return found
 
     def _settled(self, state: State) -> int:
@@ -134,13 +150,28 @@ class Transducer:
         """Token ids of one piece; a piece that is a token is that token."""
         if piece in self.ranks:
             return [self.ranks[piece]]
-        state, out = self.start, []
-        for byte in piece:
-            state, tokens = state.get(byte) or self.step(state, byte)
-            if tokens:
-                out += tokens
+        state, out, size = self.start, [], len(piece)
+        for at, byte in enumerate(piece, 1):
+            move = state.get(byte)
+            if move:
+                state, tokens = move
+                if tokens:
+                    out += tokens
+                continue
+            state, tokens = self.step(state, byte)
+            out += tokens
+            if size - at <= SHORT_END:
+                state = self._end(state, piece[at:])
+                break
         return [self.ranks[t] for t in out + state.tokens(len(state.held))]
 
+    def _end(self, state: State, rest: bytes) -> State:
+        """The state after the last bytes of a piece, without keeping the states between, which few pieces share."""
+        held, starts = state.held + rest, [*state.starts]
+        for end in range(len(starts) + 1, len(held) + 1):
+            starts.append(self.token_start(state.last, held, starts, end))
+        return State(state.last, held, starts)
+
 
 class Codec:
     """Encoder and decoder of one vocabulary."""

@@ -11,14 +11,16 @@ _SPACE = r"\t-\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PATTERN = (rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACE}\p{{L}}\p{{N}}]+"
            rf"|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 split_text = regex.compile(PATTERN).findall
-MEMO_PIECES = 700_000
+MEMO_PIECES = 500_000
+MEMO_LENGTH = 100
 
 
 class PieceMemo:
     """Encodes texts piece by piece; each distinct piece is encoded once while it is remembered.
 
     Ids are kept as little-endian unsigned 32-bit numbers. The memo is emptied when it holds
-    ``MEMO_PIECES`` pieces, which bounds a worker's memory and changes no result.
+    ``MEMO_PIECES`` pieces, and forgets pieces of over ``MEMO_LENGTH`` characters after their text. That
+    bounds a worker's memory and changes no result.
     """
 
     def __init__(self, encode: Callable[[list[str]], Iterable[bytes]]):
@@ -35,4 +37,8 @@ class PieceMemo:
             self.known.clear()
         new = [p for p in set(pieces) if p not in self.known]
         self.known.update(zip(new, self.encode(new)))
-        return b"".join(map(self.known.__getitem__, pieces))
+        ids = b"".join(map(self.known.__getitem__, pieces))
+        for piece in new:
+            if len(piece) > MEMO_LENGTH:
+                del self.known[piece]
+        return ids
