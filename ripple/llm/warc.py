@@ -50,8 +50,8 @@ def write_pages(pages: DataFrame, folder: str, min_bytes: int = 0, captured_at:
     """Write one capture per row of ``pages`` (page_id, url, html) as gzip-compressed WARC files.
 
     Among pages whose payloads are equal and have at least ``min_bytes`` bytes, the one with the
-    smallest id holds the payload and the others become revisit records. A null ``html`` is an empty
-    payload. Rows equal in id, address and payload are one capture.
+    smallest id holds the payload and the others become revisit records; a page without an id holds it
+    only where all are without. A null ``html`` is an empty payload. Repeated rows are captures of their own.
     """
     captured_at = captured_at or datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
@@ -59,17 +59,19 @@ def write_pages(pages: DataFrame, folder: str, min_bytes: int = 0, captured_at:
         payloads = raw_texts(batch, "html")
         return {"digest": pa.array(map(payload_digest, payloads), pa.string()), "size": pa.array(map(len, payloads), pa.int64())}
 
-    measured = add_columns(pages.select("page_id", "url", "html"), measure, "digest string, size long")
-    page = F.struct("page_id", "url")
+    # written once, so that a row keeps its number when a task is repeated
+    measured = materialize(add_columns(pages.select("page_id", "url", "html"), measure, "digest string, size long")
+                           .withColumn("row", F.monotonically_increasing_id()), "pages")
+    page = F.struct(F.col("page_id").isNull().alias("unnamed"), "page_id", "url", "row")
     owners = materialize(measured.where(F.col("size") >= min_bytes).groupBy("digest").agg(
         F.min(page).alias("owner"), F.count("*").alias("pages")).where("pages > 1").select("digest", "owner"), "payload-owners")
     marked = measured.join(owners, "digest", "left")
 
     def response_id(of: Column) -> Column:
-        return _record_id(F.lit("response"), of["page_id"].cast("string"), of["url"], F.col("digest"))
+        return _record_id(F.lit("response"), of["page_id"].cast("string"), of["url"], F.col("digest"), of["row"])
 
     own, uri = response_id(page), F.regexp_replace(F.coalesce("url", F.lit("")), r"[\x00-\x20]", "%20")
-    first = F.col("owner").isNull() | page.eqNullSafe(F.col("owner"))
+    first = F.col("owner").isNull() | (F.col("row") == F.col("owner.row"))
     target, digest = _field("WARC-Target-URI", uri), _field("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest"))
     http = F.concat(F.lit(END.join(["HTTP/1.1 200 OK", "Content-Type: text/html; charset=utf-8", "Content-Length: "])), F.col("size"), F.lit(END + END))
     path = F.regexp_replace(uri, "^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*", "")

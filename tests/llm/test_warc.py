@@ -15,25 +15,35 @@ def pages(spark):
     return spark.createDataFrame(rows, "page_id long, url string, html string")
 
 
+def archived(spark, folder, rows):
+    rows.repartition(2).write.parquet(f"{folder}/pages.parquet")
+    return archived_pages(spark, folder).collect()
+
+
 def test_round_trip(spark, tmp_path):
-    folder = f"{tmp_path}/tables"
-    pages(spark).repartition(2).write.parquet(f"{folder}/pages.parquet")
-    got = {r.page_id: r for r in archived_pages(spark, folder).collect()}
-    first = {}
-    rows = {r.page_id: (r.html or "").encode() for r in pages(spark).collect()}
-    for page in sorted(rows):
-        payload = rows[page]
+    got = archived(spark, f"{tmp_path}/tables", pages(spark))
+    first, expected = {}, []
+    for page, payload in sorted((r.page_id, (r.html or "").encode()) for r in pages(spark).collect()):
+        stored = payload not in first
         owner = first.setdefault(payload, page)
-        assert (got[page].payload_bytes, got[page].payload_digest) == (len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode())
-        assert (got[page].record_type, got[page].refers_to) == (("response", None) if owner == page else ("revisit", owner))
-    assert len(got) == len(rows) and archived_pages(spark, folder).count() == len(rows)
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        expected.append((page, len(payload), digest, *(("response", -1) if stored else ("revisit", owner))))
+    assert sorted((r.page_id, r.payload_bytes, r.payload_digest, r.record_type, -1 if r.refers_to is None else r.refers_to) for r in got) == expected
+
+
+def test_pages_without_an_id_hold_a_payload_only_among_themselves(spark, tmp_path):
+    rows = [(None, "u", "same"), (4, "u", "same"), (3, "u", "same"), (None, "u", "other"), (None, "u", "other")]
+    got = archived(spark, f"{tmp_path}/tables", spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert sorted((str(r.page_id), r.payload_bytes, r.record_type, str(r.refers_to)) for r in got) == [
+        ("3", 4, "response", "None"), ("4", 4, "revisit", "3"), ("None", 4, "revisit", "3"),
+        ("None", 5, "response", "None"), ("None", 5, "revisit", "None")]
 
 
 def test_small_payloads_are_never_revisits(spark):
     folder = scratch_path(spark, "archive")
     write_pages(pages(spark), folder, min_bytes=9)
     records = read_records(spark, folder)
-    assert records.where("record_type = 'revisit'").count() == 1 and not records.where("truncated").count()
+    assert records.where("record_type = 'revisit'").count() == 2 and not records.where("truncated").count()
     captures = assemble_captures(records)
     assert captures.where("request is null or response is null or metadata is null").count() == 0
 
