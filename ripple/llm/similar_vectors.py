@@ -68,7 +68,7 @@ def _centres(points: np.ndarray, count: int, rounds: int = 6) -> np.ndarray:
 def _pieces(vectors: np.ndarray) -> np.ndarray:
     """(pieces, rows, PIECE), filled up with zeros."""
     padded = np.pad(vectors, ((0, 0), (0, -vectors.shape[1] % PIECE)))
-    return padded.reshape(len(vectors), -1, PIECE).transpose(1, 0, 2)
+    return padded.reshape(len(vectors), padded.shape[1] // PIECE, PIECE).transpose(1, 0, 2)
 
 
 def unit_rows(column: pa.Array, dims: int) -> np.ndarray:

@@ -63,3 +63,11 @@ def test_many_short_lists_find_nearly_all(spark, monkeypatch, dims, least):
     expected = {i: n for i, n, _ in plain_groups(rows, 0.98)}
     assert all(got[i] <= n for i, n in expected.items())
     assert sum(got.values()) >= least * sum(expected.values()) > 1000
+
+
+def test_lists_that_a_label_only_visits(spark, monkeypatch):
+    monkeypatch.setattr(module, "ROWS_PER_CENTROID", 20)
+    rng = np.random.default_rng(3)
+    rows = [(i, v.tolist(), i // 4) for i, v in enumerate(noisy_copies(rng, 150, 4, 2, 0.05))]
+    got = similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int"))
+    assert {(r.vec_id, r.n_links, r.component_id) for r in got.collect()} == plain_groups(rows, 0.98)
