@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ripple.operators.windows import assign_sliding, top_n, tumble_start
 from ripple.plans.behavior import BEHAVIOR_TOPIC_INGEST_SQL, ingest
+from ripple.session import materialize
 
 HOUR_MS = 3_600_000
 BASKET_PART = 500  # items of one user that meet all others in one task
@@ -85,16 +86,42 @@ def hourly_views(events: DataFrame) -> DataFrame:
     return views.groupBy(tumble_start(F.unix_millis("ts"), HOUR_MS).alias("hour"), "item_id").agg(F.count(F.lit(1)).alias("views"))
 
 
+def contenders(hourly: DataFrame, n: int, hours: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``hourly`` that may count for a place among the first ``n`` of a window, and the views that each window asks for.
+
+    The ``hours`` that begin or end with a row are a window whose views are known without making all windows. The ``n``-th most of them is
+    the least that a place in that window takes. A row is left out if its item has too few views around it for every window that holds its hour.
+    """
+    reach = (hours - 1) * HOUR_MS
+    item = Window.partitionBy("item_id").orderBy("hour")
+    seen = materialize(hourly.select("hour", "item_id", "views", F.sum("views").over(item.rangeBetween(0, reach)).alias("ahead"),
+                                     F.sum("views").over(item.rangeBetween(-reach, 0)).alias("behind")), "item-views")
+    known = seen.select(F.explode(F.array(
+        F.struct(F.col("hour").alias("window_start"), F.lit("ahead").alias("side"), F.col("ahead").alias("least")),
+        F.struct((F.col("hour") - reach).alias("window_start"), F.lit("behind").alias("side"), F.col("behind").alias("least")))).alias("window")).select("window.*")
+    falling = Window.partitionBy("window_start", "side").orderBy(F.desc("least"))
+    asked = known.groupBy("window_start", "side", "least").agg(F.count(F.lit(1)).alias("items")).withColumn("items", F.sum("items").over(falling))
+    asked = materialize(asked.where(F.col("items") >= n).groupBy("window_start").agg(F.max("least").alias("least")), "least-views")
+    by_hour = asked.select(F.explode(F.sequence("window_start", F.col("window_start") + reach, F.lit(HOUR_MS))).alias("hour"), "least").groupBy("hour").agg(
+        F.when(F.count(F.lit(1)) == hours, F.min("least")).alias("least"))
+    around = F.col("ahead") + F.col("behind") - F.col("views")
+    kept = seen.join(F.broadcast(by_hour), "hour", "left").where(around >= F.coalesce("least", F.lit(0)))
+    return kept.select("hour", "item_id", "views"), asked
+
+
 def top_items(hourly: DataFrame, n: int = 10, hours: int = 24, wanted: DataFrame | None = None) -> DataFrame:
     """The ``n`` most viewed items of every window of ``hours`` hours that starts on the hour.
 
-    ``hourly`` holds views per item and hour; each count goes into every window that holds its hour. With ``wanted``, only the
+    ``hourly`` holds views per item and hour, one row each. Each count goes into every window that holds its hour, unless its item can't get
+    into any of their lists. An item's windows are summed where its rows are, and only those with enough views are ranked. With ``wanted``, only the
     windows whose ``window_start`` it lists are made.
     """
-    windows = assign_sliding(hourly, "hour", hours * HOUR_MS, HOUR_MS)
+    rows, asked = contenders(hourly, n, hours)
+    windows = assign_sliding(rows.repartition("item_id"), "hour", hours * HOUR_MS, HOUR_MS)
     if wanted is not None:
-        windows = windows.join(wanted, "window_start", "left_semi")
+        windows = windows.join(F.broadcast(wanted), "window_start", "left_semi")
     views = windows.groupBy("window_start", "window_end", "item_id").agg(F.sum("views").alias("views"))
+    views = views.join(F.broadcast(asked), "window_start", "left").where(F.col("views") >= F.coalesce("least", F.lit(0)))
     best = top_n(views, ["window_start", "window_end"], [F.desc("views"), F.asc("item_id")], n, "item_rank")
     return best.select("window_start", "window_end", "item_rank", "item_id", "views")
 

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import json
 import random
+from collections import Counter
 
 import pytest
 
@@ -64,6 +65,23 @@ def test_hot_items_equal_the_batch_form(spark, scratch, cuts):
     assert_same(rows_of(ReportTable(spark, f"{scratch}/out/top", ["window_start"]).read()), rows_of(expected))
 
 
+def test_top_items_leave_out_what_no_list_can_hold(spark):
+    rng = random.Random(5)
+    views = {(rng.randrange(100), f"hot{rng.randrange(40)}"): rng.randrange(3, 9) for _ in range(3000)}
+    views |= {(rng.randrange(100), f"rare{i}"): 1 for i in range(2000)}
+    hourly = spark.createDataFrame([(hour * shoppers.HOUR_MS, item, n) for (hour, item), n in views.items()], "hour long, item_id string, views long")
+    expected = []
+    for start in range(-23, 100):
+        sums = Counter()
+        for (hour, item), n in views.items():
+            if start <= hour < start + 24:
+                sums[item] += n
+        best = sorted(sums.items(), key=lambda x: (-x[1], x[0]))[:5]
+        expected += [(start * shoppers.HOUR_MS, (start + 24) * shoppers.HOUR_MS, rank, *x) for rank, x in enumerate(best, 1)]
+    assert sorted(rows_of(shoppers.top_items(hourly, n=5))) == sorted(expected)
+    assert shoppers.contenders(hourly, 5, 24)[0].where("item_id like 'rare%'").isEmpty()
+
+
 @pytest.mark.parametrize("cuts", [[], [30, 90]])
 def test_price_board_equals_the_batch_form(spark, scratch, cuts):
     rng = random.Random(4)
