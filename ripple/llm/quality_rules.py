@@ -1,23 +1,24 @@
-"""Rule measures of texts and a content rule, all as column expressions.
+"""Rule measures of texts as column expressions, and a content rule over hashed n-grams.
 
 The content rule compares two multinomials over hashed n-grams, one of trusted documents and one of
-the whole collection. The n-grams are the edges of words: the first character and the last two, which
-tell apart capitals, symbols and word endings of a language. A text whose mean log-likelihood ratio per n-gram
-is too low reads unlike trusted text, whatever its length.
+the whole collection. The n-grams are all words and all pairs of neighbouring words, unchanged. A text whose mean log-likelihood ratio
+per n-gram is too low reads unlike trusted text, whatever its length.
 """
 
 from __future__ import annotations
 
-from math import log
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ripple.llm.batches import documents
+from ripple.llm.batches import add_columns, documents, hash_words, map_batches, raw_texts, record_batch
 
 BUCKETS = 1 << 14
 TRUSTED_ROWS = 20_000
-THRESHOLD = -0.25
+THRESHOLD = -0.05
 _BLANKS = "[ \\t-\\r]+"
 
 
@@ -59,26 +60,41 @@ def with_rule_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     return _measured(docs, text).drop("_words")
 
 
-def edge_grams(words: str) -> Column:
-    """The bucket of each word's first and last two characters."""
-    return F.transform(words, lambda w: F.pmod(F.hash(F.substring(w, 1, 1), F.substring(w, -2, 2)), F.lit(BUCKETS)))
+def hashed_grams(text: bytes) -> np.ndarray:
+    """The buckets of a text's words and of its pairs of neighbouring words."""
+    words = hash_words(text.split())
+    pairs = (words[:-1] * np.uint64(0x9E3779B97F4A7C15)) ^ words[1:]
+    pairs = (pairs ^ (pairs >> np.uint64(32))) * np.uint64(0xBF58476D1CE4E5B9)
+    return (np.concatenate([words, pairs]) >> np.uint64(40)).astype(np.int64) % BUCKETS
 
 
-def likelihood_ratios(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text", trusted_rows: int = TRUSTED_ROWS) -> list[float]:
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each bucket's n-grams in a partition, in all texts and in trusted ones."""
+    every, own = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
+    for batch in batches:
+        for text, trusted in zip(raw_texts(batch, "text"), batch.column("trusted").to_pylist()):
+            grams = hashed_grams(text)
+            np.add.at(every, grams, 1)
+            if trusted:
+                np.add.at(own, grams, 1)
+    seen = np.flatnonzero(every)
+    yield record_batch(gram=seen, every=every[seen], own=own[seen])
+
+
+def likelihood_ratios(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text", trusted_rows: int = TRUSTED_ROWS) -> np.ndarray:
     """Log ratio of each bucket's share in trusted documents to its share in all documents.
 
     The collection is counted whole; at most ``trusted_rows`` trusted keys are used, chosen by a hash.
     """
-    chosen = trusted.select(F.col(key).alias("_key")).distinct().orderBy(F.xxhash64("_key"), "_key").limit(trusted_rows).withColumn("_trusted", F.lit(1))
+    chosen = trusted.select(F.col(key).alias("_key")).distinct().orderBy(F.xxhash64("_key"), "_key").limit(trusted_rows).withColumn("_trusted", F.lit(True))
     marked = docs.select(key, text).join(F.broadcast(chosen), F.col(key) == F.col("_key"), "left")
-    counted = marked.select(F.coalesce("_trusted", F.lit(0)).alias("own"), _words(F.coalesce(text, F.lit(""))).alias("words")).select(
-        "own", F.explode(edge_grams("words")).alias("gram")).groupBy("gram").agg(
-        F.count("*").alias("every"), F.sum("own").alias("own")).collect()
-    every, own = sum(r.every for r in counted), sum(r.own for r in counted)
-    ratios = [0.0] * BUCKETS
-    for r in counted:
-        # the trusted count is smoothed with the collection's own distribution
-        ratios[r.gram] = log((r.own + 100 * r.every / every) / (own + 100)) - log(r.every / every)
+    marked = marked.select(F.col(text).alias("text"), F.coalesce("_trusted", F.lit(False)).alias("trusted"))
+    counted = map_batches(marked, _counted, "gram long, every long, own long").groupBy("gram").agg(F.sum("every").alias("every"), F.sum("own").alias("own")).toArrow()
+    gram, every, own = (counted[c].to_numpy() for c in ("gram", "every", "own"))
+    ratios = np.zeros(BUCKETS)
+    # one more n-gram a bucket, spread like the collection's: what few trusted texts happen to lack says little
+    share = every / max(every.sum(), 1)
+    ratios[gram] = np.log((own + BUCKETS * share) / (own.sum() + BUCKETS)) - np.log(share)
     return ratios
 
 
@@ -88,14 +104,16 @@ def with_verdict(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text:
     A text fails the base rules below 50 words or when more than half its words are in repeated
     windows. Else it is kept if its mean ratio is at least ``threshold``; without trusted rows all ratios are 0.
     """
-    listed = ",".join(f"{r:.6g}" for r in likelihood_ratios(docs, trusted, key, text))
-    ratios = F.split(F.lit(listed), ",").cast("array<double>")
-    measured = _measured(docs, text)
-    total = F.aggregate(edge_grams("_words"), F.lit(0.0), lambda sum_, gram: sum_ + F.get(ratios, gram))
-    return measured.withColumns({
-        "base_failed": (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")),
-        "ratio": F.coalesce(total / F.nullif("n_words", F.lit(0)), F.lit(0.0)),
-    }).withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= threshold)).drop("_words")
+    ratios = docs.sparkSession.sparkContext.broadcast(likelihood_ratios(docs, trusted, key, text))
+
+    def mean_ratios(batch: pa.RecordBatch) -> dict:
+        grams = map(hashed_grams, raw_texts(batch, text))
+        return {"ratio": np.fromiter((ratios.value[g].mean() if len(g) else 0.0 for g in grams), float, batch.num_rows)}
+
+    # measured first: a later filter on the measures then can't repeat the splitting of texts
+    return add_columns(with_rule_measures(docs, text), mean_ratios, "ratio double").withColumn(
+        "base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))).withColumn(
+        "kept", ~F.col("base_failed") & (F.col("ratio") >= threshold))
 
 
 def document_rules(spark: SparkSession, folder: str) -> DataFrame:

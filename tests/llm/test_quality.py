@@ -71,3 +71,18 @@ def test_no_documents_and_no_labels(spark):
     assert {r.evidence for r in with_evidence(docs.drop("good"), none).select("evidence").collect()} == {0.5}
     assert with_site_posteriors(with_evidence(docs.limit(0).drop("good"), none)).count() == 0
     assert with_verdict(docs.limit(0).drop("good"), none).count() == 0
+
+
+def test_scrambled_words_read_unlike_trusted_text(spark):
+    # made-up sentences; the poor texts have the same words in any order
+    rng = random.Random(8)
+    sentences = [[f"w{rng.randrange(60)}" for _ in range(12)] for _ in range(40)]
+    rows = []
+    for i in range(600):
+        words = [w for s in rng.sample(sentences, 6) for w in s]
+        if i % 3 == 0:
+            rng.shuffle(words)
+        rows.append((i, " ".join(words), i % 3 > 0))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, good boolean")
+    judged = with_verdict(docs, docs.where("good and doc_id % 2 = 0"))
+    assert judged.where("doc_id % 2 = 1 and kept <> good").isEmpty()
