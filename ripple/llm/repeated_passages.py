@@ -16,12 +16,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ripple.llm.batches import add_columns, documents, hash_words, key_runs, map_batches, raw_texts, record_batch, text_bytes
 
 SLICE_BITS = 20
+# texts whose words are held in memory at once; a word takes about 150 bytes there
+TEXT_BYTES = 1 << 21
 _BASES = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
 _BLANKS = re.compile(rb"([ \t-\r]+)")
 
@@ -76,13 +79,23 @@ class Windows:
         return self.parts[(highest == self.parts) & (highest > 0)]
 
 
+def _windows(texts: pa.Array, size: int) -> Iterator[tuple[int, Windows]]:
+    """The windows of a few texts at a time, with the position of the first of these texts."""
+    part = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)) // TEXT_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
+    for start, end in zip(cuts, cuts[1:]):
+        windows = Windows(texts[start:end].to_pylist(), size)
+        if windows.any:
+            yield start, windows
+
+
 def _cells(anchors: np.ndarray, base: np.uint64, bits: int) -> np.ndarray:
     return ((anchors * base) >> np.uint64(64 - bits)).astype(np.int64)
 
 
 def _partition_sketch(batches: Iterator[pa.RecordBatch], size: int, bits: int) -> Iterator[pa.RecordBatch]:
     """The partition's cells per slice of the sketch: those hit, and those hit more than once."""
-    found = [w.anchor_occurrences() for batch in batches if (w := Windows(batch.column(0).to_pylist(), size)).any]
+    found = [windows.anchor_occurrences() for batch in batches for _, windows in _windows(batch.column(0), size)]
     if not found:
         return
     for row, base in enumerate(_BASES):
@@ -121,33 +134,31 @@ def repeated_anchors(texts: DataFrame, size: int, bits: int) -> np.ndarray:
 def _candidates(batches: Iterator[pa.RecordBatch], size: int, bits: int, sketch) -> Iterator[pa.RecordBatch]:
     """Windows that may be repeated, each distinct one once per batch; those repeated inside the batch are settled."""
     for batch in batches:
-        windows = Windows(batch.column(1).to_pylist(), size)
-        if not windows.any:
-            continue
-        chosen = np.flatnonzero(windows.valid)
-        for row, base in zip(sketch.value, _BASES):
-            cells = _cells(windows.anchors[chosen], base, bits)
-            chosen = chosen[(row[cells >> 3] >> (7 - (cells & 7)).astype(np.uint8)) & 1 == 1]
-        yield from _grouped(batch, windows, chosen)
-
-
-def _grouped(batch: pa.RecordBatch, windows: Windows, chosen: np.ndarray) -> Iterator[pa.RecordBatch]:
-    if not len(chosen):
-        return
-    first, second = (window_hashes(windows.words, windows.size, base)[chosen] for base in _BASES)
+        found = []
+        for start, windows in _windows(batch.column(1), size):
+            chosen = np.flatnonzero(windows.valid)
+            for row, base in zip(sketch.value, _BASES):
+                cells = _cells(windows.anchors[chosen], base, bits)
+                chosen = chosen[(row[cells >> 3] >> (7 - (cells & 7)).astype(np.uint8)) & 1 == 1]
+            if len(chosen):
+                hashes = [window_hashes(windows.words, size, base)[chosen] for base in _BASES]
+                found.append((*hashes, windows.document[chosen] + start, windows.at[chosen].astype(np.int32)))
+        if found:
+            yield from _grouped(batch.column(0).to_numpy(), *map(np.concatenate, zip(*found)))
+
+
+def _grouped(keys: np.ndarray, first: np.ndarray, second: np.ndarray, document: np.ndarray, at: np.ndarray) -> Iterator[pa.RecordBatch]:
     order = np.lexsort((second, first))
-    chosen, first, second = chosen[order], first[order], second[order]
+    first, second, document, at = first[order], second[order], document[order], at[order]
     new = np.concatenate([[True], (np.diff(first) != 0) | (np.diff(second) != 0)])
     alone = new & np.concatenate([new[1:], [True]])
-    keys = batch.column(0).to_numpy()
 
-    def rows(index: np.ndarray, settled: bool) -> pa.RecordBatch:
-        at = chosen[index]
-        return record_batch(first=first[index].view(np.int64), second=second[index].view(np.int64), document=keys[windows.document[at]],
-                            at=windows.at[at].astype(np.int32), settled=np.full(len(at), settled))
+    def rows(chosen: np.ndarray, settled: bool) -> pa.RecordBatch:
+        return record_batch(first=first[chosen].view(np.int64), second=second[chosen].view(np.int64), document=keys[document[chosen]],
+                            at=at[chosen], settled=np.full(int(chosen.sum()), settled))
 
-    yield rows(np.flatnonzero(new), False)
-    yield rows(np.flatnonzero(~alone), True)
+    yield rows(new, False)
+    yield rows(~alone, True)
 
 
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,11 +2,15 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 
-from ripple.llm.repeated_passages import remove_repeated_passages, sliding, window_hashes
+from ripple.llm.batches import record_batch
+from ripple.llm.repeated_passages import _candidates, remove_repeated_passages, sliding, window_hashes
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -55,3 +59,18 @@ def test_repeated_rows_are_copies_and_no_rows_give_none(spark):
     docs = spark.createDataFrame([(1, text), (1, text), (2, text + "x")], "doc_id long, text string")
     assert sorted((r.doc_id, r.n_removed) for r in remove_repeated_passages(docs).collect()) == [(1, 40), (1, 40), (2, 39)]
     assert remove_repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_memory_does_not_follow_the_size_of_a_batch():
+    # made-up words
+    rng = random.Random(4)
+    texts = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(1000)).encode() for _ in range(1500)]
+    batch = record_batch(document=np.arange(len(texts)), text=pa.array(texts))
+    nothing_repeated = SimpleNamespace(value=np.zeros((2, 1 << 17), np.uint8))
+    peaks = []
+    for rows in (500, 1500):
+        tracemalloc.start()
+        assert not list(_candidates(iter([batch.slice(0, rows)]), 35, 20, nothing_repeated))
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < 1.3 * peaks[0]
