@@ -169,7 +169,9 @@ def comovement(spark: SparkSession, data_dir: str) -> DataFrame:
     one, other = (changes.select("hour", F.col("symbol").alias(f"symbol_{x}"), F.col("change").alias(x)) for x in "ab")
     pairs = one.join(other, "hour").where(F.col("symbol_a") < F.col("symbol_b"))
     moved = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
-    return pairs.groupBy("symbol_a", "symbol_b").agg(F.count(F.lit(1)).alias("hours"), F.when(moved, F.corr("a", "b")).alias("correlation"))
+    # not F.corr: it is worked out for every pair, and fails in ANSI mode where changes are all equal
+    correlation = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
+    return pairs.groupBy("symbol_a", "symbol_b").agg(F.count(F.lit(1)).alias("hours"), F.when(moved, correlation).alias("correlation"))
 
 
 STOCK_COMOVEMENT_SQL = f"""
