@@ -26,6 +26,8 @@ from ripple.llm.pretokens import PieceMemo
 
 # a worker's memory for transitions: at most about 200 MB
 KEPT_TRANSITIONS = 250_000
+# and for pairs of tokens already compared: about 40 MB
+KEPT_PAIRS = 1 << 17
 SHORT_END = 24
 
 
@@ -98,7 +100,8 @@ class Transducer:
     """Maps bytes to tokens."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.ranks, self.merges = ranks, Merges(ranks)
+        self.ranks, merges = ranks, Merges(ranks)
+        self.parts, self.apart = merges.parts, lru_cache(KEPT_PAIRS)(merges.apart)
         self.longer = {token[:n] for token in ranks for n in range(1, len(token))}
         self.longest = max(map(len, ranks), default=1)
         self.start, self.made = State(), 0
@@ -106,7 +109,7 @@ class Transducer:
 
     def token_start(self, last: bytes, held: bytes, starts: Sequence[int], end: int) -> int:
         """Where the token that ends at ``end`` starts: the longest that stays apart from the one before it."""
-        parts, apart = self.merges.parts, self.merges.apart
+        parts, apart = self.parts, self.apart
         for start in range(end - self.longest if end > self.longest else 0, end):
             token = held[start:end]
             if token in parts:
@@ -151,26 +154,46 @@ class Transducer:
         if piece in self.ranks:
             return [self.ranks[piece]]
         state, out, size = self.start, [], len(piece)
-        for at, byte in enumerate(piece, 1):
+        for at, byte in enumerate(piece):
             move = state.get(byte)
             if move:
                 state, tokens = move
-                if tokens:
-                    out += tokens
-                continue
-            state, tokens = self.step(state, byte)
-            out += tokens
-            if size - at <= SHORT_END:
-                state = self._end(state, piece[at:])
-                break
+            elif move is None and size - at <= SHORT_END:
+                # most ends of pieces are met once; a transition is worth keeping from the second time on
+                state[byte] = ()
+                return [self.ranks[t] for t in out + self._end(state.last, state.held + piece[at:])]
+            else:
+                state, tokens = self.step(state, byte)
+            if tokens:
+                out += tokens
         return [self.ranks[t] for t in out + state.tokens(len(state.held))]
 
-    def _end(self, state: State, rest: bytes) -> State:
-        """The state after the last bytes of a piece, without keeping the states between, which few pieces share."""
-        held, starts = state.held + rest, [*state.starts]
-        for end in range(len(starts) + 1, len(held) + 1):
-            starts.append(self.token_start(state.last, held, starts, end))
-        return State(state.last, held, starts)
+    def _end(self, last: bytes, rest: bytes) -> list[bytes]:
+        """The tokens of a piece's last bytes, after the token ``last``.
+
+        Takes the longest token that stays apart from the one before it, and takes that one back where none does.
+        A boundary is reached by one way only, so it need not be tried again after that.
+        """
+        parts, apart = self.parts, self.apart
+        found, closed = [], set()
+        at, size, before = 0, len(rest), last
+        end = min(size, self.longest)
+        while at < size:
+            while end > at:
+                token = rest[at:end]
+                if token in parts and end not in closed and (not before or apart(before, token)):
+                    break
+                end -= 1
+            if end > at:
+                found.append(token)
+                at, before, end = end, token, min(size, end + self.longest)
+            elif found:
+                closed.add(at)
+                end, at = at - 1, at - len(found.pop())
+                before = found[-1] if found else last
+            else:
+                raise ValueError(f"the vocabulary has no tokens for the bytes {rest!r}")
+        return found
 
 
 class Codec:

@@ -2,19 +2,33 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable
 
 import regex
 
 # Unicode white space; Python's own class also counts the four ASCII separators, which the vocabularies' pattern does not
 _SPACE = r"\t-\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-PATTERN = (rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACE}\p{{L}}\p{{N}}]+"
-           rf"|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
-split_text = regex.compile(PATTERN).findall
+
+
+def _pattern(space: str, letter: str, digit: str) -> str:
+    # nearly all pieces are words, so these are tried first; no other kind of piece can start like one
+    return (rf" ?[{letter}]+| ?[{digit}]+|'(?:[stmd]|re|ve|ll)| ?[^{space}{letter}{digit}]+"
+            rf"|[{space}]+(?![^{space}])|[{space}]+")
+
+
+PATTERN = _pattern(_SPACE, r"\p{L}", r"\p{N}")
+_split_any = regex.compile(PATTERN).findall
+_split_ascii = re.compile(_pattern(r"\t-\r\x20", "A-Za-z", "0-9")).findall
 MEMO_PIECES = 500_000
 MEMO_LENGTH = 100
 
 
+def split_text(text: str) -> list[str]:
+    """The pieces of a text. ASCII texts take the standard library's expressions, which are faster."""
+    return _split_ascii(text) if text.isascii() else _split_any(text)
+
+
 class PieceMemo:
     """Encodes texts piece by piece; each distinct piece is encoded once while it is remembered.
 
@@ -29,13 +43,9 @@ class PieceMemo:
 
     def ids(self, text: str) -> bytes:
         pieces = split_text(text)
-        try:
-            return b"".join(map(self.known.__getitem__, pieces))
-        except KeyError:
-            pass
         if len(self.known) > MEMO_PIECES:
             self.known.clear()
-        new = [p for p in set(pieces) if p not in self.known]
+        new = list(set(pieces).difference(self.known))
         self.known.update(zip(new, self.encode(new)))
         ids = b"".join(map(self.known.__getitem__, pieces))
         for piece in new:

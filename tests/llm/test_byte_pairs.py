@@ -41,3 +41,13 @@ def test_rows_with_odd_texts(spark):
     for i, text in enumerate(texts):
         assert rows[i].decoded == (text or "") and rows[i].ids == LIBRARY[FILES[0]].encode_ordinary(text or "")
     assert encode_texts(docs.limit(0), vocabulary_file(FILES[0])).count() == 0
+
+
+def test_words_met_once_leave_no_transitions():
+    codec = Codec(RANKS[FILES[0]])
+    transducer = codec.memo.encode.__closure__[0].cell_contents
+    # made-up words without a common start
+    words = [chr(ord("a") + i) + "qzxwvkj" for i in range(26)]
+    for word in words:
+        assert codec.encode(word).tolist() == LIBRARY[FILES[0]].encode_ordinary(word)
+    assert transducer.made == 0
