@@ -7,18 +7,16 @@ per n-gram is too low reads unlike trusted text, whatever its length.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ripple.llm.batches import add_columns, documents, hash_words, map_batches, raw_texts, record_batch
+from ripple.llm.batches import documents
 
 BUCKETS = 1 << 14
 TRUSTED_ROWS = 20_000
 THRESHOLD = -0.05
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _BLANKS = "[ \\t-\\r]+"
 
 
@@ -60,25 +58,15 @@ def with_rule_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     return _measured(docs, text).drop("_words")
 
 
-def hashed_grams(text: bytes) -> np.ndarray:
-    """The buckets of a text's words and of its pairs of neighbouring words."""
-    words = hash_words(text.split())
-    pairs = (words[:-1] * np.uint64(0x9E3779B97F4A7C15)) ^ words[1:]
-    pairs = (pairs ^ (pairs >> np.uint64(32))) * np.uint64(0xBF58476D1CE4E5B9)
-    return (np.concatenate([words, pairs]) >> np.uint64(40)).astype(np.int64) % BUCKETS
+def hashed_grams(words: str) -> Column:
+    """Hashes of a text's words and of its pairs of neighbouring words, from the column that lists the words."""
+    hashes = F.array(F.transform(words, lambda word: F.xxhash64(word)))
+    return F.transform(hashes, lambda h: F.concat(h, F.zip_with(
+        F.slice(h, 1, F.greatest(F.lit(0), F.size(h) - 1)), F.slice(h, 2, F.size(h)), lambda a, b: F.xxhash64(a, b))))[0]
 
 
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each bucket's n-grams in a partition, in all texts and in trusted ones."""
-    every, own = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
-    for batch in batches:
-        for text, trusted in zip(raw_texts(batch, "text"), batch.column("trusted").to_pylist()):
-            grams = hashed_grams(text)
-            np.add.at(every, grams, 1)
-            if trusted:
-                np.add.at(own, grams, 1)
-    seen = np.flatnonzero(every)
-    yield record_batch(gram=seen, every=every[seen], own=own[seen])
+def _bucket(gram: Column) -> Column:
+    return gram.bitwiseAND(F.lit(BUCKETS - 1)).cast("int")
 
 
 def likelihood_ratios(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text", trusted_rows: int = TRUSTED_ROWS) -> np.ndarray:
@@ -88,8 +76,10 @@ def likelihood_ratios(docs: DataFrame, trusted: DataFrame, key: str = "doc_id",
     """
     chosen = trusted.select(F.col(key).alias("_key")).distinct().orderBy(F.xxhash64("_key"), "_key").limit(trusted_rows).withColumn("_trusted", F.lit(True))
     marked = docs.select(key, text).join(F.broadcast(chosen), F.col(key) == F.col("_key"), "left")
-    marked = marked.select(F.col(text).alias("text"), F.coalesce("_trusted", F.lit(False)).alias("trusted"))
-    counted = map_batches(marked, _counted, "gram long, every long, own long").groupBy("gram").agg(F.sum("every").alias("every"), F.sum("own").alias("own")).toArrow()
+    split = marked.select("_trusted", _words(F.coalesce(F.col(text), F.lit(""))).alias("_words"))
+    # the plain explode first filters out empty arrays, and would hash all words twice for that
+    grams = split.select("_trusted", hashed_grams("_words").alias("_grams")).select("_trusted", F.explode_outer("_grams").alias("gram")).where("gram is not null")
+    counted = grams.groupBy(_bucket(F.col("gram")).alias("gram")).agg(F.count("*").alias("every"), F.count("_trusted").alias("own")).toArrow()
     gram, every, own = (counted[c].to_numpy() for c in ("gram", "every", "own"))
     ratios = np.zeros(BUCKETS)
     # one more n-gram a bucket, spread like the collection's: what few trusted texts happen to lack says little
@@ -104,14 +94,13 @@ def with_verdict(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text:
     A text fails the base rules below 50 words or when more than half its words are in repeated
     windows. Else it is kept if its mean ratio is at least ``threshold``; without trusted rows all ratios are 0.
     """
-    ratios = docs.sparkSession.sparkContext.broadcast(likelihood_ratios(docs, trusted, key, text))
-
-    def mean_ratios(batch: pa.RecordBatch) -> dict:
-        grams = map(hashed_grams, raw_texts(batch, text))
-        return {"ratio": np.fromiter((ratios.value[g].mean() if len(g) else 0.0 for g in grams), float, batch.num_rows)}
-
-    # measured first: a later filter on the measures then can't repeat the splitting of texts
-    return add_columns(with_rule_measures(docs, text), mean_ratios, "ratio double").withColumn(
+    ratios = F.split(F.lit(",".join(map(repr, likelihood_ratios(docs, trusted, key, text).tolist()))), ",").cast("array<double>")
+    measured = _measured(docs, text).withColumn("_grams", hashed_grams("_words"))
+    total = F.aggregate("_grams", F.lit(0.0), lambda sum_, gram: sum_ + F.get(ratios, _bucket(gram)))
+    measured = measured.withColumn("ratio", total / F.greatest(F.size("_grams"), F.lit(1)))
+    # generated as one row of columns: a later filter on them then can't repeat the splitting of texts
+    kept = [c for c in docs.columns if c not in (*MEASURES, "ratio")]
+    return measured.select(*kept, F.inline(F.array(F.struct(*MEASURES, "ratio")))).withColumn(
         "base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))).withColumn(
         "kept", ~F.col("base_failed") & (F.col("ratio") >= threshold))
 

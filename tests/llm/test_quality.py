@@ -86,3 +86,9 @@ def test_scrambled_words_read_unlike_trusted_text(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, good boolean")
     judged = with_verdict(docs, docs.where("good and doc_id % 2 = 0"))
     assert judged.where("doc_id % 2 = 1 and kept <> good").isEmpty()
+
+
+def test_rules_are_column_expressions(spark):
+    docs = spark.createDataFrame([(1, "a b c"), (2, None)], "doc_id long, text string")
+    plan = with_verdict(docs, docs.where("doc_id = 1"))._jdf.queryExecution().executedPlan().toString()
+    assert "n_repeat_words" in plan and "InArrow" not in plan and "Python" not in plan
