@@ -24,6 +24,10 @@ from ripple.session import materialize
 
 CAPACITY = 2048
 BUCKETS = 64
+# the library encodes new pieces fast, and what is remembered stays in a worker's memory after its task
+MEMO_PIECES = 100_000
+# texts whose ids are held at once
+TEXTS = 1000
 Group = tuple[tuple[int, ...], int]
 
 
@@ -150,7 +154,7 @@ def _encoder(vocabulary: bytes) -> PieceMemo:
     import tiktoken
 
     library = tiktoken.Encoding("pieces", pat_str=PATTERN, mergeable_ranks=read_ranks(vocabulary), special_tokens={})
-    return PieceMemo(lambda pieces: (np.array(library.encode_ordinary(p), "<u4").tobytes() for p in pieces))
+    return PieceMemo(lambda pieces: (np.array(library.encode_ordinary(p), "<u4").tobytes() for p in pieces), MEMO_PIECES)
 
 
 def token_pieces(docs: DataFrame, vocabulary: bytes, key: str = "doc_id", text: str = "text", capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
@@ -164,7 +168,7 @@ def token_pieces(docs: DataFrame, vocabulary: bytes, key: str = "doc_id", text:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo = _encoder(shared.value)
-        for batch in batches:
+        for batch in (b.slice(at, TEXTS) for b in batches for at in range(0, b.num_rows, TEXTS)):
             rows, number, start, length, ids = [], [], [], [], []
             for row, raw in enumerate(raw_texts(batch, text)):
                 data = memo.ids(raw.decode("utf-8", "replace")) + end

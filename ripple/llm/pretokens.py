@@ -33,17 +33,17 @@ class PieceMemo:
     """Encodes texts piece by piece; each distinct piece is encoded once while it is remembered.
 
     Ids are kept as little-endian unsigned 32-bit numbers. The memo is emptied when it holds
-    ``MEMO_PIECES`` pieces, and forgets pieces of over ``MEMO_LENGTH`` characters after their text. That
+    more than ``size`` pieces, and forgets pieces of over ``MEMO_LENGTH`` characters after their text. That
     bounds a worker's memory and changes no result.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]]):
-        self.encode = encode
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], size: int = MEMO_PIECES):
+        self.encode, self.size = encode, size
         self.known: dict[str, bytes] = {}
 
     def ids(self, text: str) -> bytes:
         pieces = split_text(text)
-        if len(self.known) > MEMO_PIECES:
+        if len(self.known) > self.size:
             self.known.clear()
         new = list(set(pieces).difference(self.known))
         self.known.update(zip(new, self.encode(new)))

@@ -38,7 +38,7 @@ _TELLING = re.compile(rb"pass(?:w|phrase|code|e$)|pwd|secret|token|credential|ke
 _EVEN = np.full((256, 256), 8.0)
 _LEADS = ["password is", "password", "the passphrase is", "app password is", "secret is", "access key is", "pin", "token", "credentials are", "new password will be"]
 _CLASSES = bytes.maketrans(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", b"a" * 26 + b"A" * 26 + b"0" * 10)
-_MEMO, _TOGETHER = 1 << 19, 200_000
+_MEMO, _TOGETHER = 1 << 17, 200_000
 Span = tuple[int, int, str]
 
 
@@ -140,30 +140,37 @@ class Tagger:
     pairs: np.ndarray = field(default_factory=lambda: _EVEN)
 
     def __post_init__(self):
-        self.forget()
-
-    def forget(self) -> None:
-        """Start anew with the words whose weights are kept."""
         self.rows: dict[bytes, int] = {}
-        self.telling, self.weights = np.zeros(0, bool), np.zeros((0, 4, 3))
+        self.telling, self.met_again, self.weights = np.zeros(0, bool), np.zeros(0, bool), np.zeros((0, 4, 3))
+
+    def forget_rare(self) -> None:
+        """Keep the weights only of words that were met again since the last time; most words of a corpus occur once."""
+        kept = np.flatnonzero(self.met_again)
+        words = list(self.rows)
+        self.rows = {words[n]: row for row, n in enumerate(kept.tolist())}
+        self.telling, self.met_again, self.weights = self.telling[kept], np.zeros(len(kept), bool), self.weights[kept]
 
-    def word_rows(self, words: list[bytes]) -> list[int]:
+    def word_rows(self, words: list[bytes]) -> np.ndarray:
         """Places of the words' weights, which are added up for new words."""
+        known = len(self.rows)
         new = list(set(words).difference(self.rows))
         if new:
             self.rows.update(zip(new, range(len(self.rows), len(self.rows) + len(new))))
             weights = np.stack([self.features[f].sum(axis=1) for f in word_features(new, self.pairs)], axis=1)
             self.weights = np.concatenate([self.weights, weights])
             self.telling = np.concatenate([self.telling, [_TELLING.search(w) is not None for w in new]])
-        return list(map(self.rows.__getitem__, words))
+            self.met_again = np.concatenate([self.met_again, np.zeros(len(new), bool)])
+        at = np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))
+        self.met_again[at[at < known]] = True
+        return at
 
     def text_tags(self, texts: list[bytes]) -> list[np.ndarray]:
         """Best tags of all words of each text."""
         if len(self.rows) > _MEMO:
-            self.forget()
+            self.forget_rare()
         split = [t.split() for t in texts]
         sizes = np.array([len(w) for w in split], np.int64)
-        at = np.array(self.word_rows([w for words in split for w in (b"^", *words, b"$")]), np.int64)
+        at = self.word_rows([w for words in split for w in (b"^", *words, b"$")])
         text = np.repeat(np.arange(len(texts)), sizes)
         place = np.arange(len(text)) + 2 * text + 1
         first = (np.cumsum(sizes + 2) - sizes - 2)[text]

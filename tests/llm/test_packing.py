@@ -9,6 +9,7 @@ from tokenizers import Tokenizer
 
 from ripple.llm.byte_pairs import vocabulary_file
 from ripple.llm.packing import pack, packing_plan, token_pieces
+from ripple.llm.pretokens import PieceMemo
 
 
 def fewest(lengths, capacity):
@@ -73,3 +74,20 @@ def test_token_pieces_and_places(spark):
     assert pack(token_pieces(docs.limit(0), tokenizer), ["doc_id", "piece"]).count() == 0
     with pytest.raises(ValueError):
         pack(token_pieces(docs, tokenizer), ["doc_id"], capacity=10)
+
+
+def test_memo_stays_small():
+    memo = PieceMemo(lambda pieces: [p.encode() for p in pieces], 50)
+    for n in range(200):
+        text = f"same words {n} and{chr(97 + n % 26) * (n // 26 + 1)}"
+        assert memo.ids(text) == text.encode()
+        assert len(memo.known) <= 50 + 5
+
+
+def test_texts_of_many_slices_keep_their_pieces(spark, monkeypatch):
+    docs = spark.createDataFrame([(n, "word " * (n % 7)) for n in range(50)], "doc_id long, text string").coalesce(1)
+    vocabulary = vocabulary_file("byte_bpe_50k.tiktoken")
+    whole = sorted(token_pieces(docs, vocabulary, capacity=4).collect())
+    monkeypatch.setattr("ripple.llm.packing.TEXTS", 3)
+    assert {r["doc_id"] for r in whole} == set(range(50))
+    assert sorted(token_pieces(docs, vocabulary, capacity=4).collect()) == whole

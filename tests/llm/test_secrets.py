@@ -9,6 +9,7 @@ from itertools import product
 
 import numpy as np
 
+from ripple.llm import secrets
 from ripple.llm.secrets import OUTSIDE, Tagger, code_runs, find_secrets, run_features, secret_spans, train
 
 ASSIGN = r"""([Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Tt][Oo][Kk][Ee][Nn]|[Aa][Pp][Ii]_?[Kk][Ee][Yy])["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -45,6 +46,20 @@ def test_texts_are_tagged_as_by_all_their_words():
     assert tags.any() and not tags[~maybe].any() and not maybe.all()
 
 
+def test_only_repeated_words_keep_their_weights(monkeypatch):
+    monkeypatch.setattr(secrets, "_MEMO", 500)
+    rng = np.random.default_rng(5)
+    features, moves = rng.normal(size=(secrets.BUCKETS, 3)), rng.normal(size=(3, 3))
+    tagger = Tagger(features, moves)
+    for n in range(20):
+        texts = [b"the cat and %d x%d the dog" % (n * 1000 + k, n * 1000 + k) for k in range(100)]
+        for tags, expected in zip(tagger.text_tags(texts), Tagger(features, moves).text_tags(texts), strict=True):
+            assert tags.tolist() == expected.tolist()
+        assert len(tagger.rows) == len(tagger.weights) <= 500 + 206
+    tagger.forget_rare()
+    assert set(tagger.rows) == {b"^", b"$", b"the", b"cat", b"and", b"dog"}
+
+
 def test_code_runs_are_whole_words():
     text = b"a b=1 c2\n3 plain x:y\t \xc3\xa9_"
     assert [[text[a:b] for a, b in run] for run in code_runs(text)] == [[b"b=1", b"c2", b"3"], [b"x:y", b"\xc3\xa9_"]]
