@@ -19,6 +19,7 @@ from ripple.sources.jdbc import JdbcOptions
 from ripple.sources.tables import table_path
 from ripple.streaming import jobs
 from ripple.streaming.lookups import labelled_people
+from ripple.streaming.sequences import found_matches, match_stream
 from tests.compare import assert_same, rows_of
 
 DERBY = "org.apache.derby.jdbc.EmbeddedDriver"
@@ -129,6 +130,17 @@ def test_word_counts_stream(spark, sf01, scratch):
     assert_same(rows_of(jobs.current_counts(spark, out)), rows_of(words.batch_word_count(spark, sf01)))
 
 
+def test_more_stored_events_are_matched_by_more_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr("ripple.streaming.sequences.EVENTS_PER_TASK", 9)
+    inp, out, schema = os.path.join(scratch, "in"), os.path.join(scratch, "out"), "who long, at long, name string"
+    rows = [(who, at, name) for who in range(60) for at, name in enumerate("abc")]
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(inp)
+    drain(match_stream(spark, spark.readStream.schema(schema).parquet(inp), ["who"], ["at"], "name", ("a", "b", "c"), ["at"], out, os.path.join(scratch, "ck"), trigger={"availableNow": True}))
+    found = found_matches(spark, out, schema)
+    assert sorted(r["who"] for r in found.collect()) == list(range(60))
+    assert len(found.inputFiles()) > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_sequence_match_state(spark, sf01, scratch):
     inp, out, ck = (os.path.join(scratch, d) for d in ("in", "out", "ck"))
     for arrived in ([0, 1], [2]):
