@@ -35,12 +35,16 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
     """One document of each group of near duplicates: the one with the smallest id.
 
     Rows are told apart by a number of their own, since ids may be missing or repeated; rows without an id come last.
+    The rows to keep are sent to all tasks as one bit each, so that no text has to move.
     """
     numbered = materialize(docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row")), "numbered")
     groups = near_duplicate_groups(numbered, "row").select(F.col("doc_id").alias("row"), "component_id")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"]
-    kept = materialize(groups.join(numbered.select("row", "doc_id"), "row").groupBy("component_id").agg(first.alias("row")).select("row"), "kept")
-    return numbered.join(kept, "row", "left_semi").select(*COLUMNS)
+    kept = groups.join(numbered.select("row", "doc_id"), "row").groupBy("component_id").agg(first.alias("row"))
+    bits = materialize(kept.groupBy(F.bitmap_bucket_number("row").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("row")).alias("bits")), "kept")
+    placed = numbered.withColumns({"bucket": F.bitmap_bucket_number("row"), "bit": F.bitmap_bit_position("row")})
+    is_kept = F.expr("getbit(cast(conv(hex(substring(bits, cast(bit div 8 as int) + 1, 1)), 16, 10) as int), cast(bit % 8 as int)) = 1")
+    return placed.join(F.broadcast(bits), "bucket").where(is_kept).select(*COLUMNS)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
